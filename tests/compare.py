@@ -5,18 +5,29 @@ from __future__ import annotations
 import math
 import os
 
+import decimal
+
 import duckdb
-import pandas as pd
 
 TABLES = ["order_lines", "member_profiles", "city_coords"]
 
 
-def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
+class Result:
+    """Rows and column names of a DuckDB statement."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = columns
+        self.rows = rows
+
+
+def duckdb_frame(data_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Result(cols, cur.fetchall())
 
 
 def _norm(v):
@@ -25,19 +36,9 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if hasattr(v, "isoformat") and not isinstance(v, str):
-        try:
-            return pd.Timestamp(v).isoformat()
-        except Exception:
-            return str(v)
-    if isinstance(v, (bool,)):
-        return bool(v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
+        return v.isoformat()
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
@@ -53,24 +54,21 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def _rows(columns: list[str], source_cols: list[str], rows) -> list[tuple]:
+    idx = [source_cols.index(c) for c in columns]
+    return [tuple(_norm(r[i]) for i in idx) for r in rows]
 
 
 def _sort_key(row):
     return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (2, v) for v in row)
 
 
-def assert_same(spark_df, duck_df: pd.DataFrame, rel: float = 1e-6, abs_: float = 1e-6,
+def assert_same(spark_df, duck: Result, rel: float = 1e-6, abs_: float = 1e-6,
                 key: list[str] | None = None) -> None:
-    got = spark_df.toPandas()
-    cols = list(got.columns)
-    assert sorted(cols) == sorted(duck_df.columns), (cols, list(duck_df.columns))
-    a = rows_of(got, cols)
-    b = rows_of(duck_df, cols)
+    cols = list(spark_df.columns)
+    assert sorted(cols) == sorted(duck.columns), (cols, duck.columns)
+    a = _rows(cols, cols, [tuple(r) for r in spark_df.collect()])
+    b = _rows(cols, duck.columns, duck.rows)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     if key:
         idx = [cols.index(k) for k in key]
