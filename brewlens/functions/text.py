@@ -25,6 +25,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Spellings of not-a-number and infinity, any letter case, optional sign.
 NAN_PATTERN = r"^[+-]?[nN][aA][nN]$"
 INF_PATTERN = r"^[+-]?([iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])$"
+# Any number text the export may carry: a decimal number or a NaN/infinity
+# spelling, each with an optional sign.
+NUMBER_PATTERN = (
+    r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|[nN][aA][nN]|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])$"
+)
 # An integer: optional sign and ASCII digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # An ISO calendar day as text: four digits, dash, two digits, dash, two digits.
@@ -49,13 +55,12 @@ def is_number_text(trimmed: Column) -> Column:
 def number_value(trimmed: Column) -> Column:
     """Double value of trimmed number text; null when it is not a number.
 
-    NaN spellings with a sign are mapped explicitly because the SQL cast
-    accepts only the unsigned form.
+    One pattern match per value. The SQL cast reads every matching text except
+    signed NaN spellings, which are the only matches it leaves null.
     """
-    return (
-        F.when(trimmed.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(trimmed.rlike(DECIMAL_PATTERN) | trimmed.rlike(INF_PATTERN),
-              trimmed.try_cast("double"))
+    return F.when(
+        trimmed.rlike(NUMBER_PATTERN),
+        F.coalesce(trimmed.try_cast("double"), F.lit(float("nan"))),
     )
 
 

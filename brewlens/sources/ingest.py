@@ -64,19 +64,18 @@ QUARANTINE_COLUMNS = [
 ]
 
 
-def _reject_reason(day_text: Column, day: Column, order_id: Column,
-                   texts: dict[str, Column], values: dict[str, Column]) -> Column:
+def _reject_reason(values: dict[str, Column]) -> Column:
+    """First failing check, from already parsed columns (null = good line)."""
     parsable = None
     finite = None
     for name in NUMERIC_FIELDS:
-        p = is_number_text(texts[name])
-        f = is_finite(values[name])
-        parsable = p if parsable is None else parsable & p
-        finite = f if finite is None else finite & f
+        v = values[name]
+        parsable = v.isNotNull() if parsable is None else parsable & v.isNotNull()
+        finite = is_finite(v) if finite is None else finite & is_finite(v)
     return (
-        F.when(~day_text.rlike(ISO_DAY_PATTERN), F.lit("bad_date"))
-        .when(day.isNull(), F.lit("invalid_calendar"))
-        .when(order_id == "", F.lit("blank_order"))
+        F.when(~F.col("_day_ok"), F.lit("bad_date"))
+        .when(F.col("date").isNull(), F.lit("invalid_calendar"))
+        .when(F.col("order_id") == "", F.lit("blank_order"))
         .when(~parsable, F.lit("unparsable"))
         .when(~finite, F.lit("non_finite"))
         .when((values["quantity"] < 0) | (values["revenue"] < 0), F.lit("negative"))
@@ -87,53 +86,68 @@ def _reject_reason(day_text: Column, day: Column, order_id: Column,
 def classify_order_lines(raw: DataFrame) -> DataFrame:
     """Typed view of raw order lines with a ``reason`` column (null = good).
 
-    Raw fields are kept under ``raw_<name>`` for the quarantine output. Nothing
-    is deduplicated here; callers decide which side they need.
+    Built in three projections (trim, parse, check) so every pattern match
+    and cast runs once per value; the optimizer keeps the projections apart
+    because their expensive results are referenced more than once. Raw fields
+    are kept under ``raw_<name>`` for the quarantine output. Nothing is
+    deduplicated here.
     """
-    day_text = clean_text("sale_date")
-    texts = {name: clean_text(name) for name in NUMERIC_FIELDS}
-    values = {name: number_value(texts[name]) for name in NUMERIC_FIELDS}
-    day = F.try_to_date(day_text, "yyyy-MM-dd")
-    order_id = clean_text("order_id")
-    reason = _reject_reason(day_text, day, order_id, texts, values)
-    cols = [
-        F.col("line_no"),
-        F.col("batch_ts"),
-        day.alias("date"),
-        F.date_format(day, "yyyy-MM").alias("month"),
-    ]
-    cols += [clean_text(name).alias(name) for name in TEXT_FIELDS]
-    cols += [
+    raw_cols = [F.col(c).alias(f"raw_{c}") for c in
+                ("sale_date", "order_id", "quantity", "discount", "revenue")]
+    trimmed = raw.select(
+        "line_no", "batch_ts", *raw_cols,
+        clean_text("sale_date").alias("_day_text"),
+        *[clean_text(name).alias(name) for name in TEXT_FIELDS],
+        *[clean_text(name).alias(f"_t_{name}") for name in NUMERIC_FIELDS],
+    )
+    parsed = trimmed.select(
+        "line_no", "batch_ts", *[f"raw_{c}" for c in
+                                 ("sale_date", "order_id", "quantity", "discount", "revenue")],
+        *TEXT_FIELDS,
+        F.col("_day_text").rlike(ISO_DAY_PATTERN).alias("_day_ok"),
+        F.try_to_date("_day_text", "yyyy-MM-dd").alias("date"),
+        *[number_value(F.col(f"_t_{name}")).alias(f"_v_{name}") for name in NUMERIC_FIELDS],
+    )
+    values = {name: F.col(f"_v_{name}") for name in NUMERIC_FIELDS}
+    return parsed.select(
+        "line_no",
+        "batch_ts",
+        "date",
+        F.date_format("date", "yyyy-MM").alias("month"),
+        *TEXT_FIELDS,
         values["unit_price"].alias("unit_price"),
         values["quantity"].try_cast("bigint").alias("quantity"),
         values["discount"].alias("discount"),
         values["revenue"].alias("revenue"),
         values["member_pct"].alias("member_pct"),
-        reason.alias("reason"),
-        F.col("sale_date").alias("raw_sale_date"),
-        F.col("order_id").alias("raw_order_id"),
-        F.col("quantity").alias("raw_quantity"),
-        F.col("discount").alias("raw_discount"),
-        F.col("revenue").alias("raw_revenue"),
-    ]
-    return raw.select(*cols)
+        _reject_reason(values).alias("reason"),
+        "raw_sale_date", "raw_order_id", "raw_quantity", "raw_discount", "raw_revenue",
+    )
+
+
+def _once_per_line(classified: DataFrame) -> DataFrame:
+    """One row per line_no. Copies are exact, so any copy will do.
+
+    Filtering on ``reason`` happens after this aggregate, which keeps the
+    optimizer from copying the whole check into the scan filter.
+    """
+    return classified.dropDuplicates(["line_no"])
 
 
 def sales_from_raw(raw: DataFrame) -> DataFrame:
     """Good order lines, one row per ``line_no``: the ``sales`` rows.
 
-    Validation runs before the deduplication so the shuffle carries typed,
-    already pruned columns; copies are exact, so which copy survives does not
-    matter.
+    Validation runs before the deduplication shuffle, so the shuffle carries
+    typed, pruned columns.
     """
-    good = classify_order_lines(raw).where(F.col("reason").isNull())
-    return good.select(*SALES_COLUMNS).dropDuplicates(["line_no"])
+    once = _once_per_line(classify_order_lines(raw))
+    return once.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
 
 
 def quarantine_from_raw(raw: DataFrame) -> DataFrame:
     """Rejected order lines, one row per ``line_no``, with raw texts and reason."""
-    bad = classify_order_lines(raw).where(F.col("reason").isNotNull())
-    return bad.select(
+    once = _once_per_line(classify_order_lines(raw))
+    return once.where(F.col("reason").isNotNull()).select(
         "line_no",
         "reason",
         F.col("raw_sale_date").alias("sale_date"),
@@ -141,18 +155,16 @@ def quarantine_from_raw(raw: DataFrame) -> DataFrame:
         F.col("raw_quantity").alias("quantity"),
         F.col("raw_discount").alias("discount"),
         F.col("raw_revenue").alias("revenue"),
-    ).dropDuplicates(["line_no"])
+    )
 
 
 def reject_counts(raw: DataFrame) -> DataFrame:
     """Distinct ``line_no`` per status: 'loaded' or the reject reason."""
-    status = F.coalesce(F.col("reason"), F.lit("loaded")).alias("status")
-    per_line = (
-        classify_order_lines(raw)
-        .select("line_no", status)
-        .dropDuplicates(["line_no"])
+    once = _once_per_line(classify_order_lines(raw).select("line_no", "reason"))
+    return (
+        once.groupBy(F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"))
+        .agg(F.count(F.lit(1)).alias("lines"))
     )
-    return per_line.groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +194,7 @@ def ingest_order_lines(raw: DataFrame, sales_dir: str, quarantine_dir: str) -> D
     from that one pass. The returned frame has (status, lines) rows.
     """
     spark = raw.sparkSession
-    classified = classify_order_lines(raw).dropDuplicates(["line_no"])
+    classified = _once_per_line(classify_order_lines(raw))
     classified = classified.persist()
     try:
         good = classified.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
