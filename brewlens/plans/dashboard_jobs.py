@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewlens.operators import totals
+from brewlens.operators import store_days as sd
+from brewlens.operators import tiers, totals, welch
 from brewlens.operators.filters import NO_FILTER, SalesFilter, apply_filter
 from brewlens.sources.ingest import load_members, load_sales
 from brewlens.sources.raw import read_city_coords
@@ -92,3 +93,49 @@ def metrics_by_city(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FI
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return totals.approx_distinct_orders(filtered_sales(spark, data_dir, flt))
+
+
+# ---------------------------------------------------------------- store-day comparisons
+
+def store_days(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return sd.store_days(filtered_sales(spark, data_dir, flt))
+
+
+def weather_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return sd.weather_effect(filtered_sales(spark, data_dir, flt))
+
+
+def campaign_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return sd.campaign_effect(filtered_sales(spark, data_dir, flt))
+
+
+def holiday_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return sd.holiday_effect(filtered_sales(spark, data_dir, flt))
+
+
+def discount_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return sd.discount_effect(filtered_sales(spark, data_dir, flt))
+
+
+def storeday_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sd.storeday_weighted(load_sales(spark, data_dir))
+
+
+def storeday_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sd.storeday_group_means(sd.storeday_weighted(load_sales(spark, data_dir)))
+
+
+def member_tier(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return tiers.member_tier(filtered_sales(spark, data_dir, flt))
+
+
+def member_tier_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiers.member_tier_strict(sd.storeday_weighted(load_sales(spark, data_dir)))
+
+
+def approx_member_tier_cuts(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return tiers.approx_member_tier_cuts(filtered_sales(spark, data_dir, flt))
+
+
+def welch_tests(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return welch.welch_tests(sd.store_days(filtered_sales(spark, data_dir, flt)))
