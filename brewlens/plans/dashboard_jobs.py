@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewlens.operators import anomaly, basket
+from brewlens.operators import elasticity as el
+from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
 from brewlens.operators import tiers, totals, welch
 from brewlens.operators.filters import NO_FILTER, SalesFilter, apply_filter
@@ -139,3 +142,57 @@ def approx_member_tier_cuts(spark: SparkSession, data_dir: str, flt: SalesFilter
 
 def welch_tests(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return welch.welch_tests(sd.store_days(filtered_sales(spark, data_dir, flt)))
+
+
+# ---------------------------------------------------------------- baskets, anomalies, models
+
+def basket_rules(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return basket.basket_rules(filtered_sales(spark, data_dir, flt))
+
+
+def basket_all_pairs(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return basket.all_pairs(filtered_sales(spark, data_dir, flt)).drop("baskets")
+
+
+def basket_rules_by_city(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return basket.basket_rules(filtered_sales(spark, data_dir, flt), by=["city"])
+
+
+def lift_extremes(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return basket.lift_extremes(filtered_sales(spark, data_dir, flt))
+
+
+def anomaly_days(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return anomaly.anomaly_days(filtered_sales(spark, data_dir, flt))
+
+
+def anomaly_by_city(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return anomaly.anomaly_days(filtered_sales(spark, data_dir, flt), by=["city"])
+
+
+def anomaly_stats(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return anomaly.anomaly_stats(filtered_sales(spark, data_dir, flt))
+
+
+def forecast(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return fc.forecast(filtered_sales(spark, data_dir, flt))
+
+
+def forecast_by_city(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return fc.forecast(filtered_sales(spark, data_dir, flt), by=["city"])
+
+
+def forecast_history(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return fc.forecast_history(filtered_sales(spark, data_dir, flt))
+
+
+def seasonal_peak(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return fc.seasonal_peak(filtered_sales(spark, data_dir, flt))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return el.price_elasticity(filtered_sales(spark, data_dir, flt))
+
+
+def elasticity_scatter(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return el.elasticity_scatter(filtered_sales(spark, data_dir, flt))
