@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewlens.operators import anomaly, basket
+from brewlens.operators import anomaly, basket, insights
 from brewlens.operators import elasticity as el
 from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
@@ -196,3 +196,59 @@ def price_elasticity(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_F
 
 def elasticity_scatter(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return el.elasticity_scatter(filtered_sales(spark, data_dir, flt))
+
+
+# ---------------------------------------------------------------- findings
+
+def _store_day_rows(spark: SparkSession, data_dir: str, flt: SalesFilter) -> DataFrame:
+    return sd.store_days(filtered_sales(spark, data_dir, flt))
+
+
+def insight_region(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.region(filtered_sales(spark, data_dir, flt))
+
+
+def insight_hero_product(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.hero_product(filtered_sales(spark, data_dir, flt))
+
+
+def insight_season(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.season(filtered_sales(spark, data_dir, flt))
+
+
+def insight_discount_lift(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.discount_lift(_store_day_rows(spark, data_dir, flt))
+
+
+def insight_weather(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.weather(_store_day_rows(spark, data_dir, flt))
+
+
+def insight_holiday(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.holiday(_store_day_rows(spark, data_dir, flt))
+
+
+def insight_member_correlation(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.member_correlation(_store_day_rows(spark, data_dir, flt))
+
+
+def insight_growth_gap(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.growth_gap(filtered_sales(spark, data_dir, flt))
+
+
+def insight_discount_slope(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.discount_slope(_store_day_rows(spark, data_dir, flt))
+
+
+def insight_tier_means(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.tier_means(_store_day_rows(spark, data_dir, flt))
+
+
+def insight_best_pair(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return insights.best_pair(filtered_sales(spark, data_dir, flt))
+
+
+def insights_report(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    """All findings for one filter setting; the sales rows are built once and cached."""
+    sales = filtered_sales(spark, data_dir, flt).persist()
+    return insights.insights_report(sales, sd.store_days(sales))
