@@ -80,7 +80,7 @@ def with_folds(members: DataFrame) -> tuple[DataFrame, int]:
             expr = F.when(within < bound, f) if expr is None else expr.when(within < bound, f)
         expr = expr.otherwise(FOLDS - 1)
         fold = F.when(F.col("churn") == label, expr) if fold is None else fold.when(F.col("churn") == label, expr)
-    return ranked.drop("pos").withColumn("fold", fold.cast("int")), n
+    return ranked.withColumn("fold", fold.cast("int")).drop("pos"), n
 
 
 def cv_scores(members: DataFrame, trees: int = TREES) -> DataFrame:

@@ -125,7 +125,7 @@ def classify_order_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _once_per_line(classified: DataFrame) -> DataFrame:
+def once_per_line(classified: DataFrame) -> DataFrame:
     """One row per line_no. Copies are exact, so any copy will do.
 
     Filtering on ``reason`` happens after this aggregate, which keeps the
@@ -140,13 +140,13 @@ def sales_from_raw(raw: DataFrame) -> DataFrame:
     Validation runs before the deduplication shuffle, so the shuffle carries
     typed, pruned columns.
     """
-    once = _once_per_line(classify_order_lines(raw))
+    once = once_per_line(classify_order_lines(raw))
     return once.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
 
 
 def quarantine_from_raw(raw: DataFrame) -> DataFrame:
     """Rejected order lines, one row per ``line_no``, with raw texts and reason."""
-    once = _once_per_line(classify_order_lines(raw))
+    once = once_per_line(classify_order_lines(raw))
     return once.where(F.col("reason").isNotNull()).select(
         "line_no",
         "reason",
@@ -160,7 +160,7 @@ def quarantine_from_raw(raw: DataFrame) -> DataFrame:
 
 def reject_counts(raw: DataFrame) -> DataFrame:
     """Distinct ``line_no`` per status: 'loaded' or the reject reason."""
-    once = _once_per_line(classify_order_lines(raw).select("line_no", "reason"))
+    once = once_per_line(classify_order_lines(raw).select("line_no", "reason"))
     return (
         once.groupBy(F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"))
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -194,7 +194,7 @@ def ingest_order_lines(raw: DataFrame, sales_dir: str, quarantine_dir: str) -> D
     from that one pass. The returned frame has (status, lines) rows.
     """
     spark = raw.sparkSession
-    classified = _once_per_line(classify_order_lines(raw))
+    classified = once_per_line(classify_order_lines(raw))
     classified = classified.persist()
     try:
         good = classified.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
