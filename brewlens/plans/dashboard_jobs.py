@@ -10,6 +10,7 @@ table instead (``brewlens.sources.ingest.read_sales_table``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewlens.operators import anomaly, basket, insights
 from brewlens.operators import elasticity as el
@@ -252,3 +253,65 @@ def insights_report(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FI
     """All findings for one filter setting; the sales rows are built once and cached."""
     sales = filtered_sales(spark, data_dir, flt).persist()
     return insights.insights_report(sales, sd.store_days(sales))
+
+
+# ---------------------------------------------------------------- whole page
+
+def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFrame,
+                      members: DataFrame, coords: DataFrame) -> dict[str, DataFrame]:
+    """Every dashboard output for one filter setting, by name.
+
+    ``sales`` is the filtered sales rows, ``all_sales`` the unfiltered ones
+    (the filter choices ignore the filter) and ``map_sales`` the rows
+    filtered by category and month only (the map keeps every city).
+    """
+    store_day_rows = sd.store_days(sales)
+    return {
+        "summary": totals.summary(sales),
+        "meta_distinct": totals.meta_distinct(all_sales),
+        "monthly_trend": totals.monthly_trend(sales),
+        "product_rank": totals.product_rank(sales),
+        "product_rank_by_metric": totals.product_rank_by_metric(sales),
+        "city_rank": totals.city_rank(sales),
+        "season_totals": totals.season_totals(sales),
+        "category_share": totals.category_share(sales),
+        "city_product_matrix": totals.city_product_matrix(sales),
+        "product_detail": totals.product_detail(sales),
+        "product_monthly": totals.product_monthly(sales),
+        "map_points": totals.map_points(map_sales, coords),
+        "metrics": totals.metrics(sales, members),
+        "weather_effect": sd.weather_effect(sales),
+        "campaign_effect": sd.campaign_effect(sales),
+        "holiday_effect": sd.holiday_effect(sales),
+        "discount_effect": sd.discount_effect(sales),
+        "member_tier": tiers.member_tier(sales),
+        "basket_rules": basket.basket_rules(sales),
+        "anomaly_days": anomaly.anomaly_days(sales),
+        "anomaly_stats": anomaly.anomaly_stats(sales),
+        "welch_tests": welch.welch_tests(store_day_rows),
+        "price_elasticity": el.price_elasticity(sales),
+        "elasticity_scatter": el.elasticity_scatter(sales),
+        "forecast": fc.forecast(sales),
+        "forecast_history": fc.forecast_history(sales),
+        "seasonal_peak": fc.seasonal_peak(sales),
+        "insights": insights.insights_report(sales, store_day_rows),
+    }
+
+
+def dashboard_snapshot(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    """All dashboard outputs in one result: (output, row) with each row as JSON.
+
+    The validated sales rows are built once and cached, so the page's two
+    dozen outputs share one scan and one deduplication.
+    """
+    all_sales = load_sales(spark, data_dir).persist()
+    sales = apply_filter(all_sales, flt)
+    map_sales = apply_filter(all_sales, flt.only("category", "month"))
+    outputs = dashboard_outputs(
+        sales, all_sales, map_sales, load_members(spark, data_dir), read_city_coords(spark, data_dir)
+    )
+    out = None
+    for name, df in outputs.items():
+        part = df.select(F.lit(name).alias("output"), F.to_json(F.struct(*df.columns)).alias("row"))
+        out = part if out is None else out.unionByName(part)
+    return out
