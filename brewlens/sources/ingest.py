@@ -134,20 +134,27 @@ def once_per_line(classified: DataFrame) -> DataFrame:
     return classified.dropDuplicates(["line_no"])
 
 
-def sales_from_raw(raw: DataFrame) -> DataFrame:
-    """Good order lines, one row per ``line_no``: the ``sales`` rows.
-
-    Validation runs before the deduplication shuffle, so the shuffle carries
-    typed, pruned columns.
+def classified_once(raw: DataFrame) -> DataFrame:
+    """Classified lines, one per line_no.
+
+    Raw lines are hash-partitioned by line_no first. That exchange is the one
+    the deduplication needs anyway; placing it before the checks makes the
+    pattern matching run in every post-shuffle task whatever the layout of
+    the export files (a nightly export may be a few very large files), and
+    the deduplication then needs no map-side pass over nearly unique keys.
+    Only the raw columns a query uses are read and shuffled.
     """
-    once = once_per_line(classify_order_lines(raw))
-    return once.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
+    return once_per_line(classify_order_lines(raw.repartition("line_no")))
+
+
+def sales_from_raw(raw: DataFrame) -> DataFrame:
+    """Good order lines, one row per ``line_no``: the ``sales`` rows."""
+    return classified_once(raw).where(F.col("reason").isNull()).select(*SALES_COLUMNS)
 
 
 def quarantine_from_raw(raw: DataFrame) -> DataFrame:
     """Rejected order lines, one row per ``line_no``, with raw texts and reason."""
-    once = once_per_line(classify_order_lines(raw))
-    return once.where(F.col("reason").isNotNull()).select(
+    return classified_once(raw).where(F.col("reason").isNotNull()).select(
         "line_no",
         "reason",
         F.col("raw_sale_date").alias("sale_date"),
@@ -160,9 +167,9 @@ def quarantine_from_raw(raw: DataFrame) -> DataFrame:
 
 def reject_counts(raw: DataFrame) -> DataFrame:
     """Distinct ``line_no`` per status: 'loaded' or the reject reason."""
-    once = once_per_line(classify_order_lines(raw).select("line_no", "reason"))
     return (
-        once.groupBy(F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"))
+        classified_once(raw)
+        .groupBy(F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
 
@@ -194,8 +201,7 @@ def ingest_order_lines(raw: DataFrame, sales_dir: str, quarantine_dir: str) -> D
     from that one pass. The returned frame has (status, lines) rows.
     """
     spark = raw.sparkSession
-    classified = once_per_line(classify_order_lines(raw))
-    classified = classified.persist()
+    classified = classified_once(raw).persist()
     try:
         good = classified.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
         write_sales(good, sales_dir)
@@ -254,14 +260,15 @@ def classify_members(raw: DataFrame) -> DataFrame:
 
 def members_from_raw(raw: DataFrame) -> DataFrame:
     """The ``members`` rows: parsed, one per ``member_id``."""
-    parsed = classify_members(raw).where(F.col("ok"))
-    return parsed.select(*MEMBER_COLUMNS).dropDuplicates(["member_id"])
+    once = classify_members(raw.repartition("member_id")).dropDuplicates(["member_id"])
+    return once.where(F.col("ok")).select(*MEMBER_COLUMNS)
 
 
 def member_counts(raw: DataFrame) -> DataFrame:
     """Distinct ``member_id`` loaded and dropped; both statuses always present."""
     per_member = (
-        classify_members(raw).select("member_id", "ok").dropDuplicates(["member_id"])
+        classify_members(raw.repartition("member_id")).select("member_id", "ok")
+        .dropDuplicates(["member_id"])
     )
     spark = raw.sparkSession
     statuses = spark.createDataFrame([("loaded", True), ("dropped", False)], "status string, ok boolean")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewlens.operators.store_days import STORE_DAY_KEYS, campaign_label
-from brewlens.sources.ingest import SALES_COLUMNS, once_per_line, classify_order_lines
+from brewlens.sources.ingest import SALES_COLUMNS, classified_once, classify_order_lines
 from brewlens.sources.raw import ORDER_LINE_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,7 +62,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 def merge_sales_batch(batch: DataFrame, sales_dir: str, quarantine_dir: str) -> None:
     """Insert a batch's new good lines into sales and new rejects into quarantine."""
     spark = batch.sparkSession
-    once = once_per_line(classify_order_lines(batch)).persist()
+    once = classified_once(batch).persist()
     try:
         good = once.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
         # months present in the batch: bounded by the time span of the data
