@@ -54,12 +54,14 @@ def _fit_summary(hist: DataFrame, keys: list[str]) -> DataFrame:
         F.first("slope").alias("slope"), F.first("intercept").alias("intercept"),
         F.first("rstd").alias("rstd"), F.first("n").alias("n"), F.max("month").alias("last"),
     )
-    return per_cal.groupBy(*keys).agg(
+    summary = per_cal.groupBy(*keys).agg(
         F.first("slope").alias("slope"), F.first("intercept").alias("intercept"),
         F.first("rstd").alias("rstd"), F.first("n").alias("n"), F.max("last").alias("last"),
         F.map_from_entries(F.collect_list(F.struct("cal", "season"))).alias("season_of"),
         F.max_by("cal", F.struct(F.col("season"), -F.col("first_idx"))).alias("peak_month"),
     )
+    # a global aggregate yields one row even without history months
+    return summary.where(F.col("n").isNotNull())
 
 
 def forecast(sales: DataFrame, by: list[str] | None = None, horizon: int = HORIZON) -> DataFrame:
