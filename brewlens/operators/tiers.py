@@ -48,7 +48,8 @@ def store_day_members(sales: DataFrame) -> DataFrame:
 def member_tier(sales: DataFrame) -> DataFrame:
     """Store-day cups per member-share tier; only non-empty tiers, n >= 4."""
     spark = sales.sparkSession
-    units = store_day_members(sales)
+    # store-day units are read twice (cuts, then tiers): written once
+    units = store_day_members(sales).checkpoint(eager=True)
     cuts, n = quartile_cuts(units, "m")
     if n < 4:
         return spark.createDataFrame([], "tier int, name string, avg_qty double, units bigint")
@@ -87,7 +88,7 @@ def _four_tiers(units: DataFrame, tier: F.Column, qty: str, mean_name: str) -> D
 def member_tier_strict(weighted: DataFrame) -> DataFrame:
     """City-day tiers: number of cuts strictly below the weighted member share."""
     spark = weighted.sparkSession
-    units = weighted.where(F.col("member_w").isNotNull())
+    units = weighted.where(F.col("member_w").isNotNull()).checkpoint(eager=True)
     cuts, n = quartile_cuts(units, "member_w")
     if n == 0:
         return spark.createDataFrame([], "tier int, mean_qty double, units bigint")
@@ -99,6 +100,7 @@ def member_tier_strict(weighted: DataFrame) -> DataFrame:
 def tier_means(store_day_rows: DataFrame) -> DataFrame:
     """Store-day cups per member quartile tier, last tier unbounded; n >= 4."""
     spark = store_day_rows.sparkSession
+    store_day_rows = store_day_rows.checkpoint(eager=True)
     cuts, n = quartile_cuts(store_day_rows, "member")
     if n < 4:
         return spark.createDataFrame([], "tier int, avg_qty double, units bigint")

@@ -224,22 +224,26 @@ def _metric_rows(agg: DataFrame, keys: list[str], items: list[tuple[str, F.Colum
     ).select(*keys, "r.metric", "r.value")
 
 
-def sales_metrics(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Unrounded sales metrics in long form: (by..., metric, value).
-
-    total_qty, total_revenue, orders, avg_ticket, basket_size, avg_member,
-    period_days, daily_qty and last_mom. One aggregate pass computes the
-    totals and distinct counts; the month series for last_mom is a second,
-    tiny aggregate.
-    """
-    keys = list(by or [])
-    base = sales.groupBy(*keys).agg(
+def _sales_metric_parts(sales: DataFrame, keys: list[str], coverage: bool):
+    """The base aggregate (with coverage counts when asked) and the month series."""
+    aggs = [
         F.sum("quantity").alias("q"),
         F.sum("revenue").alias("rv"),
         F.count_distinct("order_id").alias("o"),
         F.avg("member_pct").alias("mb"),
         F.count_distinct("date").alias("dd"),
-    )
+    ]
+    if coverage:
+        aggs += [
+            F.count_distinct("city").alias("c"), F.count_distinct("store_id").alias("s"),
+            F.count_distinct("product").alias("p"), F.count_distinct("category").alias("k"),
+        ]
+    base = sales.groupBy(*keys).agg(*aggs)
+    monthly = sales.groupBy(*keys, "month").agg(F.sum("quantity").cast("double").alias("q"))
+    return base, monthly
+
+
+def _metric_long(base: DataFrame, monthly: DataFrame, keys: list[str]) -> DataFrame:
     orders = F.col("o")
     main = _metric_rows(base, keys, [
         ("total_qty", F.col("q")),
@@ -252,7 +256,6 @@ def sales_metrics(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
         ("daily_qty", F.when(F.col("dd") > 0, F.col("q") / F.col("dd")).otherwise(F.lit(0.0))),
     ])
     # month series (bounded by the time span) -> lag -> change of the last month
-    monthly = sales.groupBy(*keys, "month").agg(F.sum("quantity").cast("double").alias("q"))
     w = Window.partitionBy(*keys).orderBy("month") if keys else Window.orderBy("month")
     last = (
         monthly.withColumn("pq", F.lag("q").over(w))
@@ -266,13 +269,28 @@ def sales_metrics(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     return main.unionByName(mom)
 
 
+def sales_metrics(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Unrounded sales metrics in long form: (by..., metric, value).
+
+    total_qty, total_revenue, orders, avg_ticket, basket_size, avg_member,
+    period_days, daily_qty and last_mom. One aggregate pass computes the
+    totals and distinct counts (Spark expands the distinct counts and merges
+    them map-side); the month series for last_mom is a second, tiny aggregate.
+    """
+    keys = list(by or [])
+    base, monthly = _sales_metric_parts(sales, keys, coverage=False)
+    return _metric_long(base, monthly, keys)
+
+
 def metrics(sales: DataFrame, members: DataFrame) -> DataFrame:
     """The metric dictionary: (metric, value_num, value_text).
 
     Sales metrics follow the filter; repeat_rate reads all members. The
-    coverage row counts distinct cities, stores, products and categories.
+    coverage row counts distinct cities, stores, products and categories in
+    the same aggregate as the totals.
     """
-    num = sales_metrics(sales).select(
+    base, monthly = _sales_metric_parts(sales, [], coverage=True)
+    num = _metric_long(base, monthly, []).select(
         "metric", F.col("value").alias("value_num"), F.lit(None).cast("string").alias("value_text")
     )
     repeat = members.agg(
@@ -282,10 +300,7 @@ def metrics(sales: DataFrame, members: DataFrame) -> DataFrame:
         ).alias("value_num")
     ).select(F.lit("repeat_rate").alias("metric"), "value_num",
              F.lit(None).cast("string").alias("value_text"))
-    cov = sales.agg(
-        F.count_distinct("city").alias("c"), F.count_distinct("store_id").alias("s"),
-        F.count_distinct("product").alias("p"), F.count_distinct("category").alias("k"),
-    ).select(
+    cov = base.select(
         F.lit("coverage").alias("metric"),
         F.lit(None).cast("double").alias("value_num"),
         F.format_string("%d cities / %d stores / %d products / %d categories",

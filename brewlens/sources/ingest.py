@@ -105,7 +105,11 @@ def classify_order_lines(raw: DataFrame) -> DataFrame:
                                  ("sale_date", "order_id", "quantity", "discount", "revenue")],
         *TEXT_FIELDS,
         F.col("_day_text").rlike(ISO_DAY_PATTERN).alias("_day_ok"),
-        F.try_to_date("_day_text", "yyyy-MM-dd").alias("date"),
+        # only texts of the strict dddd-dd-dd form reach a good line, so the
+        # plain cast (a fast parser, null for impossible days) is exact here
+        F.when(F.col("_day_text").rlike(ISO_DAY_PATTERN), F.col("_day_text").try_cast("date"))
+        .alias("date"),
+        F.substring("_day_text", 1, 7).alias("_month"),
         *[number_value(F.col(f"_t_{name}")).alias(f"_v_{name}") for name in NUMERIC_FIELDS],
     )
     values = {name: F.col(f"_v_{name}") for name in NUMERIC_FIELDS}
@@ -113,7 +117,7 @@ def classify_order_lines(raw: DataFrame) -> DataFrame:
         "line_no",
         "batch_ts",
         "date",
-        F.date_format("date", "yyyy-MM").alias("month"),
+        F.when(F.col("date").isNotNull(), F.col("_month")).alias("month"),
         *TEXT_FIELDS,
         values["unit_price"].alias("unit_price"),
         values["quantity"].try_cast("bigint").alias("quantity"),
