@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewlens.functions.text import clean_text
+
 
 def split_items(text: str | None) -> list[str]:
     """Non-empty items of a comma-separated text, untrimmed ('A,,B' -> A, B)."""
@@ -52,6 +54,28 @@ def _month_bounds(month: str) -> tuple[dt.date, dt.date] | None:
     return start, nxt
 
 
+def prefilter_raw(raw: DataFrame, flt: SalesFilter | None) -> DataFrame:
+    """Raw export lines that can pass the filter, before any shuffle.
+
+    Copies of a line are exact, so keeping or dropping lines here cannot
+    change which line_no survive. The conditions compare the trimmed text the
+    ingest would produce, so no line that passes ``apply_filter`` after
+    validation is dropped; ``apply_filter`` still runs afterwards. A filtered
+    dashboard view thus shuffles only the lines of its cities, products or
+    month.
+    """
+    if flt is None or flt.is_empty():
+        return raw
+    out = raw
+    for field in ("city", "category", "product"):
+        items = split_items(getattr(flt, field))
+        if items:
+            out = out.where(clean_text(field).isin(items))
+    if flt.month:
+        out = out.where(F.substring(clean_text("sale_date"), 1, 7) == flt.month)
+    return out
+
+
 def apply_filter(sales: DataFrame, flt: SalesFilter | None) -> DataFrame:
     """Sales rows matching the filter; exact comparisons (case, space, form)."""
     if flt is None or flt.is_empty():

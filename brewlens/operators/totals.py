@@ -146,25 +146,17 @@ def product_detail(sales: DataFrame) -> DataFrame:
 def product_monthly(sales: DataFrame) -> DataFrame:
     """Dense month x product grid of cups, 0 where a product sold nothing.
 
-    The grid is built by pivoting the per-product aggregate over the months
-    present and unpivoting it again, so no cross join is needed; the month list
-    is bounded by the time span of the data.
+    The months present form one small array (bounded by the time span) that
+    every product row joins on a constant key and explodes; the month x
+    product sums are then joined in. One plan, no cross join and nothing
+    collected to the driver.
     """
-    months = [r[0] for r in sales.select("month").distinct().orderBy("month").collect()]
-    if not months:
-        return sales.sparkSession.createDataFrame([], "month string, product string, qty bigint")
-    wide = sales.groupBy("product").pivot("month", months).agg(F.sum("quantity"))
-    wide = wide.toDF("product", *[f"m{i}" for i in range(len(months))])
-    long = wide.select(
-        "product",
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("month"), F.col(f"m{i}").alias("qty"))
-            for i, m in enumerate(months)
-        ])).alias("c"),
-    )
-    return long.select(
-        F.col("c.month").alias("month"), "product",
-        F.coalesce(F.col("c.qty"), F.lit(0)).cast("bigint").alias("qty"),
+    cells = sales.groupBy("product", "month").agg(F.sum("quantity").alias("q"))
+    months = cells.groupBy().agg(F.collect_set("month").alias("months"), F.lit(0).alias("_k"))
+    products = cells.select("product").distinct().withColumn("_k", F.lit(0))
+    grid = products.join(months, "_k").select("product", F.explode("months").alias("month"))
+    return grid.join(cells, ["product", "month"], "left").select(
+        "month", "product", F.coalesce(F.col("q"), F.lit(0)).cast("bigint").alias("qty")
     )
 
 

@@ -17,13 +17,15 @@ from brewlens.operators import elasticity as el
 from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
 from brewlens.operators import tiers, totals, welch
-from brewlens.operators.filters import NO_FILTER, SalesFilter, apply_filter
-from brewlens.sources.ingest import load_members, load_sales
-from brewlens.sources.raw import read_city_coords
+from brewlens.operators.filters import NO_FILTER, SalesFilter, apply_filter, prefilter_raw
+from brewlens.sources.ingest import load_members, load_sales, sales_from_raw
+from brewlens.sources.raw import read_city_coords, read_order_lines
 
 
 def filtered_sales(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
-    return apply_filter(load_sales(spark, data_dir), flt)
+    """Validated sales rows matching the filter; raw lines are narrowed first."""
+    raw = prefilter_raw(read_order_lines(spark, data_dir), flt)
+    return apply_filter(sales_from_raw(raw), flt)
 
 
 def filter_sales(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:

@@ -113,3 +113,20 @@ def test_startup_load_loads_once_then_keeps(spark, data_root, scratch):
               for r in ingest.startup_load(spark, os.path.join(data_root, "sf0.001"), scratch).collect()}
     assert first["sales"][0] == "loaded" and first["members"][0] == "loaded"
     assert second == {"sales": ("kept", first["sales"][1]), "members": ("kept", first["members"][1])}
+
+
+def test_raw_prefilter_keeps_every_line_the_filter_keeps(spark, data_root):
+    import os
+
+    from brewlens.operators.filters import prefilter_raw
+    from brewlens.sources.raw import read_order_lines
+
+    folder = os.path.join(data_root, "odd")
+    raw = read_order_lines(spark, folder)
+    sales = ingest.sales_from_raw(raw)
+    for flt in (SalesFilter(city="Ashvenmoor,Brellick"), SalesFilter(month="2025-07"),
+                SalesFilter(product="Plum Velvet Foam", category="fruit tea,milk tea", month="2025-02")):
+        want = sorted(r[0] for r in apply_filter(sales, flt).select("line_no").collect())
+        got = sorted(r[0] for r in apply_filter(ingest.sales_from_raw(prefilter_raw(raw, flt)), flt)
+                     .select("line_no").collect())
+        assert got == want and len(want) > 0
