@@ -48,7 +48,7 @@ def t_two_sided_p(t: Column, nu: Column) -> Column:
 
 
 def duckdb_t_two_sided_p(t: str, nu: str, steps: int = SIMPSON_STEPS) -> str:
-    """The same tail probability as a DuckDB expression (reference SQL)."""
+    """The same tail probability as a DuckDB expression (for the DuckDB statements)."""
 
     def simpson(lo: str) -> str:
         hi = f"least(pi() / 2, ({lo}) + 40.0 / sqrt({nu}))"

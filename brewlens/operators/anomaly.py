@@ -82,7 +82,7 @@ def anomaly_stats(sales: DataFrame) -> DataFrame:
     ).where(F.col("total_days") >= MIN_DAYS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 def _anomaly_sql(keys: str) -> str:
     k = f"{keys}, " if keys else ""

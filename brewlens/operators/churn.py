@@ -183,7 +183,7 @@ def baseline(members: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 CHURN_BASELINE_SQL = MEMBERS_CTE + (
     ", l AS (SELECT count(*)::BIGINT AS n, sum(churn)::BIGINT AS churned FROM members WHERE churn IN (0, 1)) "

@@ -91,7 +91,7 @@ def elasticity_scatter(sales: DataFrame, target: int = SCATTER_POINTS) -> DataFr
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 POINTS_CTE = SALES_CTE + (
     ", pt AS (SELECT product, store_id, date, sum(revenue) / nullif(sum(quantity), 0) AS price, "

@@ -48,7 +48,7 @@ def late_restatements(sales: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 DUPLICATE_DELIVERIES_SQL = (
     "SELECT line_no, count(*)::BIGINT AS copies, min(batch_ts) AS first_batch_ts "

@@ -89,7 +89,7 @@ def seasonal_peak(sales: DataFrame) -> DataFrame:
     return fit.select("slope", "intercept", "rstd", F.col("peak_month").cast("int"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 def _history_sql(keys: str) -> str:
     k = f"{keys}, " if keys else ""

@@ -3,7 +3,8 @@
 Each rule is a small aggregate over the filtered sales rows or the store-day
 rows, reduced to at most one row. Rules that need several numbers from the
 same grain compute them in one aggregate (conditional averages, ``min_by`` /
-``max_by`` for best and worst), so no rule joins single-row frames.
+``max_by`` for best and worst); the few rules that combine two single-row
+aggregates join them on a constant key.
 ``insights_report`` gathers every rule into one long table for one filter
 setting.
 """
@@ -222,7 +223,7 @@ def insights_report(sales: DataFrame, store_day_rows: DataFrame) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 INSIGHT_REGION_SQL = SALES_CTE + (
     ", c AS (SELECT city, sum(revenue) AS rev FROM sales GROUP BY city), "

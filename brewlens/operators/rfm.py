@@ -119,7 +119,7 @@ def rfm_summary(members: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 def _edge_sql(k: int) -> str:
     lo = f"({k} * (n - 1)) // 5"

@@ -71,6 +71,27 @@ def holiday_effect(sales: DataFrame) -> DataFrame:
     )
 
 
+WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+
+
+def weekday_profile(sales: DataFrame) -> DataFrame:
+    """Mean store-day cups and revenue per day of week (1 = Monday).
+
+    Separates the weekly rhythm from the weather, holiday and campaign
+    comparisons, which all use the same (store_id, date) units.
+    """
+    units = sales.groupBy("store_id", "date").agg(
+        F.sum("quantity").alias("q"), F.sum("revenue").alias("r")
+    )
+    dow = ((F.dayofweek("date") + 5) % 7 + 1).cast("int")
+    agg = units.groupBy(dow.alias("weekday")).agg(
+        F.avg("q").alias("avg_qty"), F.avg("r").alias("avg_revenue"), F.count(F.lit(1)).alias("days")
+    )
+    names = F.array(*[F.lit(d) for d in WEEKDAYS])
+    return agg.select("weekday", F.element_at(names, F.col("weekday")).alias("name"),
+                      "avg_qty", "avg_revenue", "days")
+
+
 def pay_tenths(disc: F.Column) -> F.Column:
     """Price paid in tenths of list price (0.15 -> 8.5); null at full price."""
     return F.when(disc != 0, F.floor((1 - disc) * 100 + 0.5) / 10)
@@ -128,7 +149,7 @@ def storeday_group_means(weighted: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 STORE_DAYS_SQL = SALES_CTE + (
     " SELECT store_id, date, weather, is_holiday, CASE WHEN campaign = '' THEN 'none' ELSE campaign END AS campaign, "
@@ -155,6 +176,12 @@ HOLIDAY_EFFECT_SQL = SALES_CTE + (
     "CASE WHEN is_holiday = 'Y' THEN 'holiday' ELSE 'workday' END AS label FROM u GROUP BY is_holiday"
 )
 
+WEEKDAY_PROFILE_SQL = SALES_CTE + (
+    ", u AS (SELECT store_id, date, sum(quantity) AS q, sum(revenue) AS r FROM sales GROUP BY ALL) "
+    "SELECT isodow(date)::INTEGER AS weekday, ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][isodow(date)] AS name, "
+    "avg(q) AS avg_qty, avg(r) AS avg_revenue, count(*)::BIGINT AS days FROM u GROUP BY ALL"
+)
+
 DISCOUNT_EFFECT_SQL = SALES_CTE + (
     ", u AS (SELECT store_id, date, max(discount) AS disc, sum(quantity) AS q, sum(revenue) AS r "
     "FROM sales GROUP BY ALL) "

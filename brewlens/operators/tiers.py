@@ -127,7 +127,7 @@ def approx_member_tier_cuts(sales: DataFrame, accuracy: int = 10000) -> DataFram
     ).select(F.col("z.p").alias("p"), F.col("z.cut").cast("double").alias("cut"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 def _cuts_sql(units: str, col: str) -> str:
     return (

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlens.functions.ordering import with_rank_offsets
 from brewlens.sources.ingest import MEMBERS_CTE, SALES_CTE
 
 SEASON_ORDER = ["spring", "summer", "autumn", "winter"]
@@ -92,6 +93,23 @@ def city_rank(sales: DataFrame) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(w))
 
 
+def store_rank(sales: DataFrame) -> DataFrame:
+    """Stores by revenue (ties by store_id), with city, cups and trading days.
+
+    Unlike cities and products, the store base grows with the data, so the
+    rank comes from the distributed running count instead of a window over
+    all stores in one task.
+    """
+    agg = sales.groupBy("store_id").agg(
+        F.min("city").alias("city"), _sum_qty(), _sum_rev(),
+        F.count_distinct("date").alias("days"),
+    )
+    ranked, _ = with_rank_offsets(agg, [F.desc("revenue"), F.col("store_id")], name="pos")
+    return ranked.select(
+        "store_id", "city", "qty", "revenue", "days", (F.col("pos") + 1).cast("int").alias("rank")
+    )
+
+
 def season_totals(sales: DataFrame) -> DataFrame:
     """Cups and revenue per season value, with display order spring..winter."""
     agg = sales.groupBy("season").agg(_sum_qty(), _sum_rev())
@@ -306,7 +324,7 @@ def metrics_by_city(sales: DataFrame) -> DataFrame:
     return sales_metrics(sales, by=["city"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 SUMMARY_SQL = SALES_CTE + (
     " SELECT sum(quantity)::BIGINT AS total_qty, sum(revenue) AS total_revenue, "
@@ -343,6 +361,12 @@ CITY_RANK_SQL = SALES_CTE + (
     "SELECT *, row_number() OVER (ORDER BY revenue DESC, city)::INTEGER AS rank FROM c"
 )
 
+STORE_RANK_SQL = SALES_CTE + (
+    ", s AS (SELECT store_id, min(city) AS city, sum(quantity)::BIGINT AS qty, sum(revenue) AS revenue, "
+    "count(DISTINCT date)::BIGINT AS days FROM sales GROUP BY store_id) "
+    "SELECT *, row_number() OVER (ORDER BY revenue DESC, store_id)::INTEGER AS rank FROM s"
+)
+
 SEASON_TOTALS_SQL = SALES_CTE + (
     " SELECT season, sum(quantity)::BIGINT AS qty, sum(revenue) AS revenue, "
     "(CASE season WHEN 'spring' THEN 1 WHEN 'summer' THEN 2 WHEN 'autumn' THEN 3 "

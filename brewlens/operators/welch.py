@@ -73,7 +73,7 @@ def welch_tests(store_day_rows: DataFrame) -> DataFrame:
     return welch_from_moments(m)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 WELCH_TESTS_SQL = STORE_DAYS_CTE + (
     ", r AS (SELECT 'holiday' AS test, CASE is_holiday WHEN 'Y' THEN 'a' WHEN 'N' THEN 'b' END AS side, qty FROM sd "

@@ -56,6 +56,14 @@ def product_rank_by_metric(spark: SparkSession, data_dir: str, flt: SalesFilter
     return totals.product_rank_by_metric(filtered_sales(spark, data_dir, flt))
 
 
+def store_rank(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return totals.store_rank(filtered_sales(spark, data_dir, flt))
+
+
+def weekday_profile(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return sd.weekday_profile(filtered_sales(spark, data_dir, flt))
+
+
 def city_rank(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return totals.city_rank(filtered_sales(spark, data_dir, flt))
 

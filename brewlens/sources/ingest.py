@@ -339,7 +339,7 @@ def startup_load(spark: SparkSession, data_dir: str, store_dir: str) -> DataFram
     return spark.createDataFrame(out, "table_name string, action string, rows bigint")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 # DuckDB statements stating what the ingest returns, over views named like the
 # raw tables. Other modules extend SALES_CTE with their own query.
 

@@ -16,6 +16,7 @@ def _reasons(spark, rows):
 
 
 def test_reject_reasons_in_check_order(spark):
+    # made-up export lines, most with a deliberate defect
     rows = [
         {},                                        # 1 good
         {"sale_date": "2025/01/01"},               # 2 bad_date
@@ -68,6 +69,7 @@ def test_null_text_becomes_empty_and_copies_count_once(spark):
 
 
 def test_members_parse_rules(spark):
+    # made-up member rows, some with deliberately unparsable measures
     rows = [
         (1, "A", "store", "12", "3", "100.5", "10", "0.5", "0"),
         (2, "A", "store", "12.0", "3", "100.5", "10", "0.5", "0"),    # decimal integer

@@ -13,6 +13,7 @@ from brewlens.streaming import sales_feed
 
 
 def _batches(spark):
+    """Two made-up export deliveries: a copy, a months-late line, a bad date."""
     night1 = dt.datetime(2025, 3, 6, 2, 0)
     night2 = dt.datetime(2025, 6, 1, 2, 0)
     first = [
