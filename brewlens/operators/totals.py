@@ -166,10 +166,11 @@ def product_monthly(sales: DataFrame) -> DataFrame:
 
     The months present form one small array (bounded by the time span) that
     every product row joins on a constant key and explodes; the month x
-    product sums are then joined in. One plan, no cross join and nothing
-    collected to the driver.
+    product sums are then joined in. No cross join and nothing collected to
+    the driver.
     """
-    cells = sales.groupBy("product", "month").agg(F.sum("quantity").alias("q"))
+    # product x month sums: bounded by the vocabularies, written once, read thrice
+    cells = sales.groupBy("product", "month").agg(F.sum("quantity").alias("q")).checkpoint(eager=True)
     months = cells.groupBy().agg(F.collect_set("month").alias("months"), F.lit(0).alias("_k"))
     products = cells.select("product").distinct().withColumn("_k", F.lit(0))
     grid = products.join(months, "_k").select("product", F.explode("months").alias("month"))

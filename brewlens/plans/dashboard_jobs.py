@@ -260,9 +260,9 @@ def insight_best_pair(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_
 
 
 def insights_report(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
-    """All findings for one filter setting; the sales rows are built once and cached."""
+    """All findings for one filter setting; sales and store-day rows are cached once."""
     sales = filtered_sales(spark, data_dir, flt).persist()
-    return insights.insights_report(sales, sd.store_days(sales))
+    return insights.insights_report(sales, sd.store_days(sales).persist())
 
 
 # ---------------------------------------------------------------- whole page
@@ -275,7 +275,7 @@ def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFra
     (the filter choices ignore the filter) and ``map_sales`` the rows
     filtered by category and month only (the map keeps every city).
     """
-    store_day_rows = sd.store_days(sales)
+    store_day_rows = sd.store_days(sales).persist()
     return {
         "summary": totals.summary(sales),
         "meta_distinct": totals.meta_distinct(all_sales),
