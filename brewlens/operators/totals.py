@@ -211,11 +211,14 @@ def meta_distinct(sales: DataFrame) -> DataFrame:
     return values.withColumn("position", F.row_number().over(w))
 
 
-def approx_distinct_orders(sales: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_orders(sales: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Estimated distinct orders per (city, month) from HyperLogLog++ sketches.
 
-    Sketches merge map-side, so the shuffle carries one small register array
-    per group and task instead of the order ids.
+    Sketches merge map-side, so the shuffle carries one register array per
+    group and task instead of the order ids. rsd 0.0075 gives 2^15 registers
+    (24 KB per group, standard error about 0.6 %), so a 3 % error is about
+    five standard errors even for groups far beyond the linear-counting range;
+    the (city, month) groups are bounded by the city list and the time span.
     """
     return sales.groupBy("city", "month").agg(
         F.greatest(F.approx_count_distinct("order_id", rsd).cast("double"), F.lit(1.0))

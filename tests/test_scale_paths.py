@@ -145,3 +145,27 @@ def test_written_ingest_equals_sales_rows(spark, data_root, scratch):
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, want.collect()))
     months = {p.split("=")[1] for p in os.listdir(os.path.join(scratch, "sales")) if p.startswith("month=")}
     assert months == {r[0] for r in written.select("month").distinct().collect()}
+
+
+def test_snapshot_rows_equal_standalone_queries(spark, data_root):
+    import json
+
+    folder = os.path.join(data_root, "sf0.001")
+    snap = D.dashboard_snapshot(spark, folder)
+    for name in ("summary", "category_share", "welch_tests"):
+        got = sorted(json.dumps(json.loads(r["row"]), sort_keys=True)
+                     for r in snap.where(F.col("output") == name).collect())
+        alone = getattr(D, name)(spark, folder)
+        want = sorted(json.dumps(json.loads(r[0]), sort_keys=True)
+                      for r in alone.select(F.to_json(F.struct(*alone.columns))).collect())
+        assert got == want, name
+
+
+def test_churn_model_quality_on_held_out_folds(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    scores = T.churn_cv_scores(spark, folder).persist()
+    m = churn.cv_metrics(scores).collect()[0]
+    assert m["auc"] >= 0.75
+    assert m["accuracy"] >= m["baseline_accuracy"]
+    base = T.churn_baseline(spark, folder).collect()[0]
+    assert m["n"] == base["n"] and m["positive_rate"] == pytest.approx(base["positive_rate"])
