@@ -18,12 +18,18 @@ from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
 from brewlens.operators import tiers, totals, welch
 from brewlens.operators.filters import NO_FILTER, SalesFilter, apply_filter, prefilter_raw
-from brewlens.sources.ingest import load_members, load_sales, sales_from_raw
+from brewlens.sources.ingest import load_members, sales_from_raw
 from brewlens.sources.raw import read_city_coords, read_order_lines
+from brewlens.sources.tables import ingested_sales
 
 
 def filtered_sales(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
-    """Validated sales rows matching the filter; raw lines are narrowed first."""
+    """Sales rows matching the filter, read from the ingested sales table."""
+    return apply_filter(ingested_sales(spark, data_dir), flt)
+
+
+def filtered_sales_from_raw(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    """The same rows built straight from the raw export; raw lines are narrowed first."""
     raw = prefilter_raw(read_order_lines(spark, data_dir), flt)
     return apply_filter(sales_from_raw(raw), flt)
 
@@ -33,7 +39,7 @@ def filter_sales(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTE
 
 
 def meta_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.meta_distinct(load_sales(spark, data_dir))
+    return totals.meta_distinct(ingested_sales(spark, data_dir))
 
 
 def summary(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
@@ -132,11 +138,11 @@ def discount_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FI
 
 
 def storeday_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sd.storeday_weighted(load_sales(spark, data_dir))
+    return sd.storeday_weighted(ingested_sales(spark, data_dir))
 
 
 def storeday_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sd.storeday_group_means(sd.storeday_weighted(load_sales(spark, data_dir)))
+    return sd.storeday_group_means(sd.storeday_weighted(ingested_sales(spark, data_dir)))
 
 
 def member_tier(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
@@ -144,7 +150,7 @@ def member_tier(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER
 
 
 def member_tier_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiers.member_tier_strict(sd.storeday_weighted(load_sales(spark, data_dir)))
+    return tiers.member_tier_strict(sd.storeday_weighted(ingested_sales(spark, data_dir)))
 
 
 def approx_member_tier_cuts(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
@@ -311,11 +317,11 @@ def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFra
 def dashboard_snapshot(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """All dashboard outputs in one result: (output, row) with each row as JSON.
 
-    The validated sales rows are built once and cached, so the page's two
-    dozen outputs share one scan and one deduplication.
+    All outputs read the ingested sales table; the filtered rows are cached
+    once for the run.
     """
-    all_sales = load_sales(spark, data_dir).persist()
-    sales = apply_filter(all_sales, flt)
+    all_sales = ingested_sales(spark, data_dir)
+    sales = apply_filter(all_sales, flt).persist()
     map_sales = apply_filter(all_sales, flt.only("category", "month"))
     outputs = dashboard_outputs(
         sales, all_sales, map_sales, load_members(spark, data_dir), read_city_coords(spark, data_dir)

@@ -16,6 +16,7 @@ from brewlens.operators import churn, feed_health, rfm
 from brewlens.session import checkpoint_dir
 from brewlens.sources import ingest
 from brewlens.sources.raw import read_member_profiles, read_order_lines
+from brewlens.sources.tables import ingested_sales
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -62,11 +63,11 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_health.arrival_lag_profile(ingest.load_sales(spark, data_dir))
+    return feed_health.arrival_lag_profile(ingested_sales(spark, data_dir))
 
 
 def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_health.late_restatements(ingest.load_sales(spark, data_dir))
+    return feed_health.late_restatements(ingested_sales(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewlens.functions.text import WHITESPACE as _WS
 from brewlens.functions.text import (
@@ -183,16 +184,38 @@ def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_from_raw(read_order_lines(spark, data_dir))
 
 
+SALES_SCHEMA = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("batch_ts", T.TimestampNTZType()),
+    T.StructField("date", T.DateType()),
+    *[T.StructField(c, T.StringType()) for c in TEXT_FIELDS],
+    T.StructField("unit_price", T.DoubleType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("discount", T.DoubleType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("member_pct", T.DoubleType()),
+    T.StructField("month", T.StringType()),
+])
+
+
 def read_sales_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """A ``sales`` table written by :func:`write_sales` (month-partitioned)."""
-    return spark.read.parquet(table_dir).select(*SALES_COLUMNS)
+    """A ``sales`` table written by :func:`write_sales` (month-partitioned).
+
+    The schema is given, so the month folder names stay text.
+    """
+    return spark.read.schema(SALES_SCHEMA).parquet(table_dir).select(*SALES_COLUMNS)
+
 
+def write_sales(sales: DataFrame, table_dir: str, mode: str = "overwrite") -> None:
+    """Write the sales table with one folder per month, so month filters prune.
 
-def write_sales(sales: DataFrame, table_dir: str) -> None:
-    """Replace the sales table; one folder per month so month filters prune."""
+    The rebalance hint lets adaptive execution cut each month into files of
+    the advisory size: a busy month is split over many tasks instead of one,
+    and a quiet month does not leave one small file per task.
+    """
     (
-        sales.repartition("month", "line_no")
-        .write.mode("overwrite")
+        sales.hint("rebalance", "month")
+        .write.mode(mode)
         .partitionBy("month")
         .parquet(table_dir)
     )

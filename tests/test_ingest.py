@@ -132,3 +132,19 @@ def test_raw_prefilter_keeps_every_line_the_filter_keeps(spark, data_root):
         got = sorted(r[0] for r in apply_filter(ingest.sales_from_raw(prefilter_raw(raw, flt)), flt)
                      .select("line_no").collect())
         assert got == want and len(want) > 0
+
+
+def test_ingested_table_follows_the_export(spark, scratch):
+    import os
+
+    from rows import raw_lines
+    from brewlens.sources.tables import export_fingerprint, ingested_sales
+
+    path = os.path.join(scratch, "order_lines.parquet")
+    raw_lines(spark, [{"quantity": "2"}, {"quantity": "3"}]).write.parquet(path)
+    first = export_fingerprint(spark, scratch)
+    assert sorted(r["quantity"] for r in ingested_sales(spark, scratch).collect()) == [2, 3]
+    assert export_fingerprint(spark, scratch) == first
+    raw_lines(spark, [{"quantity": "4"}, {"quantity": "5"}, {"quantity": "6"}]).write.mode("overwrite").parquet(path)
+    assert export_fingerprint(spark, scratch) != first
+    assert sorted(r["quantity"] for r in ingested_sales(spark, scratch).collect()) == [4, 5, 6]
