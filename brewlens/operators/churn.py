@@ -41,9 +41,11 @@ def labelled(members: DataFrame) -> DataFrame:
 
 
 def gbt(trees: int = TREES) -> GBTClassifier:
+    """Boosted trees; the checkpoint interval cuts the lineage of the boosting
+    iterations, which matters for 120 rounds over a large member base."""
     return GBTClassifier(
         featuresCol="features", labelCol="label", maxIter=trees, maxDepth=DEPTH,
-        stepSize=LEARNING_RATE, seed=SEED, cacheNodeIds=True, checkpointInterval=10,
+        stepSize=LEARNING_RATE, seed=SEED, checkpointInterval=10,
     )
 
 
@@ -102,12 +104,16 @@ def cv_scores(members: DataFrame, trees: int = TREES) -> DataFrame:
             (proba > 0.5).cast("int").alias("pred"),
         )
 
-    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-        parts = list(pool.map(fit_and_score, range(FOLDS)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    try:
+        with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+            parts = list(pool.map(fit_and_score, range(FOLDS)))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        # scores are written once, so the cached training rows can be released
+        return out.checkpoint(eager=True)
+    finally:
+        data.unpersist()
 
 
 def cv_metrics(scores: DataFrame) -> DataFrame:

@@ -266,9 +266,18 @@ def insight_best_pair(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_
 
 
 def insights_report(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
-    """All findings for one filter setting; sales and store-day rows are cached once."""
+    """All findings for one filter setting.
+
+    Sales and store-day rows are cached for the run; the report is written
+    to the checkpoint folder and the caches are released before returning.
+    """
     sales = filtered_sales(spark, data_dir, flt).persist()
-    return insights.insights_report(sales, sd.store_days(sales).persist())
+    store_day_rows = sd.store_days(sales).persist()
+    try:
+        return insights.insights_report(sales, store_day_rows).checkpoint(eager=True)
+    finally:
+        store_day_rows.unpersist()
+        sales.unpersist()
 
 
 # ---------------------------------------------------------------- whole page
@@ -281,7 +290,7 @@ def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFra
     (the filter choices ignore the filter) and ``map_sales`` the rows
     filtered by category and month only (the map keeps every city).
     """
-    store_day_rows = sd.store_days(sales).persist()
+    store_day_rows = sd.store_days(sales)
     return {
         "summary": totals.summary(sales),
         "meta_distinct": totals.meta_distinct(all_sales),
@@ -318,16 +327,21 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, flt: SalesFilter = NO
     """All dashboard outputs in one result: (output, row) with each row as JSON.
 
     All outputs read the ingested sales table; the filtered rows are cached
-    once for the run.
+    for the run and released once the result is written to the checkpoint
+    folder.
     """
     all_sales = ingested_sales(spark, data_dir)
     sales = apply_filter(all_sales, flt).persist()
-    map_sales = apply_filter(all_sales, flt.only("category", "month"))
-    outputs = dashboard_outputs(
-        sales, all_sales, map_sales, load_members(spark, data_dir), read_city_coords(spark, data_dir)
-    )
-    out = None
-    for name, df in outputs.items():
-        part = df.select(F.lit(name).alias("output"), F.to_json(F.struct(*df.columns)).alias("row"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    try:
+        map_sales = apply_filter(all_sales, flt.only("category", "month"))
+        outputs = dashboard_outputs(
+            sales, all_sales, map_sales, load_members(spark, data_dir), read_city_coords(spark, data_dir)
+        )
+        out = None
+        for name, df in outputs.items():
+            part = df.select(F.lit(name).alias("output"), F.to_json(F.struct(*df.columns)).alias("row"))
+            out = part if out is None else out.unionByName(part)
+        # written once to the checkpoint folder, so the cache can be released
+        return out.checkpoint(eager=True)
+    finally:
+        sales.unpersist()
