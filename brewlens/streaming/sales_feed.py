@@ -138,7 +138,7 @@ def store_day_totals(lines: DataFrame) -> DataFrame:
 
 
 def _write_changes(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+    batch.write.mode("overwrite").parquet(os.path.join(out_dir, "changes", f"batch_id={batch_id}"))
 
 
 def _start_totals(spark, feed_dir, out_dir, checkpoint, aggregate, max_files_per_trigger, available_now):
@@ -167,9 +167,69 @@ def start_store_day_totals(spark, feed_dir, out_dir, checkpoint, max_files_per_t
                          max_files_per_trigger, available_now)
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Current value of every group: its row from the highest batch id."""
-    changes = spark.read.parquet(out_dir)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+def _list_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    if not _path_exists(spark, folder):
+        return []
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    ids = []
+    for st in fs.listStatus(jvm_path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
+def _latest_of(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _current(spark: SparkSession, out_dir: str, keys: list[str]) -> tuple[DataFrame | None, int]:
+    """Newest snapshot plus the change batches after it, before reduction."""
+    snaps = _list_ids(spark, os.path.join(out_dir, "snapshots"), "upto=")
+    upto = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        snap = spark.read.parquet(os.path.join(out_dir, "snapshots", f"upto={upto}"))
+        parts.append(snap.withColumn("batch_id", F.lit(upto)))
+    changes_dir = os.path.join(out_dir, "changes")
+    later = [b for b in _list_ids(spark, changes_dir, "batch_id=") if b > upto]
+    if later:
+        changes = spark.read.parquet(changes_dir).where(F.col("batch_id") > upto)
+        parts.append(changes)
+    if not parts:
+        return None, upto
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows, max([upto] + later)
+
+
+def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """Current value of every group: its row from the highest batch id.
+
+    Only the newest snapshot and the change batches written after it are
+    read (batch folders are pruned by id).
+    """
+    rows, _ = _current(spark, out_dir, keys)
+    if rows is None:
+        raise FileNotFoundError(f"no totals written under {out_dir}")
+    return _latest_of(rows, keys)
+
+
+def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int:
+    """Write a snapshot of the current values; returns the batch id it covers.
+
+    Later reads start from this snapshot, so their cost no longer grows with
+    the number of micro-batches. Older folders are left for the retention
+    policy of the storage.
+    """
+    rows, upto = _current(spark, out_dir, keys)
+    if rows is None:
+        return -1
+    target = os.path.join(out_dir, "snapshots", f"upto={upto}")
+    if not _path_exists(spark, os.path.join(target, "_SUCCESS")):
+        _latest_of(rows, keys).write.mode("overwrite").parquet(target)
+    return upto

@@ -81,3 +81,20 @@ def test_running_totals_count_each_line_once(spark, scratch):
     assert sd[("B", "2025-03-05")] == (3, 0.0)
     assert sd[("ASV-00001", "2025-03-05")] == (3, 0.1)
     assert len(sd) == 4
+
+
+def test_compaction_keeps_current_values(spark, scratch):
+    first, second = _batches(spark)
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "daily")
+    _deliver(first, feed, "b1")
+    sales_feed.start_daily_totals(spark, feed, out, os.path.join(scratch, "c"), available_now=True).awaitTermination()
+    before = sorted(map(tuple, sales_feed.read_latest(spark, out, ["date"]).collect()))
+    upto = sales_feed.compact(spark, out, ["date"])
+    assert upto >= 0
+    assert sorted(map(tuple, sales_feed.read_latest(spark, out, ["date"]).collect())) == before
+    _deliver(second, feed, "b2")
+    sales_feed.start_daily_totals(spark, feed, out, os.path.join(scratch, "c"), available_now=True).awaitTermination()
+    sales = sales_from_raw(first.unionByName(second))
+    want = {str(r["date"]): r["q"] for r in sales.groupBy("date").agg(F.sum("quantity").alias("q")).collect()}
+    got = {str(r["date"]): r["qty"] for r in sales_feed.read_latest(spark, out, ["date"]).collect()}
+    assert got == want
