@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlens.functions.ordering import values_at_positions, with_rank_offsets
-from brewlens.sources.ingest import MEMBERS_CTE
+from brewlens.functions.text import WHITESPACE, clean_text
+from brewlens.sources.ingest import MEMBERS_CTE, SALES_CTE
 
 SEGMENTS = ["champion", "loyal", "potential", "new", "at_risk"]
 
@@ -119,6 +120,35 @@ def rfm_summary(members: DataFrame) -> DataFrame:
     )
 
 
+def member_city_profile(members: DataFrame, sales: DataFrame) -> DataFrame:
+    """Members, churn rate and mean spend per home city beside the city's sales.
+
+    The city name is the only link between the member and sales exports; the
+    member city is trimmed like the sales city is at ingest. The two per-city
+    aggregates are stacked and folded by city, so no join is needed. A city
+    present on one side only has nulls for the other side's measures.
+    """
+    m = members.groupBy(clean_text("city").alias("city")).agg(
+        F.count(F.lit(1)).alias("members"),
+        (F.avg("churn") * 100).alias("churn_rate"),
+        F.avg("monetary").alias("avg_monetary"),
+    )
+    s = sales.groupBy("city").agg(
+        F.sum("quantity").cast("bigint").alias("qty"), F.sum("revenue").alias("revenue")
+    )
+    none = {"members": "bigint", "churn_rate": "double", "avg_monetary": "double",
+            "qty": "bigint", "revenue": "double"}
+    cols = list(none)
+
+    def padded(df: DataFrame) -> DataFrame:
+        return df.select("city", *[
+            F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in none.items()
+        ])
+
+    stacked = padded(m).unionByName(padded(s))
+    return stacked.groupBy("city").agg(*[F.max(c).alias(c) for c in cols])
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 def _edge_sql(k: int) -> str:
@@ -152,3 +182,15 @@ RFM_SUMMARY_SQL = RFM_SCORES_CTE + (
     "SELECT *, list_position(['champion', 'loyal', 'potential', 'new', 'at_risk'], segment)::INTEGER AS seg_order, "
     "(sum(members) OVER ())::BIGINT AS total FROM a"
 )
+
+_DUCK_WS = "||".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+MEMBER_CITY_PROFILE_SQL = (
+    "WITH m AS (" + MEMBERS_CTE.replace("WITH ", "SELECT * FROM (WITH ", 1)
+    + f" SELECT coalesce(trim(city, {_DUCK_WS}), '') AS city, count(*)::BIGINT AS members, "
+    "100 * avg(churn) AS churn_rate, avg(monetary) AS avg_monetary FROM members GROUP BY 1)), "
+    "s AS (" + SALES_CTE.replace("WITH ", "SELECT * FROM (WITH ", 1)
+    + " SELECT city, sum(quantity)::BIGINT AS qty, sum(revenue) AS revenue FROM sales GROUP BY city)) "
+    "SELECT coalesce(m.city, s.city) AS city, m.members, m.churn_rate, m.avg_monetary, s.qty, s.revenue "
+    "FROM m FULL OUTER JOIN s ON m.city = s.city"
+)

@@ -78,6 +78,10 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_summary(ingest.load_members(spark, data_dir))
 
 
+def member_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.member_city_profile(ingest.load_members(spark, data_dir), ingested_sales(spark, data_dir))
+
+
 def churn_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.cv_scores(ingest.load_members(spark, data_dir))
 
