@@ -224,33 +224,23 @@ def write_sales(sales: DataFrame, table_dir: str, mode: str = "overwrite") -> No
 def ingest_order_lines(raw: DataFrame, sales_dir: str, quarantine_dir: str) -> DataFrame:
     """Run the order-line ingest: write sales and quarantine, return counts.
 
-    The raw frame is classified once; both outputs and the counts are derived
-    from that one pass. The returned frame has (status, lines) rows.
+    The two tables are written by two passes over the export rather than from
+    a cached copy: caching the classified export would spill it whole to the
+    executors' disks. The counts are then read from the written tables, which
+    costs a metadata count and a small aggregate. Returns (status, lines).
     """
     spark = raw.sparkSession
-    classified = classified_once(raw).persist()
-    try:
-        good = classified.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
-        write_sales(good, sales_dir)
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            "line_no", "reason",
-            F.col("raw_sale_date").alias("sale_date"),
-            F.col("raw_order_id").alias("order_id"),
-            F.col("raw_quantity").alias("quantity"),
-            F.col("raw_discount").alias("discount"),
-            F.col("raw_revenue").alias("revenue"),
-        )
-        bad.write.mode("overwrite").parquet(quarantine_dir)
-        counts = (
-            classified.groupBy(F.coalesce("reason", F.lit("loaded")).alias("status"))
-            .agg(F.count(F.lit(1)).alias("lines"))
-            .collect()
-        )
-    finally:
-        classified.unpersist()
-    return spark.createDataFrame(
-        [(r["status"], r["lines"]) for r in counts], "status string, lines bigint"
+    write_sales(sales_from_raw(raw), sales_dir)
+    quarantine_from_raw(raw).write.mode("overwrite").parquet(quarantine_dir)
+    loaded = spark.read.parquet(sales_dir).count()
+    rejected = (
+        spark.read.parquet(quarantine_dir).groupBy(F.col("reason").alias("status"))
+        .agg(F.count(F.lit(1)).alias("lines"))
     )
+    counts = [(r["status"], r["lines"]) for r in rejected.collect()]  # at most one row per reason
+    if loaded:
+        counts.append(("loaded", loaded))
+    return spark.createDataFrame(counts, "status string, lines bigint")
 
 
 # ---------------------------------------------------------------- members
