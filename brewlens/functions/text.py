@@ -43,15 +43,6 @@ def clean_text(col: Column | str) -> Column:
     return F.coalesce(F.trim(c, F.lit(WHITESPACE)), F.lit(""))
 
 
-def is_number_text(trimmed: Column) -> Column:
-    """True when trimmed text is a decimal number or a NaN/infinity spelling."""
-    return (
-        trimmed.rlike(DECIMAL_PATTERN)
-        | trimmed.rlike(NAN_PATTERN)
-        | trimmed.rlike(INF_PATTERN)
-    )
-
-
 def number_value(trimmed: Column) -> Column:
     """Double value of trimmed number text; null when it is not a number.
 

@@ -32,7 +32,6 @@ from brewlens.functions.text import (
     DECIMAL_PATTERN,
     clean_text,
     is_finite,
-    is_number_text,
     number_value,
 )
 from brewlens.sources.raw import read_member_profiles, read_order_lines
