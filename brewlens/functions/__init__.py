@@ -1,0 +1 @@
+"""Column-level helpers: text cleaning, statistics, distributed ordering."""

@@ -1,0 +1 @@
+"""The analyses: each takes sales (or member) rows and returns a DataFrame."""
