@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,21 +225,22 @@ def ingest_order_lines(raw: DataFrame, sales_dir: str, quarantine_dir: str) -> D
 
     The two tables are written by two passes over the export rather than from
     a cached copy: caching the classified export would spill it whole to the
-    executors' disks. The counts are then read from the written tables, which
-    costs a metadata count and a small aggregate. Returns (status, lines).
+    executors' disks. The counts are observed while the rows are written
+    (``DataFrame.observe``), so reporting them costs no further pass.
+    Returns (status, lines).
     """
     spark = raw.sparkSession
-    write_sales(sales_from_raw(raw), sales_dir)
-    quarantine_from_raw(raw).write.mode("overwrite").parquet(quarantine_dir)
-    loaded = spark.read.parquet(sales_dir).count()
-    rejected = (
-        spark.read.parquet(quarantine_dir).groupBy(F.col("reason").alias("status"))
-        .agg(F.count(F.lit(1)).alias("lines"))
+    loaded = Observation("loaded")
+    write_sales(sales_from_raw(raw).observe(loaded, F.count(F.lit(1)).alias("lines")), sales_dir)
+    rejected = Observation("rejected")
+    per_reason = [
+        F.sum(F.when(F.col("reason") == r, 1).otherwise(0)).alias(r) for r in REJECT_REASONS
+    ]
+    quarantine_from_raw(raw).observe(rejected, *per_reason).write.mode("overwrite").parquet(quarantine_dir)
+    counts = [("loaded", loaded.get["lines"])] + [(r, rejected.get[r]) for r in REJECT_REASONS]
+    return spark.createDataFrame(
+        [(status, int(n)) for status, n in counts if n], "status string, lines bigint"
     )
-    counts = [(r["status"], r["lines"]) for r in rejected.collect()]  # at most one row per reason
-    if loaded:
-        counts.append(("loaded", loaded))
-    return spark.createDataFrame(counts, "status string, lines bigint")
 
 
 # ---------------------------------------------------------------- members
