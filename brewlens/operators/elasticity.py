@@ -11,7 +11,7 @@ so a product holding most of the points never concentrates in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlens.functions.ordering import with_rank_offsets
@@ -91,6 +91,51 @@ def elasticity_scatter(sales: DataFrame, target: int = SCATTER_POINTS) -> DataFr
     )
 
 
+def price_change_effect(sales: DataFrame) -> DataFrame:
+    """Cups per product before and from the first change of its list price.
+
+    The list price of a product in a month is its most frequent unit_price
+    (ties to the lower price); the change month is the first month whose list
+    price differs from that of the product's previous month present. Units
+    are the product's (store_id, date) groups; before and after means of their
+    cups give the quantity change, and ln(qty ratio) / ln(price ratio) the
+    implied elasticity. Products whose list price never changes have no row.
+    Every step is an aggregate over bounded keys (product x month x price) or
+    a partial aggregate over the product's store-days.
+    """
+    prices = sales.groupBy("product", "month", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    listed = prices.groupBy("product", "month").agg(
+        F.max_by("unit_price", F.struct(F.col("n"), -F.col("unit_price"))).alias("price")
+    )
+    w = Window.partitionBy("product").orderBy("month")
+    steps = listed.withColumn("prev", F.lag("price").over(w)).where(
+        F.col("prev").isNotNull() & (F.col("price") != F.col("prev"))
+    )
+    change = steps.groupBy("product").agg(
+        F.min_by(F.struct("month", "prev", "price"), "month").alias("c")
+    ).select(
+        "product", F.col("c.month").alias("change_month"),
+        F.col("c.prev").alias("old_price"), F.col("c.price").alias("new_price"),
+    )
+    units = sales.groupBy("product", "store_id", "date", "month").agg(F.sum("quantity").alias("q"))
+    sides = units.join(change, "product").groupBy(
+        "product", "change_month", "old_price", "new_price"
+    ).agg(
+        F.avg(F.when(F.col("month") < F.col("change_month"), F.col("q"))).alias("qty_before"),
+        F.avg(F.when(F.col("month") >= F.col("change_month"), F.col("q"))).alias("qty_after"),
+    )
+    ratio_ok = (F.col("qty_before") > 0) & (F.col("qty_after") > 0) & (F.col("old_price") > 0) \
+        & (F.col("new_price") > 0)
+    return sides.select(
+        "product", "change_month", "old_price", "new_price",
+        ((F.col("new_price") / F.col("old_price") - 1) * 100).alias("price_change_pct"),
+        "qty_before", "qty_after",
+        ((F.col("qty_after") / F.col("qty_before") - 1) * 100).alias("qty_change_pct"),
+        F.when(ratio_ok, F.log(F.col("qty_after") / F.col("qty_before"))
+               / F.log(F.col("new_price") / F.col("old_price"))).alias("implied_elasticity"),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 POINTS_CTE = SALES_CTE + (
@@ -118,3 +163,19 @@ ELASTICITY_SCATTER_SQL = POINTS_CTE + (
     "SELECT product, store_id, date, position, price, qty FROM o "
     "WHERE m >= 10 AND position % greatest(1, m // 200) = 0"
 )
+
+PRICE_CHANGE_EFFECT_SQL = SALES_CTE + (
+    ", pr AS (SELECT product, month, unit_price, count(*) AS n FROM sales GROUP BY ALL), "
+    "li AS (SELECT product, month, arg_max(unit_price, (n, -unit_price)) AS price FROM pr GROUP BY ALL), "
+    "st AS (SELECT *, lag(price) OVER (PARTITION BY product ORDER BY month) AS prev FROM li), "
+    "ch AS (SELECT product, arg_min(month, month) AS change_month, arg_min(prev, month) AS old_price, "
+    "arg_min(price, month) AS new_price FROM st WHERE prev IS NOT NULL AND price <> prev GROUP BY product), "
+    "un AS (SELECT product, store_id, date, month, sum(quantity) AS q FROM sales GROUP BY ALL), "
+    "sd AS (SELECT ch.product, change_month, old_price, new_price, "
+    "avg(q) FILTER (WHERE month < change_month) AS qty_before, "
+    "avg(q) FILTER (WHERE month >= change_month) AS qty_after FROM un JOIN ch USING (product) GROUP BY ALL) "
+    "SELECT product, change_month, old_price, new_price, (new_price / old_price - 1) * 100 AS price_change_pct, "
+    "qty_before, qty_after, (qty_after / qty_before - 1) * 100 AS qty_change_pct, "
+    "CASE WHEN qty_before > 0 AND qty_after > 0 AND old_price > 0 AND new_price > 0 "
+    "THEN ln(qty_after / qty_before) / ln(new_price / old_price) END AS implied_elasticity FROM sd"
+)

@@ -211,6 +211,10 @@ def price_elasticity(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_F
     return el.price_elasticity(filtered_sales(spark, data_dir, flt))
 
 
+def price_change_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return el.price_change_effect(filtered_sales(spark, data_dir, flt))
+
+
 def elasticity_scatter(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return el.elasticity_scatter(filtered_sales(spark, data_dir, flt))
 
