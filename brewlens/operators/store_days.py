@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlens.functions.text import shortest_float_text
 from brewlens.sources.ingest import SALES_CTE
 
 STORE_DAY_KEYS = ["store_id", "date", "weather", "is_holiday", "campaign"]
@@ -140,7 +141,7 @@ def storeday_group_means(weighted: DataFrame) -> DataFrame:
         F.struct(F.lit("weather").alias("dimension"), F.col("weather").alias("value")),
         F.struct(F.lit("is_holiday").alias("dimension"), F.col("is_holiday").alias("value")),
         F.struct(F.lit("campaign").alias("dimension"), F.col("campaign").alias("value")),
-        F.struct(F.lit("disc").alias("dimension"), F.col("disc").cast("string").alias("value")),
+        F.struct(F.lit("disc").alias("dimension"), shortest_float_text(F.col("disc")).alias("value")),
     ]
     return (
         weighted.select("qty", F.explode(F.array(*dims)).alias("d"))

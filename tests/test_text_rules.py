@@ -51,3 +51,18 @@ def test_trim_removes_unicode_space_only_at_the_ends(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(clean_text("t")).collect()]
     assert got == ["Plum  Velvet", "A B", "x", "", ""]
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.one_of(
+    st.floats(min_value=0, max_value=1, allow_nan=False),
+    st.sampled_from([0.0, 0.05, 0.12, 1.0, 1e-4, 1.5e-4, 9.99e-4, 1e-5, 2.5e-7, 0.001, 1e7, 1.5e7, 1e16, 123456789.25]),
+), min_size=60, max_size=60))
+def test_shortest_float_text_matches_repr(spark, values):
+    from brewlens.functions.text import shortest_float_text
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(shortest_float_text(F.col("x"))).collect()]
+    for v, g in zip(values, got):
+        assert float(g) == v, (v, g)
+        assert g == repr(v), (v, g)
