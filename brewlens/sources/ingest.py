@@ -105,10 +105,10 @@ def classify_order_lines(raw: DataFrame) -> DataFrame:
                                  ("sale_date", "order_id", "quantity", "discount", "revenue")],
         *TEXT_FIELDS,
         F.col("_day_text").rlike(ISO_DAY_PATTERN).alias("_day_ok"),
-        # only texts of the strict dddd-dd-dd form reach a good line, so the
-        # plain cast (a fast parser, null for impossible days) is exact here
-        F.when(F.col("_day_text").rlike(ISO_DAY_PATTERN), F.col("_day_text").try_cast("date"))
-        .alias("date"),
+        # the reason checks the strict dddd-dd-dd form before the date, so on
+        # good lines the plain cast (a fast parser, null for impossible days)
+        # reads exactly that form
+        F.col("_day_text").try_cast("date").alias("date"),
         F.substring("_day_text", 1, 7).alias("_month"),
         *[number_value(F.col(f"_t_{name}")).alias(f"_v_{name}") for name in NUMERIC_FIELDS],
     )
