@@ -72,3 +72,11 @@ def test_results_do_not_depend_on_partitioning(spark, folder, parts):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == sorted(map(tuple, D.store_rank(spark, folder).collect()))
     assert tiers == sorted(map(tuple, D.member_tier(spark, folder).collect()))
+
+
+@pytest.mark.parametrize("flt", [SalesFilter(), SalesFilter(city="Ashvenmoor,", month="2025-03"),
+                                 SalesFilter(product="Plum Velvet Foam", category="fruit tea")])
+def test_raw_path_and_table_path_agree(spark, folder, flt):
+    table = D.filtered_sales(spark, folder, flt)
+    raw = D.filtered_sales_from_raw(spark, folder, flt).select(*table.columns)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, raw.collect()))
