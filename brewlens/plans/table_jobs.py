@@ -7,6 +7,7 @@ so every executor can reach them and no machine-local path is used.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -19,18 +20,28 @@ from brewlens.sources.raw import read_member_profiles, read_order_lines
 from brewlens.sources.tables import ingested_sales
 
 
+LOG = logging.getLogger("brewlens")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder name under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "brewlens", f"{label}-{uuid.uuid4().hex}")
 
 
+def _report(counts: DataFrame, folder: str, what: str) -> None:
+    """Keep the counts beside the tables and log them."""
+    counts.write.mode("overwrite").parquet(folder)
+    LOG.info("%s: %s", what, ", ".join(f"{r[0]}={r[1]}" for r in counts.collect()))
+
+
 def ingest_order_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write sales (by month) and quarantine; return the written sales rows."""
+    """Write sales (by month), quarantine and counts; return the written sales rows."""
     store = store_dir or scratch_folder(spark, "ingest")
     sales_dir = os.path.join(store, "sales")
-    ingest.ingest_order_lines(
+    counts = ingest.ingest_order_lines(
         read_order_lines(spark, data_dir), sales_dir, os.path.join(store, "sales_quarantine")
     )
+    _report(counts, os.path.join(store, "sales_ingest_counts"), "order-line ingest")
     return ingest.read_sales_table(spark, sales_dir)
 
 
@@ -43,9 +54,11 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_member_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write the members table; return the written rows."""
-    members_dir = os.path.join(store_dir or scratch_folder(spark, "members"), "members")
-    ingest.ingest_member_profiles(read_member_profiles(spark, data_dir), members_dir)
+    """Write the members table and its counts; return the written rows."""
+    store = store_dir or scratch_folder(spark, "members")
+    members_dir = os.path.join(store, "members")
+    counts = ingest.ingest_member_profiles(read_member_profiles(spark, data_dir), members_dir)
+    _report(counts, os.path.join(store, "members_ingest_counts"), "member ingest")
     return spark.read.parquet(members_dir).select(*ingest.MEMBER_COLUMNS)
 
 

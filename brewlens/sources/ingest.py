@@ -306,9 +306,22 @@ def write_members(members: DataFrame, table_dir: str) -> None:
 
 
 def ingest_member_profiles(raw: DataFrame, members_dir: str) -> DataFrame:
-    """Write the members table and return (status, members) counts."""
-    write_members(members_from_raw(raw), members_dir)
-    return member_counts(raw)
+    """Write the members table and return (status, members) counts.
+
+    Both counts are observed on the deduplicated rows while the table is
+    written, so no further pass is needed.
+    """
+    spark = raw.sparkSession
+    seen = Observation("members")
+    once = classify_members(raw.repartition("member_id")).dropDuplicates(["member_id"])
+    once = once.observe(
+        seen, F.count(F.lit(1)).alias("all"), F.sum(F.col("ok").cast("int")).alias("loaded")
+    )
+    write_members(once.where(F.col("ok")).select(*MEMBER_COLUMNS), members_dir)
+    total, loaded = int(seen.get["all"] or 0), int(seen.get["loaded"] or 0)
+    return spark.createDataFrame(
+        [("loaded", loaded), ("dropped", total - loaded)], "status string, members bigint"
+    )
 
 
 # ---------------------------------------------------------------- start-up

@@ -148,3 +148,20 @@ def test_ingested_table_follows_the_export(spark, scratch):
     raw_lines(spark, [{"quantity": "4"}, {"quantity": "5"}, {"quantity": "6"}]).write.mode("overwrite").parquet(path)
     assert export_fingerprint(spark, scratch) != first
     assert sorted(r["quantity"] for r in ingested_sales(spark, scratch).collect()) == [4, 5, 6]
+
+
+def test_ingest_jobs_report_counts(spark, data_root, scratch):
+    import os
+
+    from brewlens.plans import table_jobs as T
+
+    folder = os.path.join(data_root, "odd")
+    sales = T.ingest_order_lines(spark, folder, store_dir=scratch)
+    counts = {r["status"]: r["lines"] for r in spark.read.parquet(os.path.join(scratch, "sales_ingest_counts")).collect()}
+    assert counts["loaded"] == sales.count()
+    members = T.ingest_member_profiles(spark, folder, store_dir=scratch)
+    mc = {r["status"]: r["members"] for r in spark.read.parquet(os.path.join(scratch, "members_ingest_counts")).collect()}
+    assert mc["loaded"] == members.count()
+    from brewlens.sources.raw import read_member_profiles, read_order_lines
+    assert mc == {r["status"]: r["members"] for r in ingest.member_counts(read_member_profiles(spark, folder)).collect()}
+    assert counts == {r["status"]: r["lines"] for r in ingest.reject_counts(read_order_lines(spark, folder)).collect()}
