@@ -343,7 +343,8 @@ def startup_load(spark: SparkSession, data_dir: str, store_dir: str) -> DataFram
     """Load sales and members from the raw exports only when missing or empty.
 
     ``store_dir`` holds the tables (``sales``, ``sales_quarantine``,
-    ``members``). A non-empty table is never overwritten. Returns one row per
+    ``members`` and the ingest counts). A non-empty table is never
+    overwritten. Returns one row per
     table: (table_name, action, rows).
     """
     sales_dir = os.path.join(store_dir, "sales")
@@ -352,13 +353,15 @@ def startup_load(spark: SparkSession, data_dir: str, store_dir: str) -> DataFram
     out = []
     rows = _table_rows(spark, sales_dir)
     if not rows:
-        ingest_order_lines(read_order_lines(spark, data_dir), sales_dir, quarantine_dir)
+        counts = ingest_order_lines(read_order_lines(spark, data_dir), sales_dir, quarantine_dir)
+        counts.write.mode("overwrite").parquet(os.path.join(store_dir, "sales_ingest_counts"))
         out.append(("sales", "loaded", spark.read.parquet(sales_dir).count()))
     else:
         out.append(("sales", "kept", rows))
     rows = _table_rows(spark, members_dir)
     if not rows:
-        ingest_member_profiles(read_member_profiles(spark, data_dir), members_dir)
+        counts = ingest_member_profiles(read_member_profiles(spark, data_dir), members_dir)
+        counts.write.mode("overwrite").parquet(os.path.join(store_dir, "members_ingest_counts"))
         out.append(("members", "loaded", spark.read.parquet(members_dir).count()))
     else:
         out.append(("members", "kept", rows))
