@@ -100,7 +100,9 @@ def member_tier_strict(weighted: DataFrame) -> DataFrame:
 def tier_means(store_day_rows: DataFrame) -> DataFrame:
     """Store-day cups per member quartile tier, last tier unbounded; n >= 4."""
     spark = store_day_rows.sparkSession
-    store_day_rows = store_day_rows.checkpoint(eager=True)
+    if not store_day_rows.is_cached:
+        # read twice (cuts, then tiers): written once unless the caller caches it
+        store_day_rows = store_day_rows.checkpoint(eager=True)
     cuts, n = quartile_cuts(store_day_rows, "member")
     if n < 4:
         return spark.createDataFrame([], "tier int, avg_qty double, units bigint")
