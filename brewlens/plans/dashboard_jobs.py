@@ -175,6 +175,11 @@ def basket_rules_by_city(spark: SparkSession, data_dir: str, flt: SalesFilter =
     return basket.basket_rules(filtered_sales(spark, data_dir, flt), by=["city"])
 
 
+def basket_rules_by_month(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    """Top pairs for every month at once: baskets, counts and N per month."""
+    return basket.basket_rules(filtered_sales(spark, data_dir, flt), by=["month"])
+
+
 def lift_extremes(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return basket.lift_extremes(filtered_sales(spark, data_dir, flt))
 
