@@ -38,13 +38,13 @@ def repeated(counts: DataFrame) -> DataFrame:
 
 
 def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
-    """Broadcast bit array of 2^bits bits (8 MB by default) that marks the column ``key``.
+    """Broadcast bit array of 2^bits bits (8 MB by default) that marks two places for each ``key``, a well mixed hash.
 
     At most 2^bits / 64 rows reach the driver, whatever the number of keys.
     """
-    place = F.expr(f"key & {(1 << bits) - 1}L")
+    low = (1 << bits) - 1
     words = (
-        keys.select(place.alias("p"))
+        keys.select(F.explode(F.expr(f"array(key & {low}L, shiftright(key, 30) & {low}L)")).alias("p"))
         .groupBy(F.expr("cast(shiftright(p, 6) as int)").alias("w"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(p & 63 as int)))").alias("b"))
         .toArrow()
@@ -56,9 +56,15 @@ def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
 
 def passes(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the filter."""
+    low = np.uint64(len(marks) * 64 - 1)
     keys = keys.view(np.uint64)
-    place = keys & np.uint64(len(marks) * 64 - 1)
-    return (marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+
+    def marked(place):
+        return (marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+
+    found = marked(keys & low)
+    found[found] = marked((keys[found] >> np.uint64(30)) & low)
+    return found
 
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], list[pa.RecordBatch]], schema: str) -> DataFrame:

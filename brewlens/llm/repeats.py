@@ -110,7 +110,9 @@ def _refine(pieces: DataFrame, window: Window, depth: int, earlier_only: bool) -
 
     runs = map_batches(pieces, candidates, "doc bigint, span bigint, seed bigint, block bigint").persist(StorageLevel.DISK_ONLY)
     blocks = runs.groupBy("seed", "block").agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n"))
-    partner = runs.join(blocks.where("n > 1"), ["seed", "block"])
+    # a block names its seed; joined by the block alone, both sides are dealt anew
+    # and adaptive execution can split a block that very many documents hold
+    partner = runs.drop("seed").join(blocks.where("n > 1").drop("seed"), "block")
     spans = (
         partner.where("doc > least") if earlier_only else partner
     ).groupBy("doc").agg(F.collect_list("span").alias("spans")).checkpoint()
