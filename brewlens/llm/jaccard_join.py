@@ -51,9 +51,10 @@ class Similarity:
     def part_keys(self, sets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(document, key) of the parts by which similar documents meet.
 
-        A pair meets in the size class of its larger set. With D differences
-        at most, D + 1 + s parts leave s + 1 that agree. So a document with at most s weak
-        parts, under three shingles, can do without those.
+        A pair meets in the size class of its larger set, whose number of parts
+        exceeds the differences of any similar pair. Parts that hold far
+        fewer shingles than usual are weak: they agree by chance. A document leaves
+        them out if, by its own size, more parts must agree than are weak.
         """
         size = np.diff(offsets)
         own = np.searchsorted(self.sizes, size, side="right") - 1
@@ -63,9 +64,10 @@ class Similarity:
             chosen = np.flatnonzero((size > 0) & (self.sizes[own + lift] * self.percent <= size * 100)) if lift else np.flatnonzero(size > 0)
             if not len(chosen):
                 break
-            spare = self.differ[own[chosen] + lift] // 10
-            parts = self.differ[own[chosen] + lift] + 1 + spare
+            most = self.differ[own[chosen] + lift]
+            parts = np.where(most > 0, most + 2 + most // 10, 1)
             n = size[chosen]
+            agree = parts - n * (100 - self.percent) // self.percent
             doc = np.repeat(np.arange(len(chosen)), n)
             items = sets[np.arange(len(doc)) + np.repeat(offsets[chosen] - (np.cumsum(n) - n), n)]
             part = ((items >> np.uint64(32)) * parts[doc].astype(np.uint64)) >> np.uint64(32)
@@ -75,9 +77,9 @@ class Similarity:
             total = np.add.reduceat(K.mix(items), head)
             count = np.diff(np.append(head, len(doc)))
             at, part = doc[head], part[head]
-            weak = (count < 3) & (parts[at] > 1)
+            weak = (count < max(1, (100 + self.percent) // (100 - self.percent) // 6)) & (parts[at] > 1)
             missing = parts - np.bincount(at, minlength=len(chosen))
-            needs_all = np.bincount(at, weak, minlength=len(chosen)) + missing > spare
+            needs_all = np.bincount(at, weak, minlength=len(chosen)) + missing >= agree
             keep = ~weak | needs_all[at]
             for d in np.flatnonzero(needs_all & (missing > 0)):  # rare: empty parts of such documents count too
                 gone = np.setdiff1d(np.arange(parts[d], dtype=np.uint64), part[at == d])
