@@ -116,8 +116,18 @@ def _summary(docs: DataFrame, like: Similarity) -> DataFrame:
     return map_batches(docs, summarise, "doc bigint, n_shingles bigint, whole bigint")
 
 
+def parities(sets: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """256 bits for each set: whether an odd number of its elements falls on each of 256 values of a hash.
+
+    Two sets differ in at least as many elements as their bits do.
+    """
+    doc = np.repeat(np.arange(len(size)), size)
+    odd = np.bincount(doc * 256 + (K.mix(sets) >> np.uint64(56)).astype(np.int64), minlength=len(size) * 256) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.int64)
+
+
 def _candidates(docs: DataFrame, like: Similarity, stands: DataFrame) -> DataFrame:
-    """(doc, n, keys, shingles) of documents that share a part with another one."""
+    """(doc, n, keys, shingles, bits) of documents that share a part with another one."""
 
     def own_key(batch):
         return [pa.record_batch([signed(K.mix(batch.column("doc").to_numpy().view(np.uint64)))], ["key"])]
@@ -148,12 +158,13 @@ def _candidates(docs: DataFrame, like: Similarity, stands: DataFrame) -> DataFra
                 inner = np.arange(size.sum()) + np.repeat(of[found] - (np.cumsum(size) - size), size)
                 out.append(pa.record_batch(
                     [pa.array(ids[found]), pa.array(size), pa.ListArray.from_arrays(pa.array(ends), signed(keys)),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), signed(sets[inner]))],
-                    ["doc", "n", "keys", "shingles"],
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), signed(sets[inner])),
+                     pa.array(list(parities(sets[inner], size)), pa.list_(pa.int64()))],
+                    ["doc", "n", "keys", "shingles", "bits"],
                 ))
         return out
 
-    found = map_batches(docs, send, "doc bigint, n bigint, keys array<bigint>, shingles array<bigint>").join(stands.select("doc"), "doc", "left_semi").checkpoint()
+    found = map_batches(docs, send, "doc bigint, n bigint, keys array<bigint>, shingles array<bigint>, bits array<bigint>").join(stands.select("doc"), "doc", "left_semi").checkpoint()
     chosen.unpersist()
     shared.unpersist()
     return found
@@ -188,14 +199,17 @@ def similar_links(sets: DataFrame, like: Similarity) -> DataFrame:
         .select("key", "doc", "n", "distance", F.coalesce("component", "doc").alias("component"))
     )
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    left = placed.join(mixed, "key").checkpoint()
+    bits = [F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(4)]
+    left = placed.join(mixed, "key").join(sets.select("doc", *bits), "doc").checkpoint()
     a, b = left.alias("a"), left.alias("b")
+    differ = sum(F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(4))
     rest = a.join(
         b,
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.component") != F.col("b.component"))
         & (F.col("a.doc") < F.col("b.doc"))
         & (F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - like.percent / 100 + 1e-9)
+        & (differ * (100 + like.percent) <= (F.col("a.n") + F.col("b.n")) * (100 - like.percent))
         & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * like.percent),
     ).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
     return links.unionByName(_measure(rest, sets, like).where("linked").select("a", "b"))
