@@ -164,12 +164,15 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")).select("doc_id", "secrets")
     known = [s.kind for s in SHAPES]
 
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in known),
+        *(of_kind(k).alias(f"n_{k}") for k in known),
         F.sha2(listed(F.filter("secrets", lambda s: s["rank"] < len(known))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
