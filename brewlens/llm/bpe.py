@@ -65,7 +65,7 @@ class WordEncoder(dict):
             self.match.add_word(t, i)
         self.match.make_automaton()
         self.words: dict[str, bytes] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.shorter: dict[int, int] = {}
 
     def apart(self, a: int, b: int) -> bool:
@@ -99,35 +99,37 @@ class WordEncoder(dict):
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, written in the byte alphabet with its end mark."""
-        names, size, fits, longest = self.names, self.size, self.fits, self.match.iter_long
+        size, fits, longest, shorter = self.size, self.fits, self.match.iter_long, self.shorter
         tokens: list[int] = []
         dead: set[int] = set()
-        at, length = 0, len(word)
+        at, length, before = 0, len(word), -1
         token = next(longest(word))[1]
         while True:
             while token >= 0:
                 end = at + size[token]
                 if end not in dead:
-                    if not tokens:
+                    if before < 0:
                         break
-                    pair = (tokens[-1], token)
+                    pair = before << 20 | token
                     good = fits.get(pair)
                     if good is None:
-                        good = fits[pair] = self.apart(*pair)
+                        good = fits[pair] = self.apart(before, token)
                     if good:
                         break
-                token = self.prefix(token)
+                token = shorter[token] if token in shorter else self.prefix(token)
             if token >= 0:
                 tokens.append(token)
-                at = end
-                if at == length:
-                    return [self.ids[t] for t in tokens]
+                if end == length:
+                    ids = self.ids
+                    return [ids[t] for t in tokens]
+                at, before = end, token
                 end, token = next(longest(word, at), (0, -1))
-                if end + 1 - at != len(names[token]):  # only the end mark is left
+                if end + 1 - at != size[token]:  # only the end mark is left
                     token = -1
             else:
                 dead.add(at)
                 token = tokens.pop()
+                before = tokens[-1] if tokens else -1
                 at -= size[token]
 
     def word(self, word: str) -> bytes:
@@ -142,13 +144,18 @@ class WordEncoder(dict):
         return found
 
     def __missing__(self, piece: str) -> bytes:
-        if piece in self.words:
-            out = self.words[piece]
+        if piece.isascii():
+            plain = piece.lower()
+        else:
+            plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()  # sigma has no final form here
+        words = self.words
+        if plain in words:
+            out = words[plain]
+        elif plain[-1:] in ",." and plain[:-1].isalpha():
+            out = (words.get(plain[:-1]) or self.word(plain[:-1])) + self.word(plain[-1])
+        elif plain.isalpha():
+            out = self.word(plain)
         else:
-            if piece.isascii():
-                plain = piece.lower()
-            else:
-                plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()  # sigma has no final form here
             out = b"".join([self.word(word) for word in self.pieces.findall(plain)])
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
