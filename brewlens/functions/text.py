@@ -64,32 +64,29 @@ def shortest_float_text(value: Column) -> Column:
     repr layout: plain digits for 1e-4 <= |x| < 1e16 ('0.0', '0.05', '0.0001'),
     otherwise a mantissa and a signed two-digit exponent ('1e-05', '1.5e+16').
 
-    Spark's cast already gives the shortest digits but switches to 'E'
-    notation below 1e-3 and from 1e7; this rewrites that notation.
+    The first of 15, 16 and 17 significant digits that reads back is the shortest.
     """
-    text = value.cast("string")
-    has_exp = text.contains("E")
-    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$", "")
-    exponent = F.substring_index(text, "E", -1).cast("int")
-    negative = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(F.regexp_replace(mantissa, "-", ""), r"\.", "")
-    # 1e-4 <= |x| < 1e-3: 0.000 followed by the significant digits
-    small_plain = F.concat(negative, F.lit("0.000"), F.regexp_replace(digits, "0+$", ""))
-    # 1e7 <= |x| < 1e16: digits shifted left of the point, trailing '.0'
-    int_digits = F.rpad(digits, exponent + 1, "0")
-    frac_digits = F.substring(digits, exponent + 2, 400)
-    big_plain = F.concat(
-        negative, F.substring(int_digits, 1, exponent + 1), F.lit("."),
-        F.when(frac_digits == "", F.lit("0")).otherwise(frac_digits),
+    def digits_of(places: int) -> Column:
+        return F.format_string(f"%.{places - 1}e", value)
+
+    text = (
+        F.when(digits_of(15).try_cast("double") == value, digits_of(15))
+        .when(digits_of(16).try_cast("double") == value, digits_of(16))
+        .otherwise(digits_of(17))
     )
+    negative = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    exponent = F.substring_index(text, "e", -1).cast("int")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "e", 1), r"[-.]", ""), "(?<=.)0+$", "")
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0")
+    fraction = F.substring(whole, exponent + 2, 400)
     scientific = F.concat(
-        mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(exponent) < 10, F.lit("0")).otherwise(F.lit("")),
-        F.abs(exponent).cast("string"),
-    )
-    return (
-        F.when(~has_exp, text)
-        .when(exponent == -4, small_plain)
-        .when((exponent >= 7) & (exponent < 16), big_plain)
-        .otherwise(scientific)
+        F.substring(digits, 1, 1), F.when(F.length(digits) > 1, F.concat(F.lit("."), F.substring(digits, 2, 400))).otherwise(F.lit("")),
+        F.when(exponent < 0, F.lit("e-")).otherwise(F.lit("e+")),
+        F.when(F.abs(exponent) < 10, F.lit("0")).otherwise(F.lit("")), F.abs(exponent).cast("string"),
     )
+    return F.when(F.isnan(value) | (F.abs(value) == float("inf")), value.cast("string")).otherwise(F.concat(
+        negative,
+        F.when((exponent < -4) | (exponent >= 16), scientific)
+        .when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
+        .otherwise(F.concat(F.substring(whole, 1, exponent + 1), F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))),
+    ))

@@ -217,7 +217,7 @@ def insights_report(sales: DataFrame, store_day_rows: DataFrame) -> DataFrame:
     for key, title, df in findings:
         part = df.select(
             F.lit(key).alias("insight"), F.lit(title).alias("title"),
-            F.to_json(F.struct(*df.columns)).alias("detail"),
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("detail"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -16,7 +16,7 @@ from brewlens.operators import anomaly, basket, insights
 from brewlens.operators import elasticity as el
 from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
-from brewlens.operators import tiers, totals, welch
+from brewlens.operators import rfm, tiers, totals, welch
 from brewlens.operators.filters import NO_FILTER, SalesFilter, apply_filter, prefilter_raw
 from brewlens.sources.ingest import load_members, sales_from_raw
 from brewlens.sources.raw import read_city_coords, read_order_lines
@@ -329,6 +329,7 @@ def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFra
         "forecast_history": fc.forecast_history(sales),
         "seasonal_peak": fc.seasonal_peak(sales),
         "insights": insights.insights_report(sales, store_day_rows),
+        "rfm_summary": rfm.rfm_summary(members),
     }
 
 
@@ -348,7 +349,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, flt: SalesFilter = NO
         )
         out = None
         for name, df in outputs.items():
-            part = df.select(F.lit(name).alias("output"), F.to_json(F.struct(*df.columns)).alias("row"))
+            part = df.select(F.lit(name).alias("output"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
             out = part if out is None else out.unionByName(part)
         # written once to the checkpoint folder, so the cache can be released
         return out.checkpoint(eager=True)

@@ -50,7 +50,7 @@ def ingest_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.quarantine_from_raw(read_order_lines(spark, data_dir))
+    return ingest.quarantine_from_raw(read_order_lines(spark, data_dir)).select(*ingest.QUARANTINE_COLUMNS)
 
 
 def ingest_member_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -59,6 +59,9 @@ SALES_COLUMNS = [
     "member_pct", "weather", "season", "is_holiday", "campaign",
 ]
 
+# every field of an export line, kept as delivered for review and correction
+RAW_FIELDS = ["sale_date", *TEXT_FIELDS, *NUMERIC_FIELDS]
+
 QUARANTINE_COLUMNS = [
     "line_no", "reason", "sale_date", "order_id", "quantity", "discount", "revenue",
 ]
@@ -93,7 +96,7 @@ def classify_order_lines(raw: DataFrame) -> DataFrame:
     deduplicated here.
     """
     raw_cols = [F.col(c).alias(f"raw_{c}") for c in
-                ("sale_date", "order_id", "quantity", "discount", "revenue")]
+                RAW_FIELDS]
     trimmed = raw.select(
         "line_no", "batch_ts", *raw_cols,
         clean_text("sale_date").alias("_day_text"),
@@ -102,7 +105,7 @@ def classify_order_lines(raw: DataFrame) -> DataFrame:
     )
     parsed = trimmed.select(
         "line_no", "batch_ts", *[f"raw_{c}" for c in
-                                 ("sale_date", "order_id", "quantity", "discount", "revenue")],
+                                 RAW_FIELDS],
         *TEXT_FIELDS,
         F.col("_day_text").rlike(ISO_DAY_PATTERN).alias("_day_ok"),
         # the reason checks the strict dddd-dd-dd form before the date, so on
@@ -125,7 +128,7 @@ def classify_order_lines(raw: DataFrame) -> DataFrame:
         values["revenue"].alias("revenue"),
         values["member_pct"].alias("member_pct"),
         _reject_reason(values).alias("reason"),
-        "raw_sale_date", "raw_order_id", "raw_quantity", "raw_discount", "raw_revenue",
+        *[f"raw_{name}" for name in RAW_FIELDS],
     )
 
 
@@ -156,19 +159,22 @@ def sales_from_raw(raw: DataFrame) -> DataFrame:
     return classified_once(raw).where(F.col("reason").isNull()).select(*SALES_COLUMNS)
 
 
-def quarantine_from_raw(raw: DataFrame) -> DataFrame:
-    """Rejected order lines, one row per ``line_no``, with raw texts and reason."""
-    return classified_once(raw).where(F.col("reason").isNotNull()).select(
-        "line_no",
-        "reason",
-        F.col("raw_sale_date").alias("sale_date"),
-        F.col("raw_order_id").alias("order_id"),
-        F.col("raw_quantity").alias("quantity"),
-        F.col("raw_discount").alias("discount"),
-        F.col("raw_revenue").alias("revenue"),
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The rejected ones of classified lines: line number, reason and all fields as delivered."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "line_no", "reason", *[F.col(f"raw_{name}").alias(name) for name in RAW_FIELDS]
     )
 
 
+def quarantine_from_raw(raw: DataFrame) -> DataFrame:
+    """Rejected order lines, one row per ``line_no``, with raw texts and reason.
+
+    Lines are checked where they are read, so only rejected ones are shuffled.
+    Copies of a line are alike and get the same reason.
+    """
+    return once_per_line(rejected_lines(classify_order_lines(raw)))
+
+
 def reject_counts(raw: DataFrame) -> DataFrame:
     """Distinct ``line_no`` per status: 'loaded' or the reject reason."""
     return (
@@ -215,6 +221,7 @@ def write_sales(sales: DataFrame, table_dir: str, mode: str = "overwrite") -> No
     (
         sales.hint("rebalance", "month")
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")  # months that the new rows lack go too
         .partitionBy("month")
         .parquet(table_dir)
     )
@@ -225,22 +232,17 @@ def ingest_order_lines(raw: DataFrame, sales_dir: str, quarantine_dir: str) -> D
 
     The two tables are written by two passes over the export rather than from
     a cached copy: caching the classified export would spill it whole to the
-    executors' disks. The counts are observed while the rows are written
-    (``DataFrame.observe``), so reporting them costs no further pass.
-    Returns (status, lines).
+    executors' disks. The counts are those of the written tables, so a task
+    that ran twice counts once. Returns (status, lines).
     """
     spark = raw.sparkSession
-    loaded = Observation("loaded")
-    write_sales(sales_from_raw(raw).observe(loaded, F.count(F.lit(1)).alias("lines")), sales_dir)
-    rejected = Observation("rejected")
-    per_reason = [
-        F.sum(F.when(F.col("reason") == r, 1).otherwise(0)).alias(r) for r in REJECT_REASONS
-    ]
-    quarantine_from_raw(raw).observe(rejected, *per_reason).write.mode("overwrite").parquet(quarantine_dir)
-    counts = [("loaded", loaded.get["lines"])] + [(r, rejected.get[r]) for r in REJECT_REASONS]
-    return spark.createDataFrame(
-        [(status, int(n)) for status, n in counts if n], "status string, lines bigint"
-    )
+    write_sales(sales_from_raw(raw), sales_dir)
+    rejected = quarantine_from_raw(raw)
+    rejected.write.mode("overwrite").parquet(quarantine_dir)
+    loaded = read_sales_table(spark, sales_dir).agg(F.lit("loaded").alias("status"), F.count(F.lit(1)).alias("lines"))
+    written = spark.read.schema(rejected.schema).parquet(quarantine_dir)
+    by_reason = written.groupBy(F.col("reason").alias("status")).agg(F.count(F.lit(1)).alias("lines"))
+    return loaded.unionByName(by_reason).where("lines > 0")
 
 
 # ---------------------------------------------------------------- members
@@ -327,16 +329,14 @@ def ingest_member_profiles(raw: DataFrame, members_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- start-up
 
 def _table_rows(spark: SparkSession, path: str) -> int | None:
-    """Row count of a Parquet table, or None when it does not exist."""
+    """Row count of a Parquet table, or None when it does not exist.
+
+    A folder without data files has no rows; a file that can't be read is an error.
+    """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
         return None
-    try:
-        return spark.read.parquet(path).count()
-    except Exception:
-        # a folder without readable Parquet files counts as empty
-        return 0
+    return spark.read.schema("city string").parquet(path).count()
 
 
 def startup_load(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:

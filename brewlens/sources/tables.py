@@ -3,52 +3,47 @@
 A dashboard issues many queries against the same export. Rather than
 validating and deduplicating the raw lines for every query, the export is
 ingested once into a month-partitioned sales table under the shared
-checkpoint folder, keyed by a fingerprint of the raw files (paths, sizes,
-modification times). A new or changed export gets a new table; an unchanged
+checkpoint folder, keyed by the export's place, size and modification
+time. A new or changed export gets a new table; an unchanged
 one is read directly, with month filters pruning folders and other filters
 pushed into the Parquet scan.
 
-If another job is still writing the table for the same export (no commit
-marker yet), the rows are built from the raw export instead, so a reader
-never sees a half-written table.
+Each job that finds no table writes one in a folder of its own and publishes it
+by renaming, so a reader never sees a half-written table and one that was cut
+short is never read.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from threading import Lock
+from uuid import uuid4
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlens.session import checkpoint_dir
 from brewlens.sources.ingest import read_sales_table, sales_from_raw, write_sales
 from brewlens.sources.raw import ORDER_LINES, read_order_lines, table_path
 
+_publishing = Lock()
 
-def _fs_entries(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return sorted(out)
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def _path(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def export_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the raw order-line files: changes whenever the export does."""
-    digest = hashlib.sha256()
-    for name, size, mtime in _fs_entries(spark, table_path(data_dir, ORDER_LINES)):
-        digest.update(f"{name}|{size}|{mtime}\n".encode())
-    return digest.hexdigest()[:32]
+    """Digest of the export's place, size and modification time.
+
+    One look at the file or folder, however many files it holds: a folder's
+    time changes when files are added.
+    """
+    path, fs = _path(spark, table_path(data_dir, ORDER_LINES))
+    status = fs.getFileStatus(path)
+    facts = f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}"
+    return hashlib.sha256(facts.encode()).hexdigest()[:32]
 
 
 def sales_table_dir(spark: SparkSession, data_dir: str) -> str:
@@ -58,12 +53,12 @@ def sales_table_dir(spark: SparkSession, data_dir: str) -> str:
 def ingested_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows of the export in ``data_dir``, from its ingested table."""
     target = sales_table_dir(spark, data_dir)
-    if not _exists(spark, os.path.join(target, "_SUCCESS")):
-        if not _exists(spark, target):
-            try:
-                write_sales(sales_from_raw(read_order_lines(spark, data_dir)), target, mode="errorifexists")
-            except AnalysisException:
-                pass  # another job created it first
-        if not _exists(spark, os.path.join(target, "_SUCCESS")):
-            return sales_from_raw(read_order_lines(spark, data_dir))
-    return read_sales_table(spark, target)
+    done, fs = _path(spark, os.path.join(target, "table"))
+    if not fs.exists(done):
+        own = os.path.join(target, f"part-{uuid4().hex}")
+        write_sales(sales_from_raw(read_order_lines(spark, data_dir)), own, mode="errorifexists")
+        with _publishing:  # jobs of one driver publish in turn; of several, the first wins
+            mine, _ = _path(spark, own)
+            if fs.exists(done) or not fs.rename(mine, done):
+                fs.delete(mine, True)
+    return read_sales_table(spark, os.path.join(target, "table"))

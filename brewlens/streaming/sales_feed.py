@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewlens.operators.store_days import STORE_DAY_KEYS, campaign_label
-from brewlens.sources.ingest import SALES_COLUMNS, classified_once, classify_order_lines
+from brewlens.sources.ingest import SALES_COLUMNS, classified_once, classify_order_lines, rejected_lines
 from brewlens.sources.raw import ORDER_LINE_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,23 +69,18 @@ def merge_sales_batch(batch: DataFrame, sales_dir: str, quarantine_dir: str) ->
         months = [r[0] for r in good.select("month").distinct().collect()]
         if months:
             if _path_exists(spark, sales_dir):
+                # the schema is given: a write that was cut short leaves a folder without data files
                 known = (
-                    spark.read.parquet(sales_dir)
+                    spark.read.schema("line_no bigint, month string").parquet(sales_dir)
                     .where(F.col("month").isin(months))
                     .select("month", "line_no")
                 )
                 good = good.join(known, ["month", "line_no"], "left_anti")
-            good.write.mode("append").partitionBy("month").parquet(sales_dir)
-        bad = once.where(F.col("reason").isNotNull()).select(
-            "line_no", "reason",
-            F.col("raw_sale_date").alias("sale_date"),
-            F.col("raw_order_id").alias("order_id"),
-            F.col("raw_quantity").alias("quantity"),
-            F.col("raw_discount").alias("discount"),
-            F.col("raw_revenue").alias("revenue"),
-        )
+            good.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(sales_dir)
+        bad = rejected_lines(once)
         if _path_exists(spark, quarantine_dir):
-            bad = bad.join(spark.read.parquet(quarantine_dir).select("line_no"), "line_no", "left_anti")
+            seen = spark.read.schema("line_no bigint").parquet(quarantine_dir)
+            bad = bad.join(seen, "line_no", "left_anti")
         bad.write.mode("append").parquet(quarantine_dir)
     finally:
         once.unpersist()

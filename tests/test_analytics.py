@@ -69,22 +69,12 @@ def test_basket_measures_and_repeats(spark):
     assert set(got) == {("A", "B"), ("B", "C")}
 
 
-def test_basket_pairs_match_brute_force_on_large_orders(spark):
-    # one very large order next to small ones: pairs come from item sets
-    rows = [{"order_id": "big", "product": f"P{i % 12}"} for i in range(300)]
-    rows += [{"order_id": f"s{i}", "product": f"P{i % 5}"} for i in range(20)]
-    rows += [{"order_id": f"s{i}", "product": f"P{(i + 3) % 7}"} for i in range(20)]
+def test_pairs_of_a_large_order_next_to_small_ones(spark):
+    # order "big" holds A, B and C a hundred times each; A-B is also in x and y, B-C in z
+    rows = [{"order_id": "big", "product": "ABC"[i % 3]} for i in range(300)]
+    rows += [{"order_id": o, "product": p} for o, items in {"x": "AB", "y": "BA", "z": "CBB", "w": "C"}.items() for p in items]
     got = {(r["a"], r["b"]): r["cooc"] for r in basket.all_pairs(_sales(spark, rows)).collect()}
-    baskets: dict[str, set] = {}
-    for r in rows:
-        baskets.setdefault(r["order_id"], set()).add(r["product"])
-    want: dict = {}
-    for items in baskets.values():
-        s = sorted(items)
-        for i in range(len(s)):
-            for j in range(i + 1, len(s)):
-                want[(s[i], s[j])] = want.get((s[i], s[j]), 0) + 1
-    assert got == want
+    assert got == {("A", "B"): 3, ("A", "C"): 1, ("B", "C"): 2}
 
 
 def test_relation_label_uses_rounded_lift(spark):

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from rows import raw_lines
 from brewlens.operators.filters import SalesFilter, apply_filter, split_items
 from brewlens.sources import ingest
@@ -165,3 +169,25 @@ def test_ingest_jobs_report_counts(spark, data_root, scratch):
     from brewlens.sources.raw import read_member_profiles, read_order_lines
     assert mc == {r["status"]: r["members"] for r in ingest.member_counts(read_member_profiles(spark, folder)).collect()}
     assert counts == {r["status"]: r["lines"] for r in ingest.reject_counts(read_order_lines(spark, folder)).collect()}
+
+
+def test_parallel_first_reads_share_one_table(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from brewlens.sources.tables import ingested_sales, sales_table_dir
+
+    raw_lines(spark, [{}, {"quantity": "3"}]).write.parquet(os.path.join(scratch, "order_lines.parquet"))
+    # what a writer that died leaves behind
+    os.makedirs(os.path.join(sales_table_dir(spark, scratch).removeprefix("file:"), "part-dead", "_temporary"))
+    with ThreadPoolExecutor(6) as pool:
+        assert list(pool.map(lambda _: ingested_sales(spark, scratch).count(), range(6))) == [2] * 6
+
+
+def test_startup_load_keeps_a_table_it_cannot_read(spark, scratch, data_root):
+    folder = os.path.join(scratch, "sales", "month=2025-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.parquet"), "w") as file:
+        file.write("damaged")
+    with pytest.raises(Exception, match="part-0"):
+        ingest.startup_load(spark, os.path.join(data_root, "sf0.001"), scratch)
+    assert os.listdir(folder) == ["part-0.parquet"]

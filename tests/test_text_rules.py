@@ -56,7 +56,7 @@ def test_trim_removes_unicode_space_only_at_the_ends(spark):
 @settings(max_examples=3, deadline=None)
 @given(st.lists(st.one_of(
     st.floats(min_value=0, max_value=1, allow_nan=False),
-    st.sampled_from([0.0, 0.05, 0.12, 1.0, 1e-4, 1.5e-4, 9.99e-4, 1e-5, 2.5e-7, 0.001, 1e7, 1.5e7, 1e16, 123456789.25]),
+    st.sampled_from([0.0, 0.05, 0.12, 1.0, 1e-4, 1.5e-4, 9.99e-4, 1e-5, 2.5e-7, 0.001, 1e7, 1.5e7, 1e16, 123456789.25, 5.960464477539063e-08, 0.1 + 0.2]),
 ), min_size=60, max_size=60))
 def test_shortest_float_text_matches_repr(spark, values):
     from brewlens.functions.text import shortest_float_text
