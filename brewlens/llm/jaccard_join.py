@@ -19,6 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,13 +127,18 @@ def parities(sets: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.int64)
 
 
-def _candidates(docs: DataFrame, like: Similarity, stands: DataFrame) -> DataFrame:
-    """(doc, n, keys, shingles, bits) of documents that share a part with another one."""
+def _document_filter(docs: DataFrame) -> Broadcast:
+    """Filter (see ``key_filter``) of the ids in ``doc``."""
 
     def own_key(batch):
         return [pa.record_batch([signed(K.mix(batch.column("doc").to_numpy().view(np.uint64)))], ["key"])]
 
-    chosen = key_filter(map_batches(stands.select("doc"), own_key, "key bigint"))
+    return key_filter(map_batches(docs.select("doc"), own_key, "key bigint"))
+
+
+def _candidates(docs: DataFrame, like: Similarity, stands: DataFrame) -> DataFrame:
+    """(doc, n, keys, bits) of documents that share a part with another one."""
+    chosen = _document_filter(stands)
 
     def parts(batch):
         for ids, sets, of in _sets(batch, like):
@@ -158,61 +164,73 @@ def _candidates(docs: DataFrame, like: Similarity, stands: DataFrame) -> DataFra
                 inner = np.arange(size.sum()) + np.repeat(of[found] - (np.cumsum(size) - size), size)
                 out.append(pa.record_batch(
                     [pa.array(ids[found]), pa.array(size), pa.ListArray.from_arrays(pa.array(ends), signed(keys)),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), signed(sets[inner])),
                      pa.array(list(parities(sets[inner], size)), pa.list_(pa.int64()))],
-                    ["doc", "n", "keys", "shingles", "bits"],
+                    ["doc", "n", "keys", "bits"],
                 ))
         return out
 
-    found = map_batches(docs, send, "doc bigint, n bigint, keys array<bigint>, shingles array<bigint>, bits array<bigint>").join(stands.select("doc"), "doc", "left_semi").checkpoint()
+    found = map_batches(docs, send, "doc bigint, n bigint, keys array<bigint>, bits array<bigint>").join(stands.select("doc"), "doc", "left_semi").checkpoint()
     chosen.unpersist()
     shared.unpersist()
     return found
 
 
-def _measure(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """(a, b, distance, linked) of pairs (a, b)."""
-    side = sets.select("doc", "n", "shingles")
-    left = side.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
-    right = side.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
+def _may_be_similar(a: str, b: str, like: Similarity) -> Column:
+    """Whether sizes and parity bits of two rows, (n, bits0 to bits3) under two names, allow a link."""
+    differ = F.lit(0)
+    for i in range(4):
+        differ = differ + F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}")))
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return (differ * (100 + like.percent) <= (n_a + n_b) * (100 - like.percent)) & (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * like.percent)
+
+
+def _measure(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """(a, b, distance, linked) of pairs (a, b); only the sets of documents in ``pairs`` are moved."""
+    pairs = pairs.checkpoint()
+    wanted = _document_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+
+    def send(batch):
+        out = []
+        for ids, sets, of in _sets(batch, like):
+            found = np.flatnonzero(passes(wanted.value, K.mix(ids.view(np.uint64))))
+            out += [pa.record_batch([pa.array([ids[i]]), pa.array([sets[of[i] : of[i + 1]].view(np.int64)], pa.list_(pa.int64()))], ["doc", "shingles"]) for i in found]
+        return [pa.Table.from_batches(out).combine_chunks().to_batches()[0]] if out else []
+
+    sets = map_batches(docs, send, "doc bigint, shingles array<bigint>")
+    left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("s_a"))
+    right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("s_b"))
+    n_a, n_b, shared = F.size("s_a").cast("bigint"), F.size("s_b").cast("bigint"), F.col("shared")
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("s_a", "s_b")).cast("bigint"))
-    return both.select(
-        "a", "b",
-        (1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("distance"),
-        like.holds(F.col("shared"), F.col("n_a"), F.col("n_b")).alias("linked"),
-    )
+    return both.select("a", "b", (1 - shared / (n_a + n_b - shared)).alias("distance"), like.holds(shared, n_a, n_b).alias("linked")).checkpoint()
 
 
-def similar_links(sets: DataFrame, like: Similarity) -> DataFrame:
-    """Links (a, b) that connect the same documents as all links between ``sets`` do."""
-    members = sets.select("doc", "n", F.explode(F.array_distinct("keys")).alias("key"))
+def similar_links(docs: DataFrame, found: DataFrame, like: Similarity) -> DataFrame:
+    """Links (a, b) that connect the same documents as all links between the candidates ``found`` do."""
+    facts = found.select("doc", "n", *(F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(4)))
+    members = found.select("doc", F.explode(F.array_distinct("keys")).alias("key"))
     pivots = members.groupBy("key").agg(F.min("doc").alias("pivot"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    regions = members.join(pivots.drop("members").withColumn("part", F.col("key")).drop("key"), F.col("key") == F.col("part")).select("key", "doc", "n", "pivot").checkpoint()
-    star = _measure(regions.where("doc <> pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), sets, like).checkpoint()
+    regions = members.join(pivots.select(F.col("key").alias("part"), "pivot"), F.col("key") == F.col("part")).where("doc <> pivot").select("key", "doc", "pivot").checkpoint()
+    pairs = regions.select("doc", "pivot").distinct().alias("p")
+    near = pairs.join(facts.alias("a"), F.col("p.doc") == F.col("a.doc")).join(facts.alias("b"), F.col("p.pivot") == F.col("b.doc")).where(_may_be_similar("a", "b", like))
+    star = _measure(near.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")), docs, like)
     links = star.where("linked").select("a", "b")
     groups = components(links)
 
     placed = (
-        regions.where("doc <> pivot")
-        .join(star.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance"), ["doc", "pivot"])
+        regions.join(star.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance"), ["doc", "pivot"], "left")
         .join(groups, "doc", "left")
-        .select("key", "doc", "n", "distance", F.coalesce("component", "doc").alias("component"))
+        .select("key", "doc", "distance", F.coalesce("component", "doc").alias("component"))
     )
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    bits = [F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(4)]
-    left = placed.join(mixed, "key").join(sets.select("doc", *bits), "doc").checkpoint()
+    left = placed.join(mixed, "key").join(facts, "doc").checkpoint()
     a, b = left.alias("a"), left.alias("b")
-    differ = sum(F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(4))
+    # a member that its bits alone keep from the pivot has no measured distance
+    window = F.coalesce(F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - like.percent / 100 + 1e-9, F.lit(True))
     rest = a.join(
         b,
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.component") != F.col("b.component"))
-        & (F.col("a.doc") < F.col("b.doc"))
-        & (F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - like.percent / 100 + 1e-9)
-        & (differ * (100 + like.percent) <= (F.col("a.n") + F.col("b.n")) * (100 - like.percent))
-        & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * like.percent),
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.doc") < F.col("b.doc")) & window & _may_be_similar("a", "b", like),
     ).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
-    return links.unionByName(_measure(rest, sets, like).where("linked").select("a", "b"))
+    return links.unionByName(_measure(rest, docs, like).where("linked").select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,7 +247,7 @@ def similar_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_id", te
     plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).cast("string").alias("text"))
     every = _summary(plain, like).checkpoint()
     stands = every.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc").alias("doc"))
-    groups = components(similar_links(_candidates(plain, like, stands), like))
+    groups = components(similar_links(plain, _candidates(plain, like, stands), like))
     classes = stands.join(groups, "doc", "left").select(F.col("whole").alias("set"), F.coalesce("component", "doc").alias("component_id"))
     return every.join(classes, (F.col("whole") == F.col("set")) & (F.col("n_shingles") > 0), "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")
