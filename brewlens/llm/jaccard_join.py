@@ -53,9 +53,10 @@ class Similarity:
         """(document, key) of the parts by which similar documents meet.
 
         A pair meets in the size class of its larger set, whose number of parts
-        exceeds the differences of any similar pair. Parts that hold far
-        fewer shingles than usual are weak: they agree by chance. A document leaves
-        them out if, by its own size, more parts must agree than are weak.
+        exceeds the differences of any similar pair; by its own size, a document knows how many
+        parts must agree at least. Small parts agree by chance, so it leaves out all
+        parts under the highest count that fewer than so many parts fall short of.
+        The part that is left to one of two similar documents is left to the other too.
         """
         size = np.diff(offsets)
         own = np.searchsorted(self.sizes, size, side="right") - 1
@@ -66,9 +67,9 @@ class Similarity:
             if not len(chosen):
                 break
             most = self.differ[own[chosen] + lift]
-            parts = np.where(most > 0, most + 2 + most // 10, 1)
+            parts = np.where(most > 0, most + 2 + most // 5, 1)
             n = size[chosen]
-            agree = parts - n * (100 - self.percent) // self.percent
+            agree = parts - np.minimum(most, n * (100 - self.percent) // self.percent)
             doc = np.repeat(np.arange(len(chosen)), n)
             items = sets[np.arange(len(doc)) + np.repeat(offsets[chosen] - (np.cumsum(n) - n), n)]
             part = ((items >> np.uint64(32)) * parts[doc].astype(np.uint64)) >> np.uint64(32)
@@ -78,11 +79,13 @@ class Similarity:
             total = np.add.reduceat(K.mix(items), head)
             count = np.diff(np.append(head, len(doc)))
             at, part = doc[head], part[head]
-            weak = (count < max(1, (100 + self.percent) // (100 - self.percent) // 6)) & (parts[at] > 1)
-            missing = parts - np.bincount(at, minlength=len(chosen))
-            needs_all = np.bincount(at, weak, minlength=len(chosen)) + missing >= agree
-            keep = ~weak | needs_all[at]
-            for d in np.flatnonzero(needs_all & (missing > 0)):  # rare: empty parts of such documents count too
+            short = missing = parts - np.bincount(at, minlength=len(chosen))
+            least = np.zeros(len(chosen), np.int64)
+            for size_of_part in range(1, 16):
+                least[short < agree] = size_of_part
+                short = short + np.bincount(at[count == size_of_part], minlength=len(chosen))
+            keep = count >= least[at]
+            for d in np.flatnonzero((least == 0) & (missing > 0)):  # rare: empty parts of such documents count too
                 gone = np.setdiff1d(np.arange(parts[d], dtype=np.uint64), part[at == d])
                 docs.append(np.full(len(gone), chosen[d]))
                 keys.append(K.mix(K.mix(gone) + np.uint64(parts[d])))
