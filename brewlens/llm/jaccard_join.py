@@ -19,13 +19,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlens.llm import kernels as K
 from brewlens.llm.components import components
-from brewlens.llm.keyfilter import key_filter, local_counts, map_batches, passes, repeated, signed
+from brewlens.llm.keyfilter import id_filter, key_filter, local_counts, map_batches, passes, repeated, signed
 from brewlens.session import checkpoint_dir
 
 
@@ -130,18 +129,9 @@ def parities(sets: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.int64)
 
 
-def _document_filter(docs: DataFrame) -> Broadcast:
-    """Filter (see ``key_filter``) of the ids in ``doc``."""
-
-    def own_key(batch):
-        return [pa.record_batch([signed(K.mix(batch.column("doc").to_numpy().view(np.uint64)))], ["key"])]
-
-    return key_filter(map_batches(docs.select("doc"), own_key, "key bigint"))
-
-
 def _candidates(docs: DataFrame, like: Similarity, stands: DataFrame) -> DataFrame:
     """(doc, n, keys, bits) of documents that share a part with another one."""
-    chosen = _document_filter(stands)
+    chosen = id_filter(stands)
 
     def parts(batch):
         for ids, sets, of in _sets(batch, like):
@@ -190,7 +180,7 @@ def _may_be_similar(a: str, b: str, like: Similarity) -> Column:
 def _measure(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """(a, b, distance, linked) of pairs (a, b); only the sets of documents in ``pairs`` are moved."""
     pairs = pairs.checkpoint()
-    wanted = _document_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+    wanted = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
 
     def send(batch):
         out = []

@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from brewlens.llm import kernels as K
 
 FILTER_BITS = 26
 
@@ -67,7 +70,7 @@ def passes(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], list[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], list[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Apply ``step`` to every Arrow batch; it returns the batches to send on."""
 
     def run(batches):
@@ -75,3 +78,33 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], list[pa.RecordBa
             yield from step(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def _id_keys(ids: pa.Array) -> np.ndarray:
+    return K.mix(ids.cast(pa.int64()).to_numpy().view(np.uint64))
+
+
+def id_filter(docs: DataFrame) -> Broadcast:
+    """Filter (see ``key_filter``) of the ids in ``doc``."""
+    return key_filter(map_batches(docs.select("doc"), lambda batch: [pa.record_batch([signed(_id_keys(batch.column("doc")))], ["key"])], "key bigint"))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose integer id is not in ``ids``, unchanged.
+
+    A filter of the unwanted ids clears most rows where they are read; only
+    rows that it marks are shuffled, to be compared exactly. Rows with a null
+    id stay; repeated rows stay or go together; an empty ``ids`` keeps all.
+    """
+    gone = ids.select(id_col).dropna().distinct().checkpoint()
+    marks = id_filter(gone.select(F.col(id_col).cast("bigint").alias("doc")))
+
+    def rows(marked: bool) -> DataFrame:
+        def pick(batch):
+            found = batch.column(id_col)
+            hit = passes(marks.value, _id_keys(found.fill_null(0))) & found.is_valid().to_numpy(zero_copy_only=False)
+            return [batch.filter(pa.array(hit == marked))]
+
+        return map_batches(docs, pick, docs.schema)
+
+    return rows(False).unionByName(rows(True).join(gone, id_col, "left_anti").select(docs.columns))

@@ -177,6 +177,25 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
 
 
+def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows, unchanged, whose text scores ``least`` or more.
+
+    Each row is judged where it is read, so nothing is shuffled. Null and
+    empty texts are judged by their structure; repeated rows stay or go together.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    border = float(np.log(least / (1 - least)))
+
+    def run(batches):
+        for batch in batches:
+            fitted = held.value
+            known = [batch.column(m).cast(pa.float64()).to_numpy(zero_copy_only=False) for m in fitted.metadata]
+            margins = [fitted.margin(*f) for f in features(batch.column(text_col), known)]
+            yield batch.filter(pa.array(np.concatenate(margins) >= border)) if margins else batch
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A third of all documents, from which nothing is learnt."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1

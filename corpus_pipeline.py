@@ -16,27 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlens.llm import bpe, decontamination, jaccard_join, quality_model, secret_scan
+from brewlens.llm.keyfilter import without_ids
 from brewlens.session import checkpoint_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
-    scores = quality_model.score(docs.where("doc_id is not null").select("doc_id", "text", "n_chars"), quality_model.corpus_model(spark, sf_dir))
-    rejected = scores.where("score < 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return quality_model.keep_good(docs, quality_model.corpus_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
     groups = jaccard_join.similar_groups(docs, jaccard_join.Similarity(words=5, percent=80))
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, groups.where("component_id <> doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, leaks)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
