@@ -2,8 +2,8 @@
 
 The daily series is one aggregate over the sales rows (one row per date, or
 per city and date); the likely-cause row of each date, the line with the
-smallest line_no, is picked in the same aggregate with ``min_by``, so no
-per-date lookup or join is needed. Statistics and flags are windows over the
+smallest line_no, is picked with ``min_by`` from rows that are already
+grouped, so no per-date lookup or join is needed. Statistics and flags are windows over the
 daily rows, whose number the time span bounds.
 """
 
@@ -25,8 +25,11 @@ BAD_WEATHER = ["light rain", "thunderstorm", "overcast"]
 def daily_series(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
     """(by..., date, qty, mean, std, z, dod, n_days, first) per date present."""
     keys = list(by or [])
-    daily = sales.groupBy(*keys, "date").agg(
-        F.sum("quantity").cast("bigint").alias("qty"),
+    causes = sales.groupBy(*keys, "date", "is_holiday", "campaign", "weather").agg(
+        F.sum("quantity").alias("q"), F.min("line_no").alias("line_no")
+    )
+    daily = causes.groupBy(*keys, "date").agg(
+        F.sum("q").cast("bigint").alias("qty"),
         F.min_by(F.struct("is_holiday", "campaign", "weather"), "line_no").alias("first"),
     )
     whole = Window.partitionBy(*keys)

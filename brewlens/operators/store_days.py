@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlens.functions.ordering import with_rank_offsets
 from brewlens.functions.text import shortest_float_text
 from brewlens.sources.ingest import SALES_CTE
 
@@ -48,7 +49,11 @@ def weather_effect(sales: DataFrame) -> DataFrame:
 
 
 def campaign_effect(sales: DataFrame) -> DataFrame:
-    """Store-day cups and revenue per campaign label, ranked by revenue."""
+    """Store-day cups and revenue per campaign label, ranked by revenue.
+
+    Campaign names are free text and grow with the data, so the rank comes
+    from the distributed running count.
+    """
     units = (
         sales.withColumn("campaign", campaign_label())
         .groupBy("store_id", "date", "campaign")
@@ -57,7 +62,8 @@ def campaign_effect(sales: DataFrame) -> DataFrame:
     agg = units.groupBy("campaign").agg(
         F.avg("q").alias("avg_qty"), F.sum("r").alias("revenue"), F.count(F.lit(1)).alias("days")
     )
-    return agg.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("revenue"), "campaign")))
+    ranked, _ = with_rank_offsets(agg, [F.desc("revenue"), F.col("campaign")], name="pos")
+    return ranked.select("campaign", "avg_qty", "revenue", "days", (F.col("pos") + 1).cast("int").alias("rank"))
 
 
 def holiday_effect(sales: DataFrame) -> DataFrame:
@@ -114,11 +120,19 @@ def storeday_weighted(sales: DataFrame) -> DataFrame:
     Weather, holiday flag and campaign come from the line with the largest
     line_no of the city-day (the last one read).
     """
-    agg = sales.groupBy("city", "date").agg(
-        F.sum("quantity").cast("bigint").alias("qty"),
-        F.sum("revenue").alias("rev"),
-        F.sum(F.col("member_pct") * F.col("quantity")).alias("_mq"),
-        F.max("discount").alias("_d"),
+    # texts are grouped first, so the pass over all lines aggregates numbers only, by hash
+    parts = sales.groupBy("city", "date", "weather", "is_holiday", "campaign").agg(
+        F.sum("quantity").alias("q"),
+        F.sum("revenue").alias("r"),
+        F.sum(F.col("member_pct") * F.col("quantity")).alias("mq"),
+        F.max("discount").alias("d"),
+        F.max("line_no").alias("line_no"),
+    )
+    agg = parts.groupBy("city", "date").agg(
+        F.sum("q").cast("bigint").alias("qty"),
+        F.sum("r").alias("rev"),
+        F.sum("mq").alias("_mq"),
+        F.max("d").alias("_d"),
         F.max_by(F.struct("weather", "is_holiday", "campaign"), "line_no").alias("_last"),
     )
     return agg.select(

@@ -62,8 +62,10 @@ def monthly_trend(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 def product_rank(sales: DataFrame) -> DataFrame:
     """Products by cups sold; category is the smallest of the product's rows."""
-    agg = sales.groupBy("product").agg(
-        F.min("category").alias("category"), _sum_qty(), _sum_rev()
+    # texts are grouped first, so the pass over all lines aggregates numbers only, by hash
+    parts = sales.groupBy("product", "category").agg(_sum_qty(), _sum_rev())
+    agg = parts.groupBy("product").agg(
+        F.min("category").alias("category"), F.sum("qty").alias("qty"), F.sum("revenue").alias("revenue")
     )
     w = Window.orderBy(F.desc("qty"), "product")
     return agg.select("product", "category", "qty", "revenue",
@@ -141,12 +143,19 @@ def city_product_matrix(sales: DataFrame) -> DataFrame:
 
 def product_detail(sales: DataFrame) -> DataFrame:
     """Per-product cups, revenue, realised price, member share, discount, reach."""
-    agg = sales.groupBy("product").agg(
-        F.min("category").alias("category"),
+    # as in product_rank; the groups are bounded by the vocabularies
+    parts = sales.groupBy("product", "category", "city").agg(
         _sum_qty(),
         _sum_rev(),
-        F.avg("member_pct").alias("m"),
-        F.avg("discount").alias("d"),
+        F.sum("member_pct").alias("m"), F.count("member_pct").alias("m_n"),
+        F.sum("discount").alias("d"), F.count("discount").alias("d_n"),
+    )
+    agg = parts.groupBy("product").agg(
+        F.min("category").alias("category"),
+        F.sum("qty").alias("qty"),
+        F.sum("revenue").alias("revenue"),
+        F.try_divide(F.sum("m"), F.sum("m_n")).alias("m"),
+        F.try_divide(F.sum("d"), F.sum("d_n")).alias("d"),
         F.count_distinct("city").alias("city_cnt"),
     )
     w = Window.orderBy(F.desc("revenue"), "product")

@@ -1,10 +1,9 @@
 """Dashboard jobs over the raw tables in a data folder.
 
 Each job takes a session and the folder holding ``order_lines``,
-``member_profiles`` and ``city_coords``, builds the validated ``sales`` (and
-``members``) rows, applies the dashboard filter and runs one analysis. A
-production deployment would point the same operators at the written sales
-table instead (``brewlens.sources.ingest.read_sales_table``).
+``member_profiles`` and ``city_coords``, reads the sales table that is ingested
+once for each export (``brewlens.sources.tables``), applies the dashboard
+filter and runs one analysis.
 """
 
 from __future__ import annotations

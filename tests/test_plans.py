@@ -52,3 +52,10 @@ def test_store_day_grain_aggregates_before_its_exchange(spark, folder):
     lines = plan.split("\n")
     ex = next(i for i, ln in enumerate(lines) if "Exchange hashpartitioning(store_id" in ln)
     assert "partial_" in lines[ex + 1]
+
+
+@pytest.mark.parametrize("name", ["product_rank", "product_detail", "anomaly_days", "storeday_weighted"])
+def test_sales_lines_are_aggregated_by_hash(spark, folder, name):
+    # of the aggregates, the lowest one reads all sales lines
+    lines = [ln for ln in _plan(getattr(D, name)(spark, folder)).split("\n") if "Aggregate" in ln]
+    assert "HashAggregate" in lines[-1] and "partial_" in lines[-1]
