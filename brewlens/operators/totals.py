@@ -207,7 +207,11 @@ def map_points(sales_category_month: DataFrame, coords: DataFrame) -> DataFrame:
 
 
 def meta_distinct(sales: DataFrame) -> DataFrame:
-    """Distinct non-empty values of each filter dimension, plus the months."""
+    """Distinct non-empty values of each filter dimension, plus the months.
+
+    The number of campaigns grows with the data, so positions come from the
+    distributed running count, less that of the dimension's first value.
+    """
     pairs = [F.struct(F.lit(d).alias("dim"), F.col(d).alias("value")) for d in META_DIMS]
     pairs.append(F.struct(F.lit("month").alias("dim"), F.col("month").alias("value")))
     values = (
@@ -216,8 +220,9 @@ def meta_distinct(sales: DataFrame) -> DataFrame:
         .where((F.col("dim") == "month") | (F.col("value") != ""))
         .distinct()
     )
-    w = Window.partitionBy("dim").orderBy("value")
-    return values.withColumn("position", F.row_number().over(w))
+    ranked, _ = with_rank_offsets(values, ["dim", "value"], name="pos")
+    first = ranked.groupBy("dim").agg(F.min("pos").alias("first"))  # one row per dimension
+    return ranked.join(F.broadcast(first), "dim").select("dim", "value", (F.col("pos") - F.col("first") + 1).cast("int").alias("position"))
 
 
 def approx_distinct_orders(sales: DataFrame, rsd: float = 0.0075) -> DataFrame:

@@ -276,16 +276,16 @@ def insight_best_pair(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_
 def insights_report(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """All findings for one filter setting.
 
-    Sales and store-day rows are cached for the run; the report is written
-    to the checkpoint folder and the caches are released before returning.
+    Store-day rows are cached for the run; rules on sales lines read only their
+    own columns of the table. The report is written to the checkpoint folder
+    and the cache is released before returning.
     """
-    sales = filtered_sales(spark, data_dir, flt).persist()
+    sales = filtered_sales(spark, data_dir, flt)
     store_day_rows = sd.store_days(sales).persist()
     try:
         return insights.insights_report(sales, store_day_rows).checkpoint(eager=True)
     finally:
         store_day_rows.unpersist()
-        sales.unpersist()
 
 
 # ---------------------------------------------------------------- whole page
@@ -335,22 +335,16 @@ def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFra
 def dashboard_snapshot(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """All dashboard outputs in one result: (output, row) with each row as JSON.
 
-    All outputs read the ingested sales table; the filtered rows are cached
-    for the run and released once the result is written to the checkpoint
-    folder.
+    Every output reads only its own columns of the ingested sales table. The
+    result is written once, to the checkpoint folder.
     """
     all_sales = ingested_sales(spark, data_dir)
-    sales = apply_filter(all_sales, flt).persist()
-    try:
-        map_sales = apply_filter(all_sales, flt.only("category", "month"))
-        outputs = dashboard_outputs(
-            sales, all_sales, map_sales, load_members(spark, data_dir), read_city_coords(spark, data_dir)
-        )
-        out = None
-        for name, df in outputs.items():
-            part = df.select(F.lit(name).alias("output"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
-            out = part if out is None else out.unionByName(part)
-        # written once to the checkpoint folder, so the cache can be released
-        return out.checkpoint(eager=True)
-    finally:
-        sales.unpersist()
+    outputs = dashboard_outputs(
+        apply_filter(all_sales, flt), all_sales, apply_filter(all_sales, flt.only("category", "month")),
+        load_members(spark, data_dir), read_city_coords(spark, data_dir),
+    )
+    out = None
+    for name, df in outputs.items():
+        part = df.select(F.lit(name).alias("output"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
+        out = part if out is None else out.unionByName(part)
+    return out.checkpoint(eager=True)

@@ -1,6 +1,6 @@
 """Readers for the raw exports and the written tables.
 
-Raw exports are Parquet files whose measures are still text. Each reader takes
+Raw exports are Parquet files, or CSV files with a header, whose measures are still text. Each reader takes
 the folder holding the tables, so the same jobs run against any copy of the
 data (a test folder, a nightly drop, a cluster path).
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_LINES = "order_lines"
@@ -23,6 +24,13 @@ ORDER_LINE_TEXT_COLUMNS = [
     "weather", "season", "is_holiday", "campaign",
 ]
 
+# Headers of the order-line export as CSV, in the order of the columns above.
+ORDER_LINE_CSV_HEADERS = [
+    "日期", "城市", "门店编号", "订单号", "产品名称", "产品类别",
+    "单价(元)", "销量(杯)", "折扣", "实付金额(元)", "会员占比(%)",
+    "天气", "季节", "是否节假日", "营销活动",
+]
+
 ORDER_LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.LongType()),
@@ -64,3 +72,29 @@ def read_member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_city_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CITY_COORDS).select("city", "lon", "lat")
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of headed CSV files as text; quotes inside a quoted field are doubled."""
+    return spark.read.option("header", True).option("escape", '"').csv(path)
+
+
+def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw order lines from headed CSV files, in the columns of the Parquet export.
+
+    The files carry no line numbers, so every line counts as one of its own and is numbered by
+    its place; it arrives when its file was written. A column that the files lack is null.
+    """
+    lines = _read_csv(spark, path)
+    texts = [
+        (F.col(f"`{header}`") if header in lines.columns else F.lit(None).cast("string")).alias(name)
+        for header, name in zip(ORDER_LINE_CSV_HEADERS, ORDER_LINE_TEXT_COLUMNS)
+    ]
+    arrived = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), arrived.alias("batch_ts"), *texts)
+
+
+def read_member_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw member rows from headed CSV files; rows without a whole-number ``member_id`` are left out."""
+    rows = _read_csv(spark, path).withColumn("member_id", F.expr("try_cast(trim(member_id) AS bigint)"))
+    return rows.select(*MEMBER_PROFILE_SCHEMA.names).where(F.col("member_id").isNotNull())

@@ -9,7 +9,7 @@ import pytest
 from rows import raw_lines
 from brewlens.operators.filters import SalesFilter, apply_filter, split_items
 from brewlens.sources import ingest
-from brewlens.sources.raw import MEMBER_PROFILE_SCHEMA
+from brewlens.sources.raw import MEMBER_PROFILE_SCHEMA, read_member_profiles_csv, read_order_lines_csv
 
 
 def _reasons(spark, rows):
@@ -191,3 +191,27 @@ def test_startup_load_keeps_a_table_it_cannot_read(spark, scratch, data_root):
     with pytest.raises(Exception, match="part-0"):
         ingest.startup_load(spark, os.path.join(data_root, "sf0.001"), scratch)
     assert os.listdir(folder) == ["part-0.parquet"]
+
+
+def test_csv_exports(spark, tmp_path):
+    # made-up export files; the second line has a bad date, the last one lacks its trailing fields
+    (tmp_path / "lines.csv").write_text(
+        "日期,城市,门店编号,订单号,产品名称,产品类别,单价(元),销量(杯),折扣,实付金额(元),会员占比(%),天气,季节,是否节假日,营销活动\n"
+        '2025-03-04,Ashvenmoor,S1,O1,"Plum, ""velvet""",tea,20.0,2,0.1,36.0,50,sunny,spring,N,\n'
+        "2025/03/04,Ashvenmoor,S1,O2,Plum,tea,20.0,2,0.1,36.0,50,sunny,spring,N,\n"
+        "2025-03-05,Ashvenmoor,S1,O3,Plum,tea,20.0,1,0,20.0,50\n",
+        encoding="utf-8",
+    )
+    raw = read_order_lines_csv(spark, str(tmp_path / "lines.csv"))
+    good = {r["order_id"]: r for r in ingest.sales_from_raw(raw).collect()}
+    assert set(good) == {"O1", "O3"}
+    assert good["O1"]["product"] == 'Plum, "velvet"' and good["O1"]["quantity"] == 2
+    assert good["O3"]["weather"] == "" and good["O3"]["batch_ts"] is not None
+    assert [(r["order_id"], r["reason"]) for r in ingest.quarantine_from_raw(raw).collect()] == [("O2", "bad_date")]
+
+    (tmp_path / "members.csv").write_text(
+        "member_id,city,channel,tenure_months,frequency,monetary,recency_days,promo_sensitivity,churn\n"
+        "1,Ashvenmoor,app,12,3,99.5,7,0.2,0\nx,Ashvenmoor,app,12,3,99.5,7,0.2,0\n2,Ashvenmoor,app,?,3,99.5,7,0.2,0\n"
+    )
+    members = ingest.members_from_raw(read_member_profiles_csv(spark, str(tmp_path / "members.csv"))).collect()
+    assert [(m["member_id"], m["monetary"], m["churn"]) for m in members] == [(1, 99.5, 0)]

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from brewlens.functions.ordering import with_rank_offsets
 from brewlens.operators import totals
 from brewlens.operators.filters import SalesFilter
 from brewlens.plans import dashboard_jobs as D
@@ -59,3 +60,13 @@ def test_sales_lines_are_aggregated_by_hash(spark, folder, name):
     # of the aggregates, the lowest one reads all sales lines
     lines = [ln for ln in _plan(getattr(D, name)(spark, folder)).split("\n") if "Aggregate" in ln]
     assert "HashAggregate" in lines[-1] and "partial_" in lines[-1]
+
+
+def test_positions_need_no_exchange_after_the_range_sort(spark):
+    ranked, _ = with_rank_offsets(spark.range(1000).withColumnRenamed("id", "v"), ["v"], name="pos")
+    plan = _plan(ranked)
+    assert "hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_filter_choices_are_ranked_without_a_window(spark, folder):
+    assert "Window" not in _plan(D.meta_distinct(spark, folder))
