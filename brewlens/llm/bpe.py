@@ -23,8 +23,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Encoded words that a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Encoded words, and pairs of tokens, that a Python worker remembers before it starts anew.
+REMEMBERED = 60_000
 _END = "\n"  # stands for the end-of-word mark; the byte alphabet has no line feed
 _CONTROL = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space, the tokenizer does not
 
@@ -113,6 +113,8 @@ class WordEncoder(dict):
                     pair = before << 20 | token
                     good = fits.get(pair)
                     if good is None:
+                        if len(fits) >= REMEMBERED:
+                            fits.clear()
                         good = fits[pair] = self.apart(before, token)
                     if good:
                         break
@@ -135,7 +137,7 @@ class WordEncoder(dict):
     def word(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
-            if len(self.words) >= REMEMBERED_WORDS:
+            if len(self.words) >= REMEMBERED:
                 self.words.clear()
             plain = word if word.isascii() and word.isprintable() else "".join([self.bytes[b] for b in word.encode()])
             found = array(self.code, self.encode_word(plain + _END)).tobytes()
@@ -157,7 +159,7 @@ class WordEncoder(dict):
             out = self.word(plain)
         else:
             out = b"".join([self.word(word) for word in self.pieces.findall(plain)])
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= REMEMBERED:
             self.clear()
         if len(piece) < 200:
             self[piece] = out
