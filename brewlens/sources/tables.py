@@ -3,8 +3,8 @@
 A dashboard issues many queries against the same export. Rather than
 validating and deduplicating the raw lines for every query, the export is
 ingested once into a month-partitioned sales table under the shared
-checkpoint folder, keyed by the export's place, size and modification
-time. A new or changed export gets a new table; an unchanged
+checkpoint folder, keyed by the place, size and modification time of each of the
+export's files. A new or changed export gets a new table; an unchanged
 one is read directly, with month filters pruning folders and other filters
 pushed into the Parquet scan.
 
@@ -21,6 +21,7 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewlens.session import checkpoint_dir
 from brewlens.sources.ingest import read_sales_table, sales_from_raw, write_sales
@@ -35,15 +36,16 @@ def _path(spark: SparkSession, path: str):
 
 
 def export_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the export's place, size and modification time.
+    """Digest of the place, size and modification time of every file of the export.
 
-    One look at the file or folder, however many files it holds: a folder's
-    time changes when files are added.
+    A folder's own time misses files rewritten in place or added in a subfolder.
+    The files' contents are not read, and one row reaches the driver, whatever their number.
     """
-    path, fs = _path(spark, table_path(data_dir, ORDER_LINES))
-    status = fs.getFileStatus(path)
-    facts = f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}"
-    return hashlib.sha256(facts.encode()).hexdigest()[:32]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, ORDER_LINES))
+    facts = ["path", "length", "modificationTime"]
+    found = files.select(*[F.xxhash64(F.lit(k), *facts).cast("decimal(20,0)").alias(f"h{k}") for k in (1, 2)])
+    total = found.agg(F.count(F.lit(1)), F.sum("h1"), F.sum("h2")).first()
+    return hashlib.sha256("|".join(map(str, total)).encode()).hexdigest()[:32]
 
 
 def sales_table_dir(spark: SparkSession, data_dir: str) -> str:

@@ -154,6 +154,33 @@ def test_ingested_table_follows_the_export(spark, scratch):
     assert sorted(r["quantity"] for r in ingested_sales(spark, scratch).collect()) == [4, 5, 6]
 
 
+def test_ingested_table_follows_every_file_of_the_export(spark, scratch):
+    import shutil
+
+    from brewlens.sources.tables import ingested_sales
+
+    def export(name, *quantities):
+        folder = os.path.join(scratch, name)
+        raw_lines(spark, [{"quantity": q} for q in quantities]).coalesce(1).write.parquet(folder)
+        return next(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    def quantities():
+        return sorted(r["quantity"] for r in ingested_sales(spark, scratch).collect())
+
+    day = os.path.join(scratch, "order_lines.parquet", "day=1")
+    os.makedirs(day)
+    shutil.copyfile(export("first", "2", "3"), os.path.join(day, "a.parquet"))
+    top = os.stat(os.path.dirname(day)).st_mtime_ns
+    assert quantities() == [2, 3]
+    shutil.copyfile(export("corrected", "4", "5", "6"), os.path.join(day, "a.parquet"))  # same file, new content
+    assert quantities() == [4, 5, 6]
+    spark.read.parquet(os.path.join(scratch, "first")).selectExpr("line_no + 10 AS line_no", "* EXCEPT (line_no)").coalesce(1).write.parquet(os.path.join(scratch, "more"))
+    more = next(f for f in os.listdir(os.path.join(scratch, "more")) if f.endswith(".parquet"))
+    shutil.copyfile(os.path.join(scratch, "more", more), os.path.join(day, "b.parquet"))
+    assert quantities() == [2, 3, 4, 5, 6]
+    assert os.stat(os.path.dirname(day)).st_mtime_ns == top
+
+
 def test_ingest_jobs_report_counts(spark, data_root, scratch):
     import os
 
