@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.operators import anomaly, basket, insights
+from brewlens.operators import anomaly, basket, churn, insights
 from brewlens.operators import elasticity as el
 from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
@@ -296,7 +296,8 @@ def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFra
 
     ``sales`` is the filtered sales rows, ``all_sales`` the unfiltered ones
     (the filter choices ignore the filter) and ``map_sales`` the rows
-    filtered by category and month only (the map keeps every city).
+    filtered by category and month only (the map keeps every city). The churn
+    models are fitted here, once for all outputs, which takes longer than the rest.
     """
     store_day_rows = sd.store_days(sales)
     return {
@@ -329,6 +330,9 @@ def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFra
         "seasonal_peak": fc.seasonal_peak(sales),
         "insights": insights.insights_report(sales, store_day_rows),
         "rfm_summary": rfm.rfm_summary(members),
+        "churn_cv_metrics": churn.cv_metrics(churn.cv_scores(members)),
+        "churn_importance": churn.importance(members),
+        "churn_baseline": churn.baseline(members),
     }
 
 

@@ -134,6 +134,7 @@ def test_snapshot_and_report_cover_every_output(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     outputs = {r["output"] for r in D.dashboard_snapshot(spark, folder).select("output").distinct().collect()}
     assert {"summary", "metrics", "basket_rules", "forecast", "insights", "welch_tests"} <= outputs
+    assert {"rfm_summary", "churn_cv_metrics", "churn_importance", "churn_baseline"} <= outputs
     found = {r["insight"] for r in D.insights_report(spark, folder).collect()}
     assert "hero_product" in found and "tier_means" in found
 
