@@ -16,24 +16,30 @@ from brewlens.llm import kernels as K
 from brewlens.llm.keyfilter import key_filter, map_batches, passes, signed
 from brewlens.session import checkpoint_dir
 
-#: 1: the word counts, 0: it may differ. Each mask looks at seven words.
-MASKS = ("1111111", "110110111", "1010011100101", "1100100010010101")
+#: 1: the word counts, 0: it may differ. Wherever the changed words of a leak lie, one
+#: of the masks finds six words unchanged.
+MASKS = ("11101011", "110100001011", "1100100111", "110010000010011", "111001101", "100000010001111")
+#: The same for items of fewer words than SHORT, where only four may be left side by side.
+SHORT_MASKS = ("1111", "11011", "1100011")
+SHORT = 15
 #: A leak is an aligned stretch of so many words (or the whole item, if shorter) ...
 STRETCH = 20
 #: ... in which this share of the words is equal.
 EQUAL = 0.75
+#: Items of fewer words are too short to tell a leak.
+SHORTEST = 7
 #: Words around a hit that may belong to the same leak.
 REACH = 256
 
 
-def _seeds(words: np.ndarray, of: np.ndarray):
+def _seeds(words: np.ndarray, of: np.ndarray, masks: tuple[str, ...]):
     """Per mask: (position of the first word, hash) of every seed that lies in one document."""
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         places = [i for i, c in enumerate(mask) if c == "1"]
         n = len(words) - len(mask) + 1
         if n < 1:
             continue
-        total = np.full(n, number + 1, np.uint64)
+        total = np.full(n, int(mask, 2), np.uint64)
         for i in places:
             total = (total + words[i : i + n]) * np.uint64(0x9FB21C651E98DF25)
             total ^= total >> np.uint64(28)
@@ -90,19 +96,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     def item_seeds(batch):
         out = []
         for ids, words, of in _words(batch):
-            for at, seed in _seeds(words, of):
-                doc = np.searchsorted(of, at, side="right") - 1
-                out.append(pa.record_batch([pa.array(ids[doc]), pa.array(at - of[doc]), signed(seed)], ["item", "item_at", "key"]))
+            size = np.diff(of)
+            for short, masks in ((False, MASKS), (True, SHORT_MASKS)):
+                for at, seed in _seeds(words, of, masks):
+                    doc = np.searchsorted(of, at, side="right") - 1
+                    k = (size[doc] >= SHORTEST) & ((size[doc] < SHORT) == short)
+                    at, seed, doc = at[k], seed[k], doc[k]
+                    out.append(pa.record_batch([pa.array(ids[doc]), pa.array(at - of[doc]), signed(seed), pa.array(np.full(len(at), short))], ["item", "item_at", "key", "short"]))
         return out
 
-    sought = map_batches(items, item_seeds, "item bigint, item_at bigint, key bigint").checkpoint()
+    sought = map_batches(items, item_seeds, "item bigint, item_at bigint, key bigint, short boolean").checkpoint()
     marks = key_filter(sought.select("key"))
+    masks = MASKS + SHORT_MASKS if sought.where("short").take(1) else MASKS
 
     def hits(batch):
         """Stretches of documents around possible hits, with the seeds found in them."""
         out = []
         for ids, words, of in _words(batch):
-            found = [(at[k], seed[k]) for at, seed in _seeds(words, of) for k in [np.flatnonzero(passes(marks.value, seed))]]
+            found = [(at[k], seed[k]) for at, seed in _seeds(words, of, masks) for k in [np.flatnonzero(passes(marks.value, seed))]]
             at = np.concatenate([np.zeros(0, np.int64), *(a for a, _ in found)])
             if not len(at):
                 continue

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from brewlens.llm.decontamination import find_leaks
+from brewlens.llm.decontamination import EQUAL, MASKS, SHORT, SHORT_MASKS, SHORTEST, STRETCH, find_leaks
 from brewlens.llm.token_counts import _encoding, count_tokens
 
 
@@ -36,6 +37,25 @@ def test_changed_passages_are_found_and_clean_texts_are_not(spark, prose):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", range(SHORTEST, STRETCH + 1))
+def test_masks_find_every_allowed_change(size):
+    masks = SHORT_MASKS if size < SHORT else MASKS
+    seeds = [int(m, 2) << at for m in masks for at in range(size - len(m) + 1)]
+    changes = combinations([1 << i for i in range(size)], int(size * (1 - EQUAL)))
+    assert [c for c in changes if all(sum(c) & seed for seed in seeds)] == []
+
+
+def test_changes_spread_over_an_item_are_found(spark, prose):
+    changed = {15: (0, 6, 8), 20: (1, 5, 9, 13, 17), 12: (2, 5, 8), 8: (2, 5), 7: (3,)}
+    items = [(size, prose(50 + size, size, 5000)) for size in changed]
+    rows = []
+    for size, text in items:
+        words = ["changed" if i in changed[size] else w for i, w in enumerate(text.split())]
+        rows.append((size, f"{prose(90 + size, 40, 5000)} {' '.join(words)} {prose(70 + size, 40, 5000)}"))
+    got = find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in got.collect()) == [(n, n, 40) for n in sorted(changed)]
+
+
 @pytest.mark.parametrize("rule", ["first", "last", "most"])
 def test_counts_by_part(spark, tokenizer_dir, rule):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
