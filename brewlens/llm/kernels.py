@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Arrays of a chunk fit the processor cache at this size.
 CHUNK_BYTES = 1 << 17
+#: Units of a long document whose windows are looked at together.
+SLICE_UNITS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _CODES.copy()
@@ -107,9 +109,11 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     """Index of the least value in each window of ``width``; ties go to the last one.
 
     Ranks values by their upper 40 bits, so the choice depends on the window's
-    content alone. Arrays must be shorter than 2^24.
+    content alone. The lower 24 bits hold the place, so longer arrays are an error.
     """
     n = len(values)
+    if n >= 1 << 24:
+        raise ValueError(f"{n} values are too many to tell their places apart")
     if n < width:
         return np.zeros(0, np.int64)
     low = np.uint64((1 << 24) - 1)
@@ -123,7 +127,7 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     return (low - least).view(np.int64)
 
 
-def seed_runs(codes: np.ndarray, offsets: np.ndarray, window: int, seed: int) -> dict[str, np.ndarray]:
+def seed_runs(codes: np.ndarray, offsets: np.ndarray, window: int, seed: int, limit: int = SLICE_UNITS) -> dict[str, np.ndarray]:
     """Group a chunk's windows by their seed.
 
     The seed of a window is its ``seed`` codes with the least hash, so equal
@@ -131,7 +135,20 @@ def seed_runs(codes: np.ndarray, offsets: np.ndarray, window: int, seed: int) ->
     seed form a run. Per run: document index, start of the first window,
     number of windows, hash of the seed, and hash of everything that the run's
     windows cover, with the seed's place in it.
+
+    More than ``limit`` codes are worked through in slices that overlap by
+    ``window - 1``, so every window lies in one of them; a run ends with its slice.
     """
+    limit = max(limit, 2 * window)
+    if len(codes) > limit:
+        parts = []
+        for at in range(0, len(codes) - window + 1, limit - window + 1):
+            end = min(at + limit, len(codes))
+            inner = np.clip(offsets, at, end)
+            part = seed_runs(codes[at:end], inner - at, window, seed, limit)
+            part["start"] += (inner - offsets)[part["doc"]]
+            parts.append(part)
+        return {k: np.concatenate([part[k] for part in parts]) for k in parts[0]}
     n = len(codes) - window + 1
     if n < 1:
         return {k: np.zeros(0, np.uint64 if k in ("seed", "block") else np.int64) for k in ("doc", "start", "count", "seed", "block")}

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from brewlens.llm import kernels as K
 from brewlens.llm.substring_dedup import remove_repeated_passages
 from brewlens.llm.suffix_dedup import remove_repeated_bytes
 
@@ -74,3 +76,25 @@ def test_empty_null_and_repeated_rows(spark, prose):
     df = spark.createDataFrame([(None, t), (1, t), (1, t), (2, None)], "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, len(r.kept)) for r in remove_repeated_bytes(df).collect()) == [(0, len(t)), (1, 0), (1, 0), (2, 0)]
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(df).collect()) == [(0, 0), (1, 0), (1, 0), (2, 0)]
+
+
+def test_slices_of_long_documents_hold_every_window_once():
+    codes = K.byte_codes(np.random.default_rng(1).integers(97, 100, 5000, dtype=np.uint8))
+    offsets = np.array([0, 0, 700, 705, 3900, 3900, 5000])
+
+    def windows(limit):
+        r = K.seed_runs(codes, offsets, 40, 20, limit)
+        return [(d, s + i, seed) for d, s, n, seed in zip(*(r[k].tolist() for k in ("doc", "start", "count", "seed"))) for i in range(n)]
+
+    whole = windows(5000)
+    assert len(whole) == sum(max(0, n - 39) for n in np.diff(offsets))
+    assert windows(97) == windows(1000) == whole
+
+
+def test_places_beyond_16_million_are_told_apart():
+    data = np.random.default_rng(2).integers(0, 256, (1 << 24) + 5000, dtype=np.uint8)
+    data[-1000:] = data[:1000]
+    r = K.seed_runs(K.byte_codes(data), np.array([0, len(data)]), 200, 100)
+    assert r["count"].sum() == len(data) - 199
+    last = r["seed"][r["start"] >= len(data) - 800]
+    assert len(last) and np.isin(last, r["seed"][r["start"] < 1000]).all()
