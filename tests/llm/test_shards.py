@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from brewlens.llm.shards import assign_shards, write_shards
+from brewlens.llm.shards import assign_shards, mixture_shards, write_shards
 
 
 def test_sizes_slots_and_mixture(spark):
@@ -31,3 +31,11 @@ def test_odd_tables(spark, scratch):
     df = spark.createDataFrame([(i, "a", f"t{i}") for i in range(20)], "doc_id bigint, source string, text string")
     write_shards(df, f"{scratch}/shards", 4)
     assert Counter(r.shard for r in spark.read.parquet(f"{scratch}/shards").collect()) == dict.fromkeys(range(4), 5)
+
+
+def test_rows_without_an_id_or_with_the_same_one_keep_their_facts(spark, scratch):
+    rows = [(None, "a", "x"), (None, None, "four"), (1, "a", "xx"), (1, "a", "xxx"), (2, "b", None)]
+    spark.createDataFrame(rows, "doc_id bigint, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = mixture_shards(spark, scratch).collect()
+    assert sorted((r.doc_id or 0, r.size) for r in got) == [(0, 2), (0, 5), (1, 3), (1, 4), (2, 1)]
+    assert len({(r.shard, r.slot) for r in got}) == len(rows)
