@@ -33,3 +33,12 @@ def test_same_as_library(spark, path):
 
 def test_empty_table(spark, path):
     assert decode(encode(spark.createDataFrame([], "doc_id bigint, text string"), path), path).count() == 0
+
+
+def test_last_stage_returns_ids_and_their_text(spark, tokenizer_dir):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "Two  words"), (2, None)], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in corpus_pipeline.to_tokens(spark, docs, "").collect()}
+    assert got[1].ids and got[1].decoded.replace("</w>", "").split() == ["two", "words"]
+    assert (got[2].ids, got[2].decoded) == ([], "")
