@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +22,38 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "most")
 
-_encodings: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
+#: White space this long is cut out before the split pattern sees it; the pattern's matcher nests once for each character of it.
+LONG_SPACE = 10_000
+_LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}")
 
 
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """Encoding and length in bytes of each token, built once per Python worker."""
-    key = hash(ranks)
-    if key not in _encodings:
+class ByteEncoder:
+    """Token ids of texts by a byte-level vocabulary, and the length in bytes of each token (``sizes``)."""
+
+    def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-        sizes = np.zeros(max(table.values()) + 1, np.int64)
+        self.sizes = np.zeros(max(table.values()) + 1, np.int64)
         for token, rank in table.items():
-            sizes[rank] = len(token)
-        _encodings[key] = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
-    return _encodings[key]
+            self.sizes[rank] = len(token)
+        self.split = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self.whole = tiktoken.Encoding("corpus-piece", pat_str="(?s:.+)", mergeable_ranks=table, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_SPACE:
+            return self.split.encode_ordinary(text)
+        tokens, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # the pattern leaves the last white space to what follows it
+            end = space.end() - (space.end() < len(text))
+            tokens += self.split.encode_ordinary(text[at : space.start()]) + self.whole.encode_ordinary(text[space.start() : end])
+            at = end
+        return tokens + self.split.encode_ordinary(text[at:])
+
+
+@lru_cache(1)
+def byte_encoder(ranks: bytes) -> ByteEncoder:
+    """The encoder of a rank file's contents, built once per Python worker."""
+    return ByteEncoder(ranks)
 
 
 def attribute(ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
@@ -70,13 +91,13 @@ def count_tokens(docs: DataFrame, parts: Column, ranks: str, rule: str = "first"
         held = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        encoding, sizes = _encoding(held.value)
+        encoder = byte_encoder(held.value)
         for batch in batches:
             totals, counts, crossing = [], [], []
             for row in batch.column("parts"):
                 texts = [(t.as_py() or "") for t in row.values] if row.is_valid else []
-                tokens = np.array(encoding.encode_ordinary("".join(texts)), np.int64)
-                ends, borders = np.cumsum(sizes[tokens]), np.cumsum([len(t.encode()) for t in texts], dtype=np.int64)
+                tokens = np.array(encoder.encode("".join(texts)), np.int64)
+                ends, borders = np.cumsum(encoder.sizes[tokens]), np.cumsum([len(t.encode()) for t in texts], dtype=np.int64)
                 part = attribute(ends, borders, rule) if len(tokens) else tokens
                 totals.append(len(tokens))
                 counts.append(np.bincount(part, minlength=len(texts)))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlens.llm.decontamination import EQUAL, MASKS, SHORT, SHORT_MASKS, SHORTEST, STRETCH, find_leaks
-from brewlens.llm.token_counts import _encoding, count_tokens
+from brewlens.llm.token_counts import LONG_SPACE, byte_encoder, count_tokens
 
 
 def test_changed_passages_are_found_and_clean_texts_are_not(spark, prose):
@@ -60,7 +60,8 @@ def test_changes_spread_over_an_item_are_found(spark, prose):
 def test_counts_by_part(spark, tokenizer_dir, rule):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
-        encoding, sizes = _encoding(file.read())
+        encoder = byte_encoder(file.read())
+    encoding, sizes = encoder.split, encoder.sizes
     r = random.Random(6)
     alphabet = ["hello", " wor", "ld", "\n", "é", "漢", " ", "", None, "123", "ing"]
     rows = [(i, [r.choice(alphabet) for _ in range(r.randrange(8))]) for i in range(300)] + [(-1, None), (-2, []), (-3, ["a" * 3000])]
@@ -77,3 +78,14 @@ def test_counts_by_part(spark, tokenizer_dir, rule):
             want[{"first": own[0], "last": own[-1], "most": max(sorted(set(own)), key=own.count)}[rule]] += 1
             crossing += len(set(own)) > 1
         assert (row.n_tokens, row.part_tokens, row.n_crossing) == (len(tokens), want, crossing)
+
+
+def test_long_white_space_is_cut_as_the_pattern_would(spark, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        encoder = byte_encoder(file.read())
+    for space in (" " * LONG_SPACE, "\n" * (LONG_SPACE + 1), " \t\u3000" * LONG_SPACE):
+        for text in (space, f"a{space}", f"{space}b", f"a {space}b{space}{space}c, d"):
+            assert encoder.encode(text) == encoder.split.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id int, text string")
+    assert count_tokens(docs, F.array("text"), path).first()["n_tokens"] > 2
