@@ -38,6 +38,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+CONTAINERS = frozenset("div section main td center fieldset form".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
@@ -60,12 +61,13 @@ def _is_apart(name: str, attributes: str, inside: bool, forms: bool) -> bool:
     return not MARKS.isdisjoint(words) or "header" in words and not inside and words.isdisjoint({"article", "post", "entry", "content"})
 
 
-def text_lines(html: str, forms: bool = False) -> list[tuple[str, int, bool, bool]]:
-    """Lines of a page: text, characters outside links, whether in an article, whether a main heading.
+def text_lines(html: str, forms: bool = False) -> list[tuple[str, int, bool, bool, int]]:
+    """Lines of a page: text, characters outside links, whether in an article, whether a main heading, number of the container.
 
     Elements apart from the article leave ``WINDOW`` empty lines, unless they stand within it.
     """
-    lines: list[tuple[str, int, bool, bool]] = []
+    lines: list[tuple[str, int, bool, bool, int]] = []
+    containers, numbered = [0], 0  # open containers by number; the page itself is 0
     parts: list[str] = []
     linked = articles = 0  # characters of links in this line; articles open here
     in_link = heading = False
@@ -76,7 +78,7 @@ def text_lines(html: str, forms: bool = False) -> list[tuple[str, int, bool, boo
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(len(text) - linked, 0), articles > 0, heading))
+            lines.append((text, max(len(text) - linked, 0), articles > 0, heading, containers[-1]))
         parts.clear()
         linked = 0
 
@@ -110,13 +112,18 @@ def text_lines(html: str, forms: bool = False) -> list[tuple[str, int, bool, boo
             in_link = not closing
         if name == "article":
             articles = max(articles - 1, 0) if closing else articles + 1
+        if closing and name in CONTAINERS and len(containers) > 1:
+            containers.pop()
         if not closing and name not in VOID and _is_apart(name, tag["attributes"] or "", articles > (name == "article"), forms):
             end_line()
             apart, depth, within = name, 1, articles > (name == "article")
             if name == "article":
                 articles -= 1
             if not within:
-                lines += [("", 0, False, False)] * WINDOW
+                lines += [("", 0, False, False, -1)] * WINDOW
+        elif not closing and name in CONTAINERS:
+            numbered += 1
+            containers.append(numbered)
     if not apart:
         parts.append(html[at:])
     end_line()
@@ -130,10 +137,10 @@ def main_text(html: str | None) -> str:
     count; elsewhere the text of links doesn't. An article begins with its main heading if it has one.
     """
     lines = text_lines(html or "")
-    if not any(size for _, size, _, _ in lines):
+    if not any(size for _, size, *_ in lines):
         lines = text_lines(html or "", forms=True)  # a page that lies in a form as a whole
-    marked = any(inside for _, _, inside, _ in lines)
-    sizes = [(len(text) if inside else 0) if marked else size for text, size, inside, _ in lines]
+    marked = any(inside for _, _, inside, *_ in lines)
+    sizes = [(len(text) if inside else 0) if marked else size for text, size, inside, *_ in lines]
     sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
     surge = SURGE * max(sums, default=0)
     surges = [i for i, s in enumerate(sums) if s and s >= surge]
@@ -142,8 +149,12 @@ def main_text(html: str | None) -> str:
     first, last = surges[0], surges[-1]
     while first and sums[first - 1] and sizes[first - 1]:  # back to where the text began to rise
         first -= 1
-    while last + 1 < len(sums) and sums[last + 1]:  # on to the dive
-        last += 1
+    within = 0
+    for i in range(last, len(sums)):  # on to the dive, and past it where the text's own container goes on
+        if i <= last + 1 and sums[i]:
+            last, within = i, lines[i][4] if lines[i][0] else within
+        elif within and lines[i][4] == within and sizes[i]:
+            last = i
     headed = next((i for i in range(first, last + 1) if lines[i][3] and not marked), first)
     kept = [lines[i][0] for i in range(headed, last + 1) if lines[i][0] and (sizes[i] or not marked)]
     return "\n".join(kept)
