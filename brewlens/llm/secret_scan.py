@@ -7,6 +7,7 @@ of the character that enters and the one that leaves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -84,28 +85,44 @@ def _matches(text: Column, pattern: str, value: int, rank: int, kind: str, keep:
 
 
 def highest_entropy(text: Column, window: int) -> Column:
-    """Highest Shannon entropy, in bits a character, of any ``window`` characters of a string at least that long."""
-
-    def weight(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(F.lit(0.0))
-
-    def count(part: Column, char: Column) -> Column:
-        return F.char_length(part) - F.char_length(F.replace(part, char, F.lit("")))
-
-    def slide(state: Column, i: Column) -> Column:
-        enters = F.substr(text, i, F.lit(1))
-        full = i > window
-        leaves = F.substr(text, F.greatest(i - window, F.lit(1)), F.lit(1))
-        before = F.substr(text, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        out = count(before, leaves)
-        # without the character that leaves, then with the one that enters
-        total = state["total"] - F.when(full, weight(out) - weight(out - 1)).otherwise(0.0)
-        has = count(before, enters) - F.when(full & (enters == leaves), 1).otherwise(0)
-        total = total + weight(has + 1) - weight(has)
-        return F.struct(total.alias("total"), F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(text)), start, slide, lambda s: F.log2(F.lit(window)) - s["least"] / window)
+    """Highest Shannon entropy, in bits a character, of any ``window`` characters of an ASCII string at least that long.
+
+    The counts are kept as a string: its n-th character's code is the number of
+    times that the n-th character of ASCII is in the window. So a step takes the
+    same time wherever the window is.
+    """
+
+    # growth of n * log2(n) from each n to the next
+    growth = F.array(*(F.lit((n + 1) * math.log2(n + 1) - (n and n * math.log2(n))) for n in range(window)))
+
+    def count(counts: Column, char: Column) -> Column:
+        return F.ascii(F.substr(counts, F.ascii(char) + 1, F.lit(1))) - 1
+
+    def put(counts: Column, char: Column, n: Column) -> Column:
+        return F.overlay(counts, F.char(n + 1), F.ascii(char) + 1)
+
+    def slide(chars: Column) -> Column:
+        def leave(state: Column, i: Column) -> Column:
+            # the first characters enter a window that isn't full yet
+            char = F.get(chars, i - window)
+            n = count(state["counts"], char)
+            gone = F.struct((state["total"] - F.get(growth, n - 1)).alias("total"), put(state["counts"], char, n - 1).alias("counts"))
+            return F.when(i >= window, gone).otherwise(F.struct(state["total"].alias("total"), state["counts"].alias("counts")))
+
+        def step(state: Column, i: Column) -> Column:
+            def enter(left: Column) -> Column:
+                char = F.get(chars, i)
+                n = count(left["counts"], char)
+                total = left["total"] + F.get(growth, n)
+                least = F.when(i >= window - 1, F.least(state["least"], total)).otherwise(state["least"])
+                return F.struct(total.alias("total"), least.alias("least"), put(left["counts"], char, n + 1).alias("counts"))
+
+            return _let(leave(state, i), enter)
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(1e9).alias("least"), F.lit("\x01" * 128).alias("counts"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), start, step, lambda s: F.log2(F.lit(window)) - s["least"] / window)
+
+    return _let(F.split(text, ""), slide)
 
 
 def _random(value: Column) -> Column:
