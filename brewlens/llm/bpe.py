@@ -15,6 +15,8 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -23,8 +25,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Encoded words, and pairs of tokens, that a Python worker remembers before it starts anew.
-REMEMBERED = 60_000
+#: Encoded words, and pairs of tokens, that a task remembers; beyond that the older half is forgotten.
+REMEMBERED = 150_000
 _END = "\n"  # stands for the end-of-word mark; the byte alphabet has no line feed
 _CONTROL = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space, the tokenizer does not
 
@@ -36,6 +38,13 @@ def _byte_alphabet() -> list[str]:
     return [chr(b) if b in plain else chr(next(moved)) for b in range(256)]
 
 
+def _forget(remembered: dict) -> None:
+    """Make room for new entries."""
+    if len(remembered) >= REMEMBERED:
+        for key in list(islice(remembered, REMEMBERED // 2)):
+            del remembered[key]
+
+
 class WordEncoder(dict):
     """White-space separated pieces of text to their token ids, as bytes of uint16 or uint32."""
 
@@ -43,6 +52,7 @@ class WordEncoder(dict):
         model = json.loads(definition)
         vocabulary, suffix = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
+        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.kind = np.uint16 if max([*vocabulary.values(), *self.special.values()]) < 1 << 16 else np.uint32
         self.code = "H" if self.kind is np.uint16 else "I"
         self.pieces = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
@@ -113,8 +123,7 @@ class WordEncoder(dict):
                     pair = before << 20 | token
                     good = fits.get(pair)
                     if good is None:
-                        if len(fits) >= REMEMBERED:
-                            fits.clear()
+                        _forget(fits)
                         good = fits[pair] = self.apart(before, token)
                     if good:
                         break
@@ -137,8 +146,7 @@ class WordEncoder(dict):
     def word(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
+            _forget(self.words)
             plain = word if word.isascii() and word.isprintable() else "".join([self.bytes[b] for b in word.encode()])
             found = array(self.code, self.encode_word(plain + _END)).tobytes()
             if len(word) < 200:
@@ -159,14 +167,13 @@ class WordEncoder(dict):
             out = self.word(plain)
         else:
             out = b"".join([self.word(word) for word in self.pieces.findall(plain)])
-        if len(self) >= REMEMBERED:
-            self.clear()
+        _forget(self)
         if len(piece) < 200:
             self[piece] = out
         return out
 
     def encode(self, text: str) -> np.ndarray:
-        parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text) if "<|" in text else [text]
+        parts = self.specials.split(text) if self.special and self.specials.search(text) else [text]
         out = []
         for part in parts:
             if part in self.special:
@@ -177,15 +184,10 @@ class WordEncoder(dict):
         return np.frombuffer(b"".join(out), self.kind)
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
+@lru_cache(1)
 def _encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker, whatever the number of batches."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(definition)
-    return _encoders[key]
+    """The encoder that the batches of a task share; it is let go with the task."""
+    return WordEncoder(definition)
 
 
 def _definition(path: str) -> str:
@@ -195,8 +197,11 @@ def _definition(path: str) -> str:
 
 def _by_batch(df: DataFrame, schema: str, step: Callable) -> DataFrame:
     def run(batches):
-        for batch in batches:
-            yield step(batch)
+        try:
+            for batch in batches:
+                yield step(batch)
+        finally:
+            _encoder.cache_clear()
 
     return df.mapInArrow(run, schema)
 
@@ -228,21 +233,16 @@ def decode(tokens: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: s
     All token texts lie in one byte string; a table of offsets finds each by
     its id. Null ids give an empty text; ids outside the vocabulary are an error.
     """
-    definition = tokens.sparkSession.sparkContext.broadcast(_definition(tokenizer))
-    tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def table():
-        if 0 not in tables:
-            model = json.loads(definition.value)
-            names = dict(model["model"]["vocab"]) | {t["content"]: t["id"] for t in model["added_tokens"]}
-            texts = [b""] * (max(names.values()) + 1)
-            for name, i in names.items():
-                texts[i] = name.encode() + b" "
-            tables[0] = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
-        return tables[0]
+    model = json.loads(_definition(tokenizer))
+    names = dict(model["model"]["vocab"]) | {t["content"]: t["id"] for t in model["added_tokens"]}
+    spelled = [b""] * (max(names.values()) + 1)
+    for name, i in names.items():
+        spelled[i] = name.encode() + b" "
+    # as large as the vocabulary, whatever the number of rows
+    table = tokens.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])))
 
     def step(batch):
-        data, offsets = table()
+        data, offsets = table.value
         texts = []
         for ids in batch.column("ids"):
             ids = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
