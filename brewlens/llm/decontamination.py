@@ -26,8 +26,13 @@ SHORT = 15
 STRETCH = 20
 #: ... in which this share of the words is equal.
 EQUAL = 0.75
-#: Items of fewer words are too short to tell a leak.
+#: Items of fewer words are only found unchanged, as a whole.
 SHORTEST = 7
+#: Masks by the number of words of the items they are for: fewest, one more than the most, masks.
+SIZES = (
+    (SHORT, 1 << 62, MASKS), (SHORTEST, SHORT, SHORT_MASKS),
+    *((words, words + 1, ("1" * words,)) for words in range(1, SHORTEST)),
+)
 #: Words around a hit that may belong to the same leak.
 REACH = 256
 
@@ -71,7 +76,7 @@ def best_stretch(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, i
         return 0, 0, 0.0
     equal = np.append(0, np.cumsum(text[low:high] == item[low - shift : high - shift]))
     share = (equal[width:] - equal[:-width]) / width
-    good = np.flatnonzero(share >= EQUAL)
+    good = np.flatnonzero(share >= (EQUAL if len(item) >= SHORTEST else 1))
     return (low + int(good[0]), low + int(good[-1]) + width, float(share.max())) if len(good) else (0, 0, 0.0)
 
 
@@ -82,8 +87,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ids, first_word and end_word of the passage in the document, and equal, the best
     share of equal words in a stretch. Clean documents have no row.
 
-    Items of fewer than seven words are too short to tell a leak and are not
-    sought. Rows with a null id or text take no part, repeated rows count once,
+    Items of fewer than seven words are found where a document holds them unchanged. Items
+    without words are in no document. Rows with a null id or text take no part, repeated rows count once,
     other columns are ignored, and an empty table on either side gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
@@ -97,17 +102,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         out = []
         for ids, words, of in _words(batch):
             size = np.diff(of)
-            for short, masks in ((False, MASKS), (True, SHORT_MASKS)):
+            for group, (fewest, end, masks) in enumerate(SIZES):
                 for at, seed in _seeds(words, of, masks):
                     doc = np.searchsorted(of, at, side="right") - 1
-                    k = (size[doc] >= SHORTEST) & ((size[doc] < SHORT) == short)
+                    k = (size[doc] >= fewest) & (size[doc] < end)
                     at, seed, doc = at[k], seed[k], doc[k]
-                    out.append(pa.record_batch([pa.array(ids[doc]), pa.array(at - of[doc]), signed(seed), pa.array(np.full(len(at), short))], ["item", "item_at", "key", "short"]))
+                    out.append(pa.record_batch([pa.array(ids[doc]), pa.array(at - of[doc]), signed(seed), pa.array(np.full(len(at), group, np.int32))], ["item", "item_at", "key", "size_group"]))
         return out
 
-    sought = map_batches(items, item_seeds, "item bigint, item_at bigint, key bigint, short boolean").checkpoint()
+    sought = map_batches(items, item_seeds, "item bigint, item_at bigint, key bigint, size_group int").checkpoint()
     marks = key_filter(sought.select("key"))
-    masks = MASKS + SHORT_MASKS if sought.where("short").take(1) else MASKS
+    masks = tuple(m for row in sought.select("size_group").distinct().collect() for m in SIZES[row.size_group][2])
 
     def hits(batch):
         """Stretches of documents around possible hits, with the seeds found in them."""

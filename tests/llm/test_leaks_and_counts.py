@@ -37,6 +37,14 @@ def test_changed_passages_are_found_and_clean_texts_are_not(spark, prose):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_very_short_items_are_found_unchanged_only(spark):
+    items = spark.createDataFrame([(1, "Name the tea"), (2, "a b c d"), (3, "only"), (4, " "), (5, "one two three four five six")], "item_id int, text string")
+    texts = ["please name THE tea now", "name a tea", "a b c", "x a b c d a b c d", "not only", "one two three five five six", "name the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.end_word) for r in find_leaks(docs, items).collect()}
+    assert got == {(0, 1, 1, 4), (3, 2, 1, 9), (4, 3, 1, 2)}
+
+
 @pytest.mark.parametrize("size", range(SHORTEST, STRETCH + 1))
 def test_masks_find_every_allowed_change(size):
     masks = SHORT_MASKS if size < SHORT else MASKS
