@@ -160,6 +160,24 @@ def cv_metrics(scores: DataFrame) -> DataFrame:
     return out
 
 
+def curve(scores: DataFrame) -> DataFrame:
+    """ROC and precision-recall points: one row for each distinct probability, taken as threshold.
+
+    Members with equal probabilities are contacted together. Running counts over the distinct
+    probabilities give the numbers above each threshold.
+    """
+    found = scores.groupBy("proba").agg(F.count(F.lit(1)).alias("members"), F.sum("churn").cast("bigint").alias("churned"))
+    highest_first = [F.desc("proba")]
+    ranked, members = with_rank_offsets(found, highest_first, weight="members", name="members_above")
+    ranked, churned = with_rank_offsets(ranked, highest_first, weight="churned", name="churned_above")
+    contacted, hits = F.col("members_above") + F.col("members"), F.col("churned_above") + F.col("churned")
+    return ranked.select(F.col("proba").alias("threshold"), contacted.alias("contacted"), hits.alias("hits")).select(
+        "*", (F.col("hits") / F.col("contacted")).alias("precision"),
+        F.try_divide(F.col("hits").cast("double"), F.lit(float(churned))).alias("recall"),
+        F.try_divide((F.col("contacted") - F.col("hits")).cast("double"), F.lit(float(members - churned))).alias("fpr"),
+    )
+
+
 def importance(members: DataFrame, trees: int = TREES) -> DataFrame:
     """Feature importances of one model fitted on all labelled members."""
     spark = members.sparkSession

@@ -17,6 +17,8 @@ from brewlens.sources.ingest import SALES_CTE
 HORIZON = 3
 MIN_MONTHS = 3
 Z_95 = 1.96
+#: Cups by which an actual value may miss the band through rounding alone.
+NEAR_MISS = 1e-6
 
 
 def fitted_history(sales: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -89,6 +91,47 @@ def seasonal_peak(sales: DataFrame) -> DataFrame:
     return fit.select("slope", "intercept", "rstd", F.col("peak_month").cast("int"))
 
 
+def backtest(sales: DataFrame, by: list[str]) -> DataFrame:
+    """Forecasts made from every past month of every series, beside what was sold.
+
+    A fit needs only sums over the months up to its origin, so running windows
+    give the fits of all origins at once. The seasonal term of a month comes
+    from the same calendar month of earlier years, all of which lie before the origin.
+    """
+    monthly = sales.groupBy(*by, "month").agg(F.sum("quantity").cast("bigint").alias("actual"))
+    in_order = Window.partitionBy(*by).orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    years_before = Window.partitionBy(*by, F.substring("month", 6, 2)).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    series = monthly.withColumn("idx", F.row_number().over(in_order) - 1).withColumn("number", number)
+    squares = F.regr_syy("actual", "idx").over(so_far) - F.regr_slope("actual", "idx").over(so_far) * F.regr_sxy("actual", "idx").over(so_far)
+    fits = series.withColumn("fit", F.struct(
+        F.col("month").alias("origin"), F.col("number").alias("number"), F.col("idx").alias("idx"),
+        F.regr_slope("actual", "idx").over(so_far).alias("slope"), F.regr_intercept("actual", "idx").over(so_far).alias("intercept"),
+        F.sqrt(F.greatest(squares, F.lit(0.0)) / F.greatest(F.lit(1), F.col("idx") - 1)).alias("rstd"),
+    ))
+    # the origins of a month's forecasts are among the months just before it
+    origins = F.array(*(F.lag("fit", k).over(in_order) for k in range(1, HORIZON + 1)))
+    made = fits.select(
+        *by, "month", "actual", "number", origins.alias("fits"),
+        F.avg("actual").over(years_before).alias("usual"), F.avg("idx").over(years_before).alias("usual_idx"),
+    ).select("*", F.explode("fits").alias("o"))
+    horizon = (F.col("number") - F.col("o.number")).cast("int")
+    trend = F.col("o.intercept") + F.col("o.slope") * (F.col("o.idx") + horizon)
+    season = F.coalesce(F.col("usual") - F.col("o.intercept") - F.col("o.slope") * F.col("usual_idx"), F.lit(0.0))
+    band = Z_95 * F.col("o.rstd")
+    value, actual = F.col("forecast"), F.col("actual")
+    return (
+        made.where((F.col("o.idx") >= MIN_MONTHS - 1) & (horizon <= HORIZON))
+        .select(*by, "o.origin", "month", horizon.alias("horizon"), (trend + season).alias("forecast"), band.alias("band"), "actual")
+        .select(
+            *by, "origin", "month", "horizon", "forecast", (value - F.col("band")).alias("lower"), (value + F.col("band")).alias("upper"), "actual",
+            F.when(actual != 0, 100 * F.abs(value - actual) / actual).alias("ape"),
+            (F.abs(value - actual) <= F.col("band") + NEAR_MISS).alias("inside"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 def _history_sql(keys: str) -> str:
@@ -134,3 +177,21 @@ SEASONAL_PEAK_SQL = _history_sql("") + (
     "(SELECT any_value(rstd) FROM hist) AS rstd, cal::INTEGER AS peak_month FROM pc "
     "ORDER BY s DESC, fi LIMIT 1"
 )
+
+# every origin fitted on its own months
+FORECAST_BACKTEST_SQL = SALES_CTE + (
+    ", mo AS (SELECT city, month, sum(quantity)::BIGINT AS qty, (month || '-01')::DATE AS d FROM sales GROUP BY ALL), "
+    "pts AS (SELECT o.city, o.month AS origin, o.d AS od, h.month, h.d, h.qty, "
+    "row_number() OVER (PARTITION BY o.city, o.month ORDER BY h.month) - 1 AS idx, count(*) OVER (PARTITION BY o.city, o.month) AS n "
+    "FROM mo o JOIN mo h ON h.city = o.city AND h.month <= o.month), "
+    "fit AS (SELECT city, origin, od, n, regr_slope(qty, idx) AS b, regr_intercept(qty, idx) AS a FROM pts WHERE n >= 3 GROUP BY ALL), "
+    "det AS (SELECT p.city, p.origin, month(p.d) AS cal, p.qty - a - b * p.idx AS r FROM pts p JOIN fit USING (city, origin)), "
+    "sp AS (SELECT city, origin, sqrt(sum(r * r)) AS s FROM det GROUP BY ALL), "
+    "se AS (SELECT city, origin, cal, avg(r) AS season FROM det GROUP BY ALL), "
+    "f AS (SELECT fit.city, fit.origin, t.month, k::INTEGER AS horizon, a + b * (n - 1 + k) + coalesce(season, 0) AS forecast, "
+    "1.96 * s / sqrt(greatest(1, n - 2)) AS band, t.qty AS actual FROM fit CROSS JOIN range(1, 4) h(k) "
+    "JOIN mo t ON t.city = fit.city AND t.d = (od + k * INTERVAL 1 MONTH)::DATE JOIN sp ON sp.city = fit.city AND sp.origin = fit.origin "
+    "LEFT JOIN se ON se.city = fit.city AND se.origin = fit.origin AND se.cal = month(t.d)) "
+    "SELECT city, origin, month, horizon, forecast, forecast - band AS lower, forecast + band AS upper, actual, "
+    "CASE WHEN actual <> 0 THEN 100 * abs(forecast - actual) / actual END AS ape, abs(forecast - actual) <= band + 0.000001 AS inside FROM f"
+)

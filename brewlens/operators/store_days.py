@@ -66,6 +66,28 @@ def campaign_effect(sales: DataFrame) -> DataFrame:
     return ranked.select("campaign", "avg_qty", "revenue", "days", (F.col("pos") + 1).cast("int").alias("rank"))
 
 
+def campaign_uplift(sales: DataFrame) -> DataFrame:
+    """Per campaign, cups of its store-days against the same stores' campaign-free days of the month.
+
+    A store-day ran every campaign found on its rows. Days of a store without
+    any campaign-free day that month are counted but not compared.
+    """
+    units = sales.groupBy("store_id", "date").agg(
+        F.min("month").alias("month"), F.sum("quantity").alias("cups"),
+        F.collect_set(F.when(F.col("campaign") != "", F.col("campaign"))).alias("campaigns"),
+    )
+    free = F.when(F.size("campaigns") == 0, F.col("cups"))
+    units = units.withColumn("base", F.avg(free).over(Window.partitionBy("store_id", "month")))
+    matched = F.col("base").isNotNull()
+    per_campaign = units.select("store_id", "cups", "base", F.explode("campaigns").alias("campaign")).groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("days"), F.count("base").alias("matched_days"),
+        F.count_distinct(F.when(matched, F.col("store_id"))).alias("stores"),
+        F.avg(F.when(matched, F.col("cups"))).alias("avg_qty"), F.avg("base").alias("base_qty"),
+    )
+    uplift = F.col("avg_qty") - F.col("base_qty")
+    return per_campaign.select("*", uplift.alias("uplift"), F.when(F.col("base_qty") != 0, 100 * uplift / F.col("base_qty")).alias("uplift_pct"))
+
+
 def holiday_effect(sales: DataFrame) -> DataFrame:
     """Mean store-day cups and revenue per holiday flag value."""
     units = sales.groupBy("store_id", "date", "is_holiday").agg(
@@ -221,3 +243,13 @@ STOREDAY_GROUP_MEANS_SQL = STOREDAY_WEIGHTED_CTE + (
     "SELECT 'campaign', campaign, qty FROM wd UNION ALL "
     "SELECT 'disc', CAST(disc AS VARCHAR), qty FROM wd) GROUP BY dimension, value"
 )
+
+CAMPAIGN_UPLIFT_SQL = SALES_CTE + (
+    ", u AS (SELECT store_id, date, month, sum(quantity) AS q, bool_and(campaign = '') AS free FROM sales GROUP BY ALL), "
+    "b AS (SELECT store_id, month, avg(q) AS base FROM u WHERE free GROUP BY ALL), "
+    "r AS (SELECT DISTINCT store_id, date, campaign FROM sales WHERE campaign <> ''), "
+    "a AS (SELECT campaign, count(*)::BIGINT AS days, count(base)::BIGINT AS matched_days, "
+    "count(DISTINCT r.store_id) FILTER (WHERE base IS NOT NULL)::BIGINT AS stores, avg(q) FILTER (WHERE base IS NOT NULL) AS avg_qty, "
+    "avg(base) AS base_qty FROM r JOIN u USING (store_id, date) LEFT JOIN b USING (store_id, month) GROUP BY campaign) "
+    "SELECT *, avg_qty - base_qty AS uplift, 100 * (avg_qty - base_qty) / nullif(base_qty, 0) AS uplift_pct FROM a"
+)

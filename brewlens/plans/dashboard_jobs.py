@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.operators import anomaly, basket, churn, insights
+from brewlens.operators import anomaly, basket, churn, cube, demand, insights, spelling
 from brewlens.operators import elasticity as el
 from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
@@ -114,6 +114,14 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str, flt: SalesFilter
     return totals.approx_distinct_orders(filtered_sales(spark, data_dir, flt))
 
 
+def filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.filter_cube(ingested_sales(spark, data_dir))
+
+
+def conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling.conformed_sales(ingested_sales(spark, data_dir))
+
+
 # ---------------------------------------------------------------- store-day comparisons
 
 def store_days(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
@@ -128,6 +136,14 @@ def campaign_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FI
     return sd.campaign_effect(filtered_sales(spark, data_dir, flt))
 
 
+def campaign_uplift(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return sd.campaign_uplift(filtered_sales(spark, data_dir, flt))
+
+
+def demand_drivers(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return demand.demand_drivers(filtered_sales(spark, data_dir, flt))
+
+
 def holiday_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return sd.holiday_effect(filtered_sales(spark, data_dir, flt))
 
@@ -203,6 +219,10 @@ def forecast_by_city(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_F
     return fc.forecast(filtered_sales(spark, data_dir, flt), by=["city"])
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return fc.backtest(filtered_sales(spark, data_dir, flt), by=["city"])
+
+
 def forecast_history(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return fc.forecast_history(filtered_sales(spark, data_dir, flt))
 

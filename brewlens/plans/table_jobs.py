@@ -7,16 +7,19 @@ so every executor can reach them and no machine-local path is used.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewlens.operators import churn, feed_health, rfm
+from brewlens.operators import churn, feed_health, order_history, rfm
 from brewlens.session import checkpoint_dir
 from brewlens.sources import ingest
-from brewlens.sources.raw import read_member_profiles, read_order_lines
+from brewlens.sources.raw import (
+    read_member_profiles, read_member_profiles_csv, read_order_lines, read_order_lines_csv, read_table,
+)
 from brewlens.sources.tables import ingested_sales
 
 
@@ -45,6 +48,20 @@ def ingest_order_lines(spark: SparkSession, data_dir: str, store_dir: str | None
     return ingest.read_sales_table(spark, sales_dir)
 
 
+def ingest_csv_exports(spark: SparkSession, lines: str, members: str, store_dir: str | None = None) -> DataFrame:
+    """Load sales and members from headed CSV exports at two paths; return the written sales rows.
+
+    Both tables replace earlier ones. Without a member export the members table is empty.
+    """
+    store = store_dir or scratch_folder(spark, "csv-ingest")
+    sales_dir = os.path.join(store, "sales")
+    counts = ingest.ingest_order_lines(read_order_lines_csv(spark, lines), sales_dir, os.path.join(store, "sales_quarantine"))
+    _report(counts, os.path.join(store, "sales_ingest_counts"), "order-line ingest")
+    counts = ingest.ingest_member_profiles(read_member_profiles_csv(spark, members), os.path.join(store, "members"))
+    _report(counts, os.path.join(store, "members_ingest_counts"), "member ingest")
+    return ingest.read_sales_table(spark, sales_dir)
+
+
 def ingest_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reject_counts(read_order_lines(spark, data_dir))
 
@@ -109,3 +126,12 @@ def churn_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.baseline(ingest.load_members(spark, data_dir))
+
+
+def churn_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.curve(churn.cv_scores(ingest.load_members(spark, data_dir)))
+
+
+def member_profiles_from_orders(spark: SparkSession, data_dir: str, cutoff: dt.date = order_history.CUTOFF) -> DataFrame:
+    tables = (read_table(spark, data_dir, name) for name in ("customer", "orders", "lineitem", "nation"))
+    return order_history.member_profiles(*tables, cutoff=cutoff)

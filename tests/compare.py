@@ -9,7 +9,7 @@ import decimal
 
 import duckdb
 
-TABLES = ["order_lines", "member_profiles", "city_coords"]
+TABLES = ["order_lines", "member_profiles", "city_coords", "customer", "orders", "lineitem", "nation"]
 
 
 class Result:
