@@ -33,6 +33,7 @@ TREES = 120
 DEPTH = 3
 LEARNING_RATE = 0.1
 SEED = 42
+SCORES = "member_id bigint, fold int, churn int, proba double, pred int"
 
 
 def labelled(members: DataFrame) -> DataFrame:
@@ -90,9 +91,7 @@ def cv_scores(members: DataFrame, trees: int = TREES) -> DataFrame:
     spark = members.sparkSession
     folded, n = with_folds(members)
     if n < MIN_MEMBERS:
-        return spark.createDataFrame(
-            [], "member_id bigint, fold int, churn int, proba double, pred int"
-        )
+        return spark.createDataFrame([], SCORES)
     data = _assembled(folded, keep=("fold",)).persist()
 
     def fit_and_score(f: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CUTOFF = dt.date(2001, 2, 1)
@@ -61,6 +61,46 @@ def member_profiles(customers: DataFrame, orders: DataFrame, lines: DataFrame, n
     )
 
 
+def repeat_purchase_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, followed month by month to the latest order.
+
+    Each customer's months are reduced to one row first; a customer repeats from
+    the month of the second order on. Months without orders have rows too.
+    """
+    dated = dated_orders(orders).withColumn("month", _month_number(F.col("day")))
+    months = dated.groupBy("o_custkey", "month").agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue"))
+    whole = Window.partitionBy("o_custkey")
+    so_far = F.sum("orders").over(whole.orderBy("month"))
+    months = months.withColumn("first", F.min("month").over(whole)).withColumn("begins", (so_far >= 2) & (so_far - F.col("orders") < 2))
+    cells = months.groupBy("first", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.count(F.when(F.col("begins"), 1)).alias("begun"), F.sum("revenue").alias("revenue")
+    )
+    # from here on there is a row for each pair of months at most
+    latest = cells.agg(F.max("month")).first()[0]
+    grid = cells.where("month = first").select(
+        "first", F.col("active").alias("customers"), F.explode(F.sequence("first", F.lit(latest).cast("int"))).alias("month")
+    )
+    filled = grid.join(cells, ["first", "month"], "left").fillna(0, ["active", "begun", "revenue"])
+    repeated = F.sum("begun").over(Window.partitionBy("first").orderBy("month"))
+    year, month = F.floor((F.col("first") - 1) / 12), (F.col("first") - 1) % 12 + 1
+    return filled.select(
+        F.format_string("%04d-%02d", year, month).alias("cohort"), (F.col("month") - F.col("first")).cast("int").alias("age"),
+        "customers", "active", repeated.alias("repeated"), (F.col("active") / F.col("customers")).alias("retention"), "revenue",
+    ).withColumn("repeat_rate", 100 * F.col("repeated") / F.col("customers"))
+
+
+REPEAT_PURCHASE_COHORTS_SQL = (
+    "WITH o AS (SELECT o_custkey AS c, date_trunc('month', o_orderdate)::DATE AS m, coalesce(o_totalprice, 0) AS p FROM orders "
+    "WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL), f AS (SELECT c, min(m) AS f FROM o GROUP BY c), "
+    "g AS (SELECT f, count(*) AS customers, unnest(generate_series(f, (SELECT max(m) FROM o), INTERVAL 1 MONTH))::DATE AS m FROM f GROUP BY f), "
+    "s AS (SELECT c, f, m, p, row_number() OVER (PARTITION BY c ORDER BY m) AS k FROM o JOIN f USING (c)) "
+    "SELECT strftime(g.f, '%Y-%m') AS cohort, date_diff('month', g.f, g.m)::INTEGER AS age, any_value(customers)::BIGINT AS customers, "
+    "count(DISTINCT c) FILTER (WHERE s.m = g.m)::BIGINT AS active, count(*) FILTER (WHERE k = 2)::BIGINT AS repeated, "
+    "count(DISTINCT c) FILTER (WHERE s.m = g.m) / any_value(customers) AS retention, "
+    "100 * count(*) FILTER (WHERE k = 2) / any_value(customers) AS repeat_rate, coalesce(sum(p) FILTER (WHERE s.m = g.m), 0) AS revenue "
+    "FROM g LEFT JOIN s ON s.f = g.f AND s.m <= g.m GROUP BY g.f, g.m"
+)
+
 MEMBER_PROFILES_SQL = (
     "WITH o AS (SELECT *, o_orderdate::DATE AS day FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL), "
     "h AS (SELECT * FROM o WHERE day < DATE '2001-02-01'), "

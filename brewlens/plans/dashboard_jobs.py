@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.operators import anomaly, basket, churn, cube, demand, insights, spelling
+from brewlens.operators import anomaly, basket, bridge, churn, cube, demand, insights, spelling
 from brewlens.operators import elasticity as el
 from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
@@ -19,7 +19,7 @@ from brewlens.operators import rfm, tiers, totals, welch
 from brewlens.operators.filters import NO_FILTER, SalesFilter, apply_filter, prefilter_raw
 from brewlens.sources.ingest import load_members, sales_from_raw
 from brewlens.sources.raw import read_city_coords, read_order_lines
-from brewlens.sources.tables import ingested_sales
+from brewlens.sources.tables import churn_scores, ingested_sales
 
 
 def filtered_sales(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
@@ -195,6 +195,14 @@ def basket_rules_by_month(spark: SparkSession, data_dir: str, flt: SalesFilter =
     return basket.basket_rules(filtered_sales(spark, data_dir, flt), by=["month"])
 
 
+def bundle_rules(spark: SparkSession, data_dir: str, min_support: float = 0.001) -> DataFrame:
+    return basket.bundle_rules(ingested_sales(spark, data_dir), min_support)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return bridge.revenue_bridge(filtered_sales(spark, data_dir, flt))
+
+
 def lift_extremes(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return basket.lift_extremes(filtered_sales(spark, data_dir, flt))
 
@@ -311,13 +319,13 @@ def insights_report(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FI
 # ---------------------------------------------------------------- whole page
 
 def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFrame,
-                      members: DataFrame, coords: DataFrame) -> dict[str, DataFrame]:
+                      members: DataFrame, coords: DataFrame, scores: DataFrame) -> dict[str, DataFrame]:
     """Every dashboard output for one filter setting, by name.
 
     ``sales`` is the filtered sales rows, ``all_sales`` the unfiltered ones
     (the filter choices ignore the filter) and ``map_sales`` the rows
-    filtered by category and month only (the map keeps every city). The churn
-    models are fitted here, once for all outputs, which takes longer than the rest.
+    filtered by category and month only (the map keeps every city). ``scores`` are
+    the members' churn scores; the model behind the importances is fitted here.
     """
     store_day_rows = sd.store_days(sales)
     return {
@@ -350,7 +358,7 @@ def dashboard_outputs(sales: DataFrame, all_sales: DataFrame, map_sales: DataFra
         "seasonal_peak": fc.seasonal_peak(sales),
         "insights": insights.insights_report(sales, store_day_rows),
         "rfm_summary": rfm.rfm_summary(members),
-        "churn_cv_metrics": churn.cv_metrics(churn.cv_scores(members)),
+        "churn_cv_metrics": churn.cv_metrics(scores),
         "churn_importance": churn.importance(members),
         "churn_baseline": churn.baseline(members),
     }
@@ -365,7 +373,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, flt: SalesFilter = NO
     all_sales = ingested_sales(spark, data_dir)
     outputs = dashboard_outputs(
         apply_filter(all_sales, flt), all_sales, apply_filter(all_sales, flt.only("category", "month")),
-        load_members(spark, data_dir), read_city_coords(spark, data_dir),
+        load_members(spark, data_dir), read_city_coords(spark, data_dir), churn_scores(spark, data_dir),
     )
     out = None
     for name, df in outputs.items():

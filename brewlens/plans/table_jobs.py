@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewlens.operators import churn, feed_health, order_history, rfm
 from brewlens.session import checkpoint_dir
-from brewlens.sources import ingest
+from brewlens.sources import conflicts, ingest
 from brewlens.sources.raw import (
     read_member_profiles, read_member_profiles_csv, read_order_lines, read_order_lines_csv, read_table,
 )
-from brewlens.sources.tables import ingested_sales
+from brewlens.sources.tables import churn_scores, ingested_sales
 
 
 LOG = logging.getLogger("brewlens")
@@ -113,11 +113,11 @@ def member_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.cv_scores(ingest.load_members(spark, data_dir))
+    return churn_scores(spark, data_dir)
 
 
 def churn_cv_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.cv_metrics(churn.cv_scores(ingest.load_members(spark, data_dir)))
+    return churn.cv_metrics(churn_scores(spark, data_dir))
 
 
 def churn_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +129,17 @@ def churn_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn.curve(churn.cv_scores(ingest.load_members(spark, data_dir)))
+    return churn.curve(churn_scores(spark, data_dir))
 
 
 def member_profiles_from_orders(spark: SparkSession, data_dir: str, cutoff: dt.date = order_history.CUTOFF) -> DataFrame:
     tables = (read_table(spark, data_dir, name) for name in ("customer", "orders", "lineitem", "nation"))
     return order_history.member_profiles(*tables, cutoff=cutoff)
+
+
+def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_history.repeat_purchase_cohorts(read_table(spark, data_dir, "orders"))
+
+
+def sales_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conflicts.sales_conflicts(ingested_sales(spark, data_dir))

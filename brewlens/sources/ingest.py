@@ -176,9 +176,12 @@ def quarantine_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def reject_counts(raw: DataFrame) -> DataFrame:
-    """Distinct ``line_no`` per status: 'loaded' or the reject reason."""
+    """Distinct ``line_no`` per status: 'loaded' or the reject reason.
+
+    Lines are checked where they are read; only their numbers and reasons are shuffled.
+    """
     return (
-        classified_once(raw)
+        once_per_line(classify_order_lines(raw).select("line_no", "reason"))
         .groupBy(F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -210,6 +210,32 @@ def test_parallel_first_reads_share_one_table(spark, scratch):
         assert list(pool.map(lambda _: ingested_sales(spark, scratch).count(), range(6))) == [2] * 6
 
 
+def test_a_published_table_is_found_again_and_not_written_twice(spark, scratch):
+    from brewlens.sources import tables
+
+    raw_lines(spark, [{}, {"quantity": "3"}]).write.parquet(os.path.join(scratch, "order_lines.parquet"))
+    spark.conf.set(tables.TABLES_SETTING, os.path.join(scratch, "shared"))
+    try:
+        assert tables.ingested_sales(spark, scratch).count() == 2
+        folder = tables.sales_table_dir(spark, scratch)
+    finally:
+        spark.conf.unset(tables.TABLES_SETTING)
+    assert folder.startswith(os.path.join(scratch, "shared"))
+
+    def write(path):
+        raise AssertionError("written again")
+
+    assert ingest.read_sales_table(spark, tables.published_table(spark, folder, write)).count() == 2
+    assert len([f for f in os.listdir(folder) if not f.startswith(".")]) == 2  # the table and the note
+
+
+def test_without_a_member_export_there_are_no_members(spark, scratch):
+    from brewlens.plans import table_jobs as T
+
+    assert T.ingest_member_profiles(spark, scratch).count() == 0
+    assert T.churn_cv_scores(spark, scratch).count() == 0
+
+
 def test_startup_load_keeps_a_table_it_cannot_read(spark, scratch, data_root):
     folder = os.path.join(scratch, "sales", "month=2025-01")
     os.makedirs(folder)

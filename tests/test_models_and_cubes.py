@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from rows import raw_lines
-from brewlens.operators import churn, cube, demand, forecast, order_history, spelling, store_days
+from brewlens.operators import basket, bridge, churn, cube, demand, forecast, order_history, spelling, store_days
 from brewlens.plans import table_jobs
+from brewlens.sources.conflicts import sales_conflicts
 from brewlens.sources.ingest import sales_from_raw
 
 
@@ -176,6 +177,40 @@ def test_nothing_after_the_cutoff_reaches_a_profile(spark):
     assert {k: tuple(v)[1:] for k, v in got.items()} == {(7,): ("Nordland", "shop", 2, 2, 10.0, 2, 0.5, 0), (8,): ("", "", 1, 1, 5.0, 1, 0.0, 1)}
 
 
+def test_cohort_months_without_orders_have_rows(spark):
+    orders = [(1, "A", 5.0, 1), (2, "B", 7.0, 1), (3, "A", None, 3)]
+    df = spark.createDataFrame([(k, ord(c), p, dt.datetime(2024, m, 9)) for k, c, p, m in orders], "o_orderkey long, o_custkey long, o_totalprice double, o_orderdate timestamp_ntz")
+    got = sorted(tuple(r[c] for c in ("cohort", "age", "customers", "active", "repeated", "repeat_rate", "revenue")) for r in order_history.repeat_purchase_cohorts(df).collect())
+    assert got == [("2024-01", 0, 2, 2, 0, 0.0, 12.0), ("2024-01", 1, 2, 0, 0, 0.0, 0.0), ("2024-01", 2, 2, 1, 1, 50.0, 0.0)]
+    assert order_history.repeat_purchase_cohorts(df.limit(0)).count() == 0
+
+
+# ---------------------------------------------------------------- bundles, bridge, conflicts
+
+def test_bundles_of_any_size(spark):
+    orders = {"o1": "ABC", "o2": "AABC", "o3": "AB", "o4": "C"}
+    sales = _sales(spark, [{"order_id": o, "product": p} for o, items in orders.items() for p in items])
+    got = {(tuple(r["items"]), r["suggestion"]): tuple(r)[2:] for r in basket.bundle_rules(sales, 0.5).collect()}
+    assert got[("A", "B"), "C"] == pytest.approx((2, 0.5, 2 / 3, 8 / 9))
+    assert len(got) == 9 and basket.bundle_rules(sales, 0.51).count() == 2
+    assert basket.bundle_rules(sales.limit(0)).count() == 0
+
+
+def test_bridge_of_a_city(spark):
+    rows = [
+        {"sale_date": "2025-01-05", "quantity": "10", "unit_price": "20", "revenue": "200"}, {"sale_date": "2025-02-05", "quantity": "0", "revenue": "0"},
+        {"sale_date": "2025-03-05", "quantity": "20", "unit_price": "23", "revenue": "440"},
+    ]
+    row, = bridge.revenue_bridge(_sales(spark, rows)).collect()
+    assert tuple(row)[1:] == ("2025-03", "2025-01", 440.0, 240.0, 200.0, 0.0, 60.0, -20.0)
+
+
+def test_two_weathers_on_one_store_day(spark):
+    rows = [{"weather": "sunny"}] * 5 + [{"weather": ""}, {"weather": "cloudy", "store_id": "", "order_id": "o2"}]
+    row, = sales_conflicts(_sales(spark, rows)).collect()
+    assert tuple(row) == ("weather", "ASV-00001", dt.date(2025, 3, 4), 2, "sunny", 6, 1)
+
+
 # ---------------------------------------------------------------- CSV exports
 
 def test_csv_files_with_line_breaks_and_headings_in_any_order(spark, scratch):
