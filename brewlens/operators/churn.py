@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlens.functions.ordering import with_rank_offsets
+from brewlens.session import checkpoint_dir
 from brewlens.sources.ingest import MEMBERS_CTE
 
 FEATURES = ["recency_days", "frequency", "monetary", "tenure_months", "promo_sensitivity"]
@@ -34,6 +35,7 @@ DEPTH = 3
 LEARNING_RATE = 0.1
 SEED = 42
 SCORES = "member_id bigint, fold int, churn int, proba double, pred int"
+WATCHLIST = "member_id bigint, recency_days int, monetary double, proba double, lapsed int"
 
 
 def labelled(members: DataFrame) -> DataFrame:
@@ -193,6 +195,23 @@ def importance(members: DataFrame, trees: int = TREES) -> DataFrame:
     )
 
 
+def watchlist(earlier: DataFrame, now: DataFrame, trees: int = TREES) -> DataFrame:
+    """Customers of ``now`` with the risk that they lapse, by a model learned from ``earlier`` profiles.
+
+    ``churn`` of both says who placed no order in the time that followed; that
+    of ``now`` is only passed on, to check the risks later. No rows below 50 earlier profiles.
+    """
+    spark = now.sparkSession
+    checkpoint_dir(spark)
+    learned = _assembled(earlier).checkpoint()
+    if learned.count() < MIN_MEMBERS:
+        return spark.createDataFrame([], WATCHLIST)
+    scored = gbt(trees).fit(learned).transform(_assembled(now))
+    return scored.select(
+        "member_id", F.col("recency_days").cast("int"), "monetary", vector_to_array("probability")[1].alias("proba"), F.col("churn").alias("lapsed")
+    )
+
+
 def baseline(members: DataFrame) -> DataFrame:
     """Members, churned, churn rate and majority-class accuracy (>= 50 members)."""
     lab = labelled(members)

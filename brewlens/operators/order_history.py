@@ -26,15 +26,18 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def member_profiles(customers: DataFrame, orders: DataFrame, lines: DataFrame, nations: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+def member_profiles(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, nations: DataFrame, cutoff: dt.date | Column = CUTOFF, until: Column | None = None
+) -> DataFrame:
     """One row per customer with an order before ``cutoff``, in the columns of the members table.
 
     promo_sensitivity is the share of order lines with a discount; churn is 1
-    if there is no order from the cutoff on. Order lines are reduced to two numbers an order before they meet the orders.
+    if there is no order from the cutoff on, or from then until just before ``until``. Order lines are reduced to two numbers an order before they meet the orders.
     """
     last_day = F.lit(cutoff)
     dated = dated_orders(orders)
     past = F.col("day") < last_day
+    later = ~past if until is None else ~past & (F.col("day") < until)
     discounted = lines.where("l_orderkey IS NOT NULL").groupBy("l_orderkey").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("l_discount") > 0, 1)).alias("discounted")
     )
@@ -48,7 +51,7 @@ def member_profiles(customers: DataFrame, orders: DataFrame, lines: DataFrame, n
         F.count(F.when(past, 1)).cast("int").alias("frequency"),
         F.sum(F.when(past, F.col("price"))).alias("monetary"),
         F.datediff(last_day, last).alias("recency_days"),
-        F.when(F.max("day") >= last_day, 0).otherwise(1).alias("churn"),
+        F.when(F.max(later), 0).otherwise(1).alias("churn"),
     ).where("frequency > 0")
     people = customers.select("c_custkey", "c_nationkey", F.coalesce("c_mktsegment", F.lit("")).alias("channel"))
     named = people.join(nations.select("n_nationkey", "n_name").dropDuplicates(["n_nationkey"]), F.col("c_nationkey") == F.col("n_nationkey"), "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.operators import anomaly, basket, bridge, churn, cube, demand, insights, spelling
+from brewlens.operators import anomaly, basket, bridge, churn, cube, demand, insights, spelling, store_forecast
 from brewlens.operators import elasticity as el
 from brewlens.operators import forecast as fc
 from brewlens.operators import store_days as sd
@@ -144,6 +144,10 @@ def demand_drivers(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FIL
     return demand.demand_drivers(filtered_sales(spark, data_dir, flt))
 
 
+def store_day_demand(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return store_forecast.store_day_demand(filtered_sales(spark, data_dir, flt))
+
+
 def holiday_effect(spark: SparkSession, data_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return sd.holiday_effect(filtered_sales(spark, data_dir, flt))
 

@@ -12,7 +12,8 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewlens.operators import churn, feed_health, order_history, rfm
 from brewlens.session import checkpoint_dir
@@ -137,6 +138,16 @@ def member_profiles_from_orders(spark: SparkSession, data_dir: str, cutoff: dt.d
     return order_history.member_profiles(*tables, cutoff=cutoff)
 
 
+def churn_watchlist(spark: SparkSession, data_dir: str, today: dt.date = order_history.CUTOFF, months: int = 6) -> DataFrame:
+    """Each customer's risk of placing no order in the next ``months``, learned from who did so in the last ones."""
+
+    def profiles(since: Column) -> DataFrame:
+        tables = (read_table(spark, data_dir, name) for name in ("customer", "orders", "lineitem", "nation"))
+        return order_history.member_profiles(*tables, cutoff=since, until=F.add_months(since, months))
+
+    return churn.watchlist(profiles(F.add_months(F.lit(today), -months)), profiles(F.lit(today)))
+
+
 def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_history.repeat_purchase_cohorts(read_table(spark, data_dir, "orders"))
 

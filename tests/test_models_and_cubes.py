@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from rows import raw_lines
-from brewlens.operators import basket, bridge, churn, cube, demand, forecast, order_history, spelling, store_days
+from brewlens.operators import basket, bridge, churn, cube, demand, forecast, order_history, spelling, store_days, store_forecast
 from brewlens.plans import table_jobs
 from brewlens.sources.conflicts import sales_conflicts
 from brewlens.sources.ingest import sales_from_raw
@@ -114,6 +114,37 @@ def test_no_drivers_without_a_single_solution(spark):
     assert demand.demand_drivers(_sales(spark, [{"sale_date": "bad"}])).count() == 0
 
 
+# ---------------------------------------------------------------- store demand
+
+def _store_year(later_cups=None):
+    """Stores of 20 and 60 usual cups that sell twice as much at weekends, and one that opens after the cutoff."""
+    rows = []
+    for store, level in (("A", 20), ("B", 60), ("New", 40)):
+        for day in range(0 if store != "New" else 71, 84):
+            date = dt.date(2025, 8, 25) + dt.timedelta(day)
+            cups = level * (1 + (date.weekday() > 4))
+            late = later_cups is not None and date > dt.date(2025, 10, 31)
+            rows.append({"store_id": store, "city": "Ash", "sale_date": str(date), "quantity": str(later_cups if late else cups)})
+    return rows
+
+
+def test_store_demand_follows_conditions_of_the_day(spark):
+    got = _by(store_forecast.store_day_demand(_sales(spark, _store_year())), "store_id", "date")
+    saturday, monday = dt.date(2025, 11, 8), dt.date(2025, 11, 10)
+    assert min(d for _, d in got) == dt.date(2025, 11, 1) and len(got) == 2 * 16 + 13
+    assert (got["A", saturday]["expected"], got["B", monday]["expected"]) == pytest.approx((40, 60), rel=0.05)
+    assert got["New", saturday]["usual"] is None and got["New", saturday]["expected"] == pytest.approx(80, rel=0.05)
+    assert got["A", monday]["usual"] == pytest.approx(20 * (68 + 18) / 68) and got["A", monday]["actual"] == 20
+
+
+def test_later_sales_change_no_store_forecast(spark):
+    got, changed = (_by(store_forecast.store_day_demand(_sales(spark, _store_year(c))), "store_id", "date") for c in (None, 0))
+    assert {r["actual"] for r in changed.values()} == {0} and set(got) == set(changed)
+    assert all(got[k]["expected"] == pytest.approx(changed[k]["expected"]) for k in got)
+    early = _sales(spark, _store_year()).where("date > '2025-10-31'")
+    assert store_forecast.store_day_demand(early).count() == 0
+
+
 # ---------------------------------------------------------------- forecast backtest
 
 def test_backtest_of_a_short_series(spark):
@@ -177,6 +208,42 @@ def test_nothing_after_the_cutoff_reaches_a_profile(spark):
     assert {k: tuple(v)[1:] for k, v in got.items()} == {(7,): ("Nordland", "shop", 2, 2, 10.0, 2, 0.5, 0), (8,): ("", "", 1, 1, 5.0, 1, 0.0, 1)}
 
 
+def _orders(spark, rows):
+    return spark.createDataFrame(
+        [(i, c, 5.0 + c, dt.datetime.fromisoformat(day)) for i, (c, day) in enumerate(rows)],
+        "o_orderkey long, o_custkey long, o_totalprice double, o_orderdate timestamp_ntz",
+    )
+
+
+def test_watchlist_learns_from_half_a_year_before(spark, scratch):
+    # even customers buy every month, odd ones stopped before July 2000
+    rows = [(c, f"{y}-{m:02}-05") for c in range(60) for y, m in ((2000, 3), (2000, 7), (2000, 9), (2000, 12), (2001, 1), (2001, 4)) if c % 2 == 0 or (y, m) < (2000, 7)]
+    rows += [(60, "2001-01-20"), (61, "2001-08-01")]
+
+    def watchlist(orders):
+        tables = {
+            "customer": spark.createDataFrame([(c, 1, "shop") for c in range(62)], "c_custkey long, c_nationkey int, c_mktsegment string"),
+            "orders": _orders(spark, orders), "nation": spark.createDataFrame([(1, "Nordland")], "n_nationkey int, n_name string"),
+            "lineitem": spark.createDataFrame([(0, 0.1)], "l_orderkey long, l_discount double"),
+        }
+        folder = os.path.join(scratch, str(len(orders)))
+        for name, table in tables.items():
+            table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+        return _by(table_jobs.churn_watchlist(spark, folder), "member_id")
+
+    got, known = watchlist(rows), watchlist([r for r in rows if r[1] < "2001-02-01"])
+    assert set(got) == {(c,) for c in range(61)}
+    assert all(tuple(r[:4]) == pytest.approx(tuple(known[k][:4])) for k, r in got.items())  # what came later changes no risk
+    assert [got[c,]["lapsed"] for c in (0, 1, 60)] == [0, 1, 1] and {r["lapsed"] for r in known.values()} == {1}
+    assert (got[0,]["recency_days"], got[1,]["recency_days"]) == (27, 333)
+    assert got[1,]["proba"] > 0.5 > got[0,]["proba"]
+
+
+def test_no_watchlist_from_few_customers(spark):
+    few = spark.createDataFrame([(1, 5, 1, 9.0, 3, 0.1, 0)], "member_id long, recency_days int, frequency int, monetary double, tenure_months int, promo_sensitivity double, churn int")
+    assert churn.watchlist(few, few).count() == 0
+
+
 def test_cohort_months_without_orders_have_rows(spark):
     orders = [(1, "A", 5.0, 1), (2, "B", 7.0, 1), (3, "A", None, 3)]
     df = spark.createDataFrame([(k, ord(c), p, dt.datetime(2024, m, 9)) for k, c, p, m in orders], "o_orderkey long, o_custkey long, o_totalprice double, o_orderdate timestamp_ntz")
