@@ -133,8 +133,8 @@ def seed_runs(codes: np.ndarray, offsets: np.ndarray, window: int, seed: int, li
     The seed of a window is its ``seed`` codes with the least hash, so equal
     windows have equal seeds at the same offset. Consecutive windows with one
     seed form a run. Per run: document index, start of the first window,
-    number of windows, hash of the seed, and hash of everything that the run's
-    windows cover, with the seed's place in it.
+    number of windows, hash of the seed, and two independent hashes (block and
+    block_rest) of everything that the run's windows cover, the first with the seed's place in it.
 
     More than ``limit`` codes are worked through in slices that overlap by
     ``window - 1``, so every window lies in one of them; a run ends with its slice.
@@ -151,7 +151,7 @@ def seed_runs(codes: np.ndarray, offsets: np.ndarray, window: int, seed: int, li
         return {k: np.concatenate([part[k] for part in parts]) for k in parts[0]}
     n = len(codes) - window + 1
     if n < 1:
-        return {k: np.zeros(0, np.uint64 if k in ("seed", "block") else np.int64) for k in ("doc", "start", "count", "seed", "block")}
+        return {k: np.zeros(0, np.uint64 if k in ("seed", "block", "block_rest") else np.int64) for k in ("doc", "start", "count", "seed", "block", "block_rest")}
     sums = prefix_hashes(codes)
     _, down = _power_tables(len(sums))
     chosen = sliding_argmin((sums[seed:] - sums[:-seed]) * down[: len(sums) - seed], window - seed + 1)
@@ -168,12 +168,14 @@ def seed_runs(codes: np.ndarray, offsets: np.ndarray, window: int, seed: int, li
     begin, end, doc = begin[inside], end[inside], doc[inside]
     seeds = chosen[begin]
     block = range_hash(sums, begin, end + window - 1)
+    others = prefix_hashes(mix(codes) | np.uint64(1))
     return {
         "doc": doc,
         "start": begin - offsets[doc],
         "count": end - begin,
         "seed": range_hash(sums, seeds, seeds + seed),
         "block": mix(block + (seeds - begin).astype(np.uint64)),
+        "block_rest": range_hash(others, begin, end + window - 1),
     }
 
 

@@ -8,8 +8,8 @@ of the window (the depths in ``Window.depths``):
    windows have equal seeds at the same place. Neighbouring windows mostly
    share their seed; such a run is one row.
 2. Runs whose seed occurs once are dropped: nothing in them can repeat.
-3. Runs that agree in everything their windows cover (a block) repeat as a
-   whole and are settled. Of each block one occurrence stays for the next
+3. Runs that agree in everything their windows cover (a block, told apart by
+   128 bits) repeat as a whole and are settled. Of each block one occurrence stays for the next
    pass if its seed has other blocks too: single windows may agree there.
 
 The last pass has the depth of the window, so that a seed is a window and
@@ -33,6 +33,7 @@ from brewlens.llm.keyfilter import key_filter, local_counts, map_batches, passes
 from brewlens.session import checkpoint_dir
 
 PIECE = "doc bigint, base bigint, text binary"
+BLOCK = ["block", "block_rest"]
 
 
 @dataclass(frozen=True)
@@ -103,29 +104,34 @@ def _refine(pieces: DataFrame, window: Window, depth: int, earlier_only: bool) -
         for r, *_ in _runs(window, depth, batch):
             k = passes(seen.value, r["seed"])
             out.append(pa.record_batch(
-                [pa.array(r["id"][k]), pa.array(r["start"][k] << 32 | r["count"][k] + window.length - 1), signed(r["seed"][k]), signed(r["block"][k])],
-                ["doc", "span", "seed", "block"],
+                [pa.array(r["id"][k]), pa.array(r["start"][k] << 32 | r["count"][k] + window.length - 1), signed(r["seed"][k]), signed(r["block"][k]),
+                 signed(r["block_rest"][k])],
+                ["doc", "span", "seed", *BLOCK],
             ))
         return [pa.Table.from_batches(out).combine_chunks().to_batches()[0]] if sum(map(len, out)) else []
 
-    runs = map_batches(pieces, candidates, "doc bigint, span bigint, seed bigint, block bigint").persist(StorageLevel.DISK_ONLY)
-    blocks = runs.groupBy("seed", "block").agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n"))
+    runs = map_batches(pieces, candidates, "doc bigint, span bigint, seed bigint, block bigint, block_rest bigint").persist(StorageLevel.DISK_ONLY)
+    blocks = runs.groupBy("seed", *BLOCK).agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n"))
     # a block names its seed; joined by the block alone, both sides are dealt anew
     # and adaptive execution can split a block that very many documents hold
-    partner = runs.drop("seed").join(blocks.where("n > 1").drop("seed"), "block")
+    partner = runs.drop("seed").join(blocks.where("n > 1").drop("seed"), BLOCK)
     spans = (
         partner.where("doc > least") if earlier_only else partner
     ).groupBy("doc").agg(F.collect_list("span").alias("spans")).checkpoint()
 
     rest = None
     if depth < window.length:
-        open_seeds = blocks.groupBy("seed").agg(F.min("block").alias("a"), F.max("block").alias("b")).where("a <> b").select("seed")
-        kept = blocks.join(open_seeds, "seed").select("block", "least")
+        differs = F.expr(" or ".join(f"min({c}) <> max({c})" for c in BLOCK))
+        several = key_filter(blocks.groupBy("seed").agg(differs.alias("open")).where("open").select(F.col("seed").alias("key")))
 
+        # seeds are looked up, not joined, so a seed with very many blocks needs no task of its own
         def place_keys(batch):
-            return [pa.record_batch([signed(_place_key(batch.column("block").to_numpy(), batch.column("least").to_numpy()))], ["key"])]
+            block, least, seed = (batch.column(c).to_numpy() for c in ("block", "least", "seed"))
+            k = passes(several.value, seed)
+            return [pa.record_batch([signed(_place_key(block[k], least[k]))], ["key"])]
 
-        places = key_filter(map_batches(kept, place_keys, "key bigint"))
+        places = key_filter(map_batches(blocks.select("block", "least", "seed"), place_keys, "key bigint"))
+        several.unpersist()
 
         def cut(batch):
             out = []

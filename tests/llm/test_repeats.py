@@ -98,3 +98,11 @@ def test_places_beyond_16_million_are_told_apart():
     assert r["count"].sum() == len(data) - 199
     last = r["seed"][r["start"] >= len(data) - 800]
     assert len(last) and np.isin(last, r["seed"][r["start"] < 1000]).all()
+
+
+def test_blocks_have_two_independent_hashes():
+    codes = K.byte_codes(np.frombuffer(b"abcdefgh" * 3 + b"abcdefgx", np.uint8))
+    runs = K.seed_runs(codes, np.array([0, 8, 16, 24, 32]), window=8, seed=8)
+    for name in ("block", "block_rest"):
+        assert len(set(runs[name][:3].tolist())) == 1 and runs[name][3] != runs[name][0]
+    assert runs["block"][0] != runs["block_rest"][0]
