@@ -105,18 +105,22 @@ def _sets(batch: pa.RecordBatch, like: Similarity):
 
 
 def _summary(docs: DataFrame, like: Similarity) -> DataFrame:
-    """(doc, n_shingles, whole): equal sets have equal ``whole``."""
+    """(doc, n_shingles, whole): equal sets have equal ``whole``, a hash of 128 bits."""
 
     def summarise(batch):
         out = []
         for ids, sets, of in _sets(batch, like):
-            sums = np.zeros(len(sets) + 1, np.uint64)
-            np.cumsum(K.mix(sets), out=sums[1:])
             n = np.diff(of)
-            out.append(pa.record_batch([pa.array(ids), pa.array(n), signed(K.mix(sums[of[1:]] - sums[of[:-1]] + n.astype(np.uint64)))], ["doc", "n_shingles", "whole"]))
+            whole = np.empty((len(n), 2), np.uint64)
+            for half, items in enumerate((K.mix(sets), K.mix(K.mix(~sets)))):
+                sums = np.zeros(len(sets) + 1, np.uint64)
+                np.cumsum(items, out=sums[1:])
+                whole[:, half] = sums[of[1:]] - sums[of[:-1]]
+            packed = pa.Array.from_buffers(pa.binary(16), len(n), [None, pa.py_buffer(whole.tobytes())])
+            out.append(pa.record_batch([pa.array(ids), pa.array(n), packed.cast(pa.binary())], ["doc", "n_shingles", "whole"]))
         return out
 
-    return map_batches(docs, summarise, "doc bigint, n_shingles bigint, whole bigint")
+    return map_batches(docs, summarise, "doc bigint, n_shingles bigint, whole binary")
 
 
 def parities(sets: np.ndarray, size: np.ndarray) -> np.ndarray:
