@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlens.functions.ordering import with_rank_offsets
+from brewlens.session import checkpoint_dir
 from brewlens.sources.ingest import MEMBERS_CTE, SALES_CTE
 
 SEASON_ORDER = ["spring", "summer", "autumn", "winter"]
@@ -315,9 +316,11 @@ def metrics(sales: DataFrame, members: DataFrame) -> DataFrame:
 
     Sales metrics follow the filter; repeat_rate reads all members. The
     coverage row counts distinct cities, stores, products and categories in
-    the same aggregate as the totals.
+    the same aggregate as the totals, which is computed once for both.
     """
+    checkpoint_dir(sales.sparkSession)
     base, monthly = _sales_metric_parts(sales, [], coverage=True)
+    base = base.checkpoint()
     num = _metric_long(base, monthly, []).select(
         "metric", F.col("value").alias("value_num"), F.lit(None).cast("string").alias("value_text")
     )

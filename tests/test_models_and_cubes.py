@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from rows import raw_lines
-from brewlens.operators import basket, bridge, churn, cube, demand, forecast, order_history, spelling, store_days, store_forecast
-from brewlens.plans import table_jobs
+from brewlens.operators import basket, bridge, churn, cube, demand, forecast, order_history, spelling, store_days, store_forecast, totals
+from brewlens.operators.filters import SalesFilter
+from brewlens.plans import dashboard_jobs, table_jobs
 from brewlens.sources.conflicts import sales_conflicts
 from brewlens.sources.ingest import sales_from_raw
 
@@ -24,6 +25,29 @@ def _by(df, *keys):
     return {tuple(r[k] for k in keys): r for r in df.collect()}
 
 
+# ---------------------------------------------------------------- metrics and map
+
+def test_metrics_of_three_lines(spark):
+    rows = [
+        {"order_id": "o1", "quantity": "2", "revenue": "40", "member_pct": "40"}, {"order_id": "o1", "quantity": "2", "revenue": "20", "member_pct": "40"},
+        {"order_id": "o2", "quantity": "6", "revenue": "60", "member_pct": "70", "sale_date": "2025-04-01", "city": ""},
+    ]
+    members = spark.createDataFrame([(1,), (2,), (5,), (1,)], "frequency int")
+    got = {r["metric"]: r["value_text"] or r["value_num"] for r in totals.metrics(_sales(spark, rows), members).collect()}
+    assert got == {
+        "total_qty": 10, "total_revenue": 120, "orders": 2, "avg_ticket": 60, "basket_size": 5, "avg_member": 50, "repeat_rate": 50,
+        "period_days": 2, "daily_qty": 5, "last_mom": 50, "coverage": "2 cities / 1 stores / 1 products / 1 categories",
+    }
+
+
+def test_map_shows_every_city_whatever_city_is_chosen(spark, scratch):
+    rows = [{"city": "Ash", "quantity": "2"}, {"city": "Birch", "quantity": "3"}, {"city": "Birch", "sale_date": "2025-04-01"}, {"city": "Nowhere"}]
+    raw_lines(spark, rows).write.parquet(os.path.join(scratch, "order_lines.parquet"))
+    spark.createDataFrame([("Ash", 1.0, 2.0), ("Birch", 3.0, 4.0)], "city string, lon double, lat double").write.parquet(os.path.join(scratch, "city_coords.parquet"))
+    got = dashboard_jobs.map_points(spark, scratch, SalesFilter(city="Ash", month="2025-03")).collect()
+    assert {r["city"]: r["qty"] for r in got} == {"Ash": 2, "Birch": 3}
+
+
 # ---------------------------------------------------------------- filter cube
 
 def test_cube_counts_an_order_once_in_every_combination(spark):
