@@ -32,7 +32,8 @@ from brewlens.llm import kernels as K
 from brewlens.llm.keyfilter import key_filter, local_counts, map_batches, passes, repeated, signed
 from brewlens.session import checkpoint_dir
 
-PIECE = "doc bigint, base bigint, text binary"
+PIECE = "doc bigint, row int, base bigint, text binary"
+ROW = ["doc", "row"]
 BLOCK = ["block", "block_rest"]
 
 
@@ -54,13 +55,14 @@ class Window:
 
 def _runs(window: Window, depth: int, batch: pa.RecordBatch):
     """Per chunk of a batch: the runs with document ids and absolute starts, and what is needed to cut pieces."""
-    docs, bases = batch.column("doc").to_numpy(), batch.column("base").to_numpy()
+    docs, rows, bases = (batch.column(c).to_numpy() for c in ("doc", "row", "base"))
     for row, data, offsets in K.document_chunks(batch.column("text")):
         codes, of, first, last = window.units(data, offsets)
         runs = K.seed_runs(codes, of, window.length, depth)
         if len(runs["doc"]):
             local = runs["start"] + of[runs["doc"]]
             runs["id"] = docs[row + runs["doc"]]
+            runs["row"] = rows[row + runs["doc"]]
             runs["start"] += bases[row + runs["doc"]]
             yield runs, local, data, first, last
 
@@ -69,17 +71,23 @@ def _place_key(block: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return block.view(np.uint64) ^ K.mix(doc.view(np.uint64))
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a checksum of the text: with the id it names a row and its equal copies."""
+    return docs.withColumn("row", F.hash("text"))
+
+
 def repeated_spans(docs: DataFrame, window: Window, earlier_only: bool = False) -> DataFrame:
     """Spans of units covered by windows that also start elsewhere.
 
-    ``docs`` has (doc bigint, text); null texts are empty and rows without an
+    ``docs`` has (doc bigint, row int, text); ``row`` tells apart rows that share an
+    id but not the text (see ``told_apart``). Null texts are empty and rows without an
     id take no part. With ``earlier_only`` a window counts only if it also
-    starts in a document with a smaller id. Returns one row per document with
-    repeats: doc, and spans as an array of start * 2^32 + length in units,
+    starts in a document with a smaller id. Returns doc, row and spans for each
+    document with repeats: an array of start * 2^32 + length in units,
     unordered and overlapping.
     """
     checkpoint_dir(docs.sparkSession)
-    pieces = docs.where("doc is not null").select("doc", F.lit(0).cast("bigint").alias("base"), F.col("text").cast("binary").alias("text"))
+    pieces = docs.where("doc is not null").select(*ROW, F.lit(0).cast("bigint").alias("base"), F.col("text").cast("binary").alias("text"))
     found = []
     for depth in window.depths:
         pieces, spans = _refine(pieces, window, depth, earlier_only)
@@ -87,7 +95,7 @@ def repeated_spans(docs: DataFrame, window: Window, earlier_only: bool = False)
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    return every.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return every.groupBy(*ROW).agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def _refine(pieces: DataFrame, window: Window, depth: int, earlier_only: bool) -> tuple[DataFrame | None, DataFrame]:
@@ -104,20 +112,20 @@ def _refine(pieces: DataFrame, window: Window, depth: int, earlier_only: bool) -
         for r, *_ in _runs(window, depth, batch):
             k = passes(seen.value, r["seed"])
             out.append(pa.record_batch(
-                [pa.array(r["id"][k]), pa.array(r["start"][k] << 32 | r["count"][k] + window.length - 1), signed(r["seed"][k]), signed(r["block"][k]),
+                [pa.array(r["id"][k]), pa.array(r["row"][k]), pa.array(r["start"][k] << 32 | r["count"][k] + window.length - 1), signed(r["seed"][k]), signed(r["block"][k]),
                  signed(r["block_rest"][k])],
-                ["doc", "span", "seed", *BLOCK],
+                [*ROW, "span", "seed", *BLOCK],
             ))
         return [pa.Table.from_batches(out).combine_chunks().to_batches()[0]] if sum(map(len, out)) else []
 
-    runs = map_batches(pieces, candidates, "doc bigint, span bigint, seed bigint, block bigint, block_rest bigint").persist(StorageLevel.DISK_ONLY)
+    runs = map_batches(pieces, candidates, "doc bigint, row int, span bigint, seed bigint, block bigint, block_rest bigint").persist(StorageLevel.DISK_ONLY)
     blocks = runs.groupBy("seed", *BLOCK).agg(F.min("doc").alias("least"), F.count(F.lit(1)).alias("n"))
     # a block names its seed; joined by the block alone, both sides are dealt anew
     # and adaptive execution can split a block that very many documents hold
     partner = runs.drop("seed").join(blocks.where("n > 1").drop("seed"), BLOCK)
     spans = (
         partner.where("doc > least") if earlier_only else partner
-    ).groupBy("doc").agg(F.collect_list("span").alias("spans")).checkpoint()
+    ).groupBy(*ROW).agg(F.collect_list("span").alias("spans")).checkpoint()
 
     rest = None
     if depth < window.length:
@@ -148,8 +156,8 @@ def _refine(pieces: DataFrame, window: Window, depth: int, earlier_only: bool) -
                     begin, end = first[begin], last[end - 1]
                 raw = data.tobytes()
                 out.append(pa.record_batch(
-                    [pa.array(r["id"][k][head]), pa.array(r["start"][k][head]), pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())],
-                    ["doc", "base", "text"],
+                    [pa.array(r["id"][k][head]), pa.array(r["row"][k][head]), pa.array(r["start"][k][head]), pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())],
+                    [*ROW, "base", "text"],
                 ))
             return out
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.llm.repeats import Window, cover, repeated_spans
+from brewlens.llm.repeats import ROW, Window, cover, repeated_spans, told_apart
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 50) -> DataFrame:
@@ -26,7 +26,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     that share an id, stay. A row with a null id keeps its words and is compared with
     nothing; other columns are ignored, and an empty table gives an empty result.
     """
-    plain = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    plain = told_apart(docs.select(F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")))
     depths = tuple(sorted({max(1, words * 2 // 5), words}))
     found = repeated_spans(plain, Window("word", words, depths), earlier_only=True)
 
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 ["doc", "n_words", "n_removed", "spans", "kept"],
             )
 
-    out = plain.join(found, "doc", "left").mapInArrow(
+    out = plain.join(found, ROW, "left").mapInArrow(
         cut, "doc bigint, n_words bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept string"
     )
     return out.withColumnRenamed("doc", id_col)

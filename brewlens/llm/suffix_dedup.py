@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlens.llm.repeats import Window, cover, repeated_spans
+from brewlens.llm.repeats import ROW, Window, cover, repeated_spans, told_apart
 
 
 def digit_depths(length: int) -> tuple[int, ...]:
@@ -34,7 +34,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies. A row with a null id keeps its text and is compared with nothing;
     other columns are ignored, and an empty table gives an empty result.
     """
-    plain = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    plain = told_apart(docs.select(F.col(id_col).cast("bigint").alias("doc"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")))
     found = repeated_spans(plain, Window("byte", length, digit_depths(length)))
 
     def cut(batches):
@@ -55,7 +55,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 ["doc", "n_bytes", "spans", "kept"],
             )
 
-    out = plain.join(found, "doc", "left").mapInArrow(cut, "doc bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
+    out = plain.join(found, ROW, "left").mapInArrow(cut, "doc bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
     return out.withColumnRenamed("doc", id_col)
 
 

@@ -78,6 +78,15 @@ def test_empty_null_and_repeated_rows(spark, prose):
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(df).collect()) == [(0, 0), (1, 0), (1, 0), (2, 0)]
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark, prose):
+    shared, own, other = prose(21, 80), prose(22, 90), prose(23, 100)
+    df = spark.createDataFrame([(1, shared), (5, shared), (5, own), (7, other)], "doc_id bigint, text string")
+    words = {(r.doc_id, r.kept) for r in remove_repeated_passages(df).collect()}
+    assert words == {(i, " ".join(t.split())) for i, t in [(1, shared), (5, ""), (5, own), (7, other)]}
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_bytes(df).collect())
+    assert kept == sorted([(1, ""), (5, ""), (5, own), (7, other)])
+
+
 def test_slices_of_long_documents_hold_every_window_once():
     codes = K.byte_codes(np.random.default_rng(1).integers(97, 100, 5000, dtype=np.uint8))
     offsets = np.array([0, 0, 700, 705, 3900, 3900, 5000])
