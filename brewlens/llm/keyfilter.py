@@ -1,11 +1,12 @@
-"""A fixed-size filter of keys that occur more than once.
+"""A filter of keys that occur more than once.
 
 Most hash keys of a corpus (seeds of repeated passages, parts of shingle sets)
 occur once and can never match. Counting them needs one narrow shuffle; the
-repeated ones are then marked in a bit array of fixed size that every task
+repeated ones are then marked in a bit array that every task
 gets, so that a second scan sends on only rows that may have a partner. A key
-may pass wrongly, never fail wrongly, so exact steps must follow; with very
-many repeated keys the filter lets more rows through and results stay the same.
+may pass wrongly, never fail wrongly, so exact steps must follow. The array grows
+with the number of keys up to a fixed bound; beyond it the
+filter lets more rows through and results stay the same.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewlens.llm import kernels as K
 
-FILTER_BITS = 26
+BITS_A_KEY = 16  # about one key in seventy then passes wrongly
+LEAST_BITS, MOST_BITS = 24, 30  # 2 MB to 128 MB
 
 
 def signed(x: np.ndarray) -> pa.Array:
@@ -40,11 +42,18 @@ def repeated(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
 
 
-def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
-    """Broadcast bit array of 2^bits bits (8 MB by default) that marks two places for each ``key``, a well mixed hash.
+def filter_bits(keys: int) -> int:
+    """Binary logarithm of the filter's size for so many keys."""
+    return min(MOST_BITS, max(LEAST_BITS, (keys * BITS_A_KEY - 1).bit_length()))
 
-    At most 2^bits / 64 rows reach the driver, whatever the number of keys.
+
+def key_filter(keys: DataFrame) -> Broadcast:
+    """Broadcast bit array that marks two places for each ``key``, a well mixed hash.
+
+    Only the array reaches the driver, in at most 2^MOST_BITS / 64 rows, whatever the number of keys.
     """
+    keys = keys.persist(StorageLevel.DISK_ONLY)
+    bits = filter_bits(keys.count())
     low = (1 << bits) - 1
     words = (
         keys.select(F.explode(F.expr(f"array(key & {low}L, shiftright(key, 30) & {low}L)")).alias("p"))
@@ -54,6 +63,7 @@ def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
     )
     marks = np.zeros(1 << (bits - 6), np.int64)
     marks[words["w"].to_numpy()] = words["b"].to_numpy()
+    keys.unpersist()
     return keys.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
 
 

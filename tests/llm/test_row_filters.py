@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from brewlens.llm import kernels as K
 from brewlens.llm import quality_model
-from brewlens.llm.keyfilter import without_ids
+from brewlens.llm.keyfilter import LEAST_BITS, MOST_BITS, filter_bits, id_filter, passes, without_ids
 
 
 def _rows(df):
@@ -24,6 +26,15 @@ def test_without_ids_equals_an_anti_join(spark):
     assert without_ids(docs.limit(0), gone).count() == 0
 
 
+def test_filter_grows_with_its_keys(spark):
+    assert [filter_bits(n) for n in (0, 1000, 1 << 22, 1 << 40)] == [LEAST_BITS, LEAST_BITS, 26, MOST_BITS]
+    n = 1_500_000
+    marks = id_filter(spark.range(n).withColumnRenamed("id", "doc")).value
+    assert len(marks) * 64 == 1 << 25
+    assert passes(marks, K.mix(np.arange(n, dtype=np.uint64))).all()
+    assert passes(marks, K.mix(np.arange(n, 2 * n, dtype=np.uint64))).mean() < 0.02
+
+
 def test_keep_good_follows_the_scores(spark):
     rows = [(i, ("fine words here " if i % 2 else "$$$ ### buy ") * 5, 70, None) for i in range(200)] + [(None, None, None, None), (1, "", 0, "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint, score string")
