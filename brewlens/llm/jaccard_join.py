@@ -9,6 +9,11 @@ distances to the pivot differ by more than the threshold can't be linked, and
 members that the links so far connect need no further test. What is left joins
 in the region, exactly.
 
+Pages of one template may crowd a region though none of them are similar. Such
+a region is divided again, by the rarest shingles of its members: similar sets
+share one of so few of them that what the pages have in common isn't
+reached. The new regions get pivots and join in the same way.
+
 Equal sets are joined first and only one document stands for them.
 """
 
@@ -181,19 +186,24 @@ def _may_be_similar(a: str, b: str, like: Similarity) -> Column:
     return (differ * (100 + like.percent) <= (n_a + n_b) * (100 - like.percent)) & (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * like.percent)
 
 
-def _measure(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """(a, b, distance, linked) of pairs (a, b); only the sets of documents in ``pairs`` are moved."""
-    pairs = pairs.checkpoint()
-    wanted = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+def _sets_of(wanted: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """(doc, shingles) of the documents in ``wanted`` and possibly a few more; no other sets are moved."""
+    marks = id_filter(wanted)
 
     def send(batch):
         out = []
         for ids, sets, of in _sets(batch, like):
-            found = np.flatnonzero(passes(wanted.value, K.mix(ids.view(np.uint64))))
+            found = np.flatnonzero(passes(marks.value, K.mix(ids.view(np.uint64))))
             out += [pa.record_batch([pa.array([ids[i]]), pa.array([sets[of[i] : of[i + 1]].view(np.int64)], pa.list_(pa.int64()))], ["doc", "shingles"]) for i in found]
         return [pa.Table.from_batches(out).combine_chunks().to_batches()[0]] if out else []
 
-    sets = map_batches(docs, send, "doc bigint, shingles array<bigint>")
+    return map_batches(docs, send, "doc bigint, shingles array<bigint>")
+
+
+def _measure(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """(a, b, distance, linked) of pairs (a, b)."""
+    pairs = pairs.checkpoint()
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), docs, like)
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("s_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("s_b"))
     n_a, n_b, shared = F.size("s_a").cast("bigint"), F.size("s_b").cast("bigint"), F.col("shared")
@@ -201,36 +211,76 @@ def _measure(pairs: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     return both.select("a", "b", (1 - shared / (n_a + n_b - shared)).alias("distance"), like.holds(shared, n_a, n_b).alias("linked")).checkpoint()
 
 
-def similar_links(docs: DataFrame, found: DataFrame, like: Similarity) -> DataFrame:
-    """Links (a, b) that connect the same documents as all links between the candidates ``found`` do."""
-    facts = found.select("doc", "n", *(F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(4)))
-    members = found.select("doc", F.explode(F.array_distinct("keys")).alias("key"))
+def _compare_with_pivots(members: DataFrame, known: DataFrame | None, facts: DataFrame, docs: DataFrame, like: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Links between the members (key, doc, first) of regions and their pivots, with the ``known`` ones, and the members that these links leave apart."""
     pivots = members.groupBy("key").agg(F.min("doc").alias("pivot"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    regions = members.join(pivots.select(F.col("key").alias("part"), "pivot"), F.col("key") == F.col("part")).where("doc <> pivot").select("key", "doc", "pivot").checkpoint()
-    pairs = regions.select("doc", "pivot").distinct().alias("p")
+    regions = members.join(pivots.select(F.col("key").alias("part"), "pivot"), F.col("key") == F.col("part")).select("key", "doc", "first", "pivot").checkpoint()
+    pairs = regions.where("doc <> pivot").select("doc", "pivot").distinct().alias("p")
     near = pairs.join(facts.alias("a"), F.col("p.doc") == F.col("a.doc")).join(facts.alias("b"), F.col("p.pivot") == F.col("b.doc")).where(_may_be_similar("a", "b", like))
     star = _measure(near.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")), docs, like)
     links = star.where("linked").select("a", "b")
-    groups = components(links)
-
+    if known is not None:
+        links = links.unionByName(known)
     placed = (
-        regions.join(star.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance"), ["doc", "pivot"], "left")
-        .join(groups, "doc", "left")
-        .select("key", "doc", "distance", F.coalesce("component", "doc").alias("component"))
+        regions.where("doc <> pivot")
+        .join(star.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance"), ["doc", "pivot"], "left")
+        .join(components(links), "doc", "left")
+        .select("key", "doc", "first", "distance", F.coalesce("component", "doc").alias("component"))
     )
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    left = placed.join(mixed, "key").join(facts, "doc").checkpoint()
+    return links, placed.join(mixed, "key").join(facts, "doc").checkpoint()
+
+
+def _compare_members(left: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """Links (a, b) inside regions between members that no link connects yet; the smaller set of a pair has to be ``first``."""
     a, b = left.alias("a"), left.alias("b")
     # a member that its bits alone keep from the pivot has no measured distance
     window = F.coalesce(F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - like.percent / 100 + 1e-9, F.lit(True))
-    rest = a.join(
-        b,
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & (F.col("a.doc") < F.col("b.doc")) & window & _may_be_similar("a", "b", like),
+    ordered = F.col("a.first") & ((F.col("a.n") < F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.doc") < F.col("b.doc"))))
+    pairs = a.join(
+        b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & ordered & window & _may_be_similar("a", "b", like)
     ).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
-    return links.unionByName(_measure(rest, docs, like).where("linked").select("a", "b"))
+    return _measure(pairs, docs, like).where("linked").select("a", "b")
+
+
+def _rare_regions(crowd: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """Members (key, doc, first) of regions by the rarest shingles of the documents in ``crowd``.
 
+    Order every set from rare to common shingles. Of two similar sets, the
+    larger one can miss (100 - percent) % of its elements; the smaller one, no more than its share of all that
+    differs. So a shared shingle is among that many and one more of each;
+    ``first`` marks the shorter list. Shingles of a single document hold their places, but make no region.
+    """
+    sets = _sets_of(crowd, docs, like).join(crowd, "doc", "left_semi").dropDuplicates(["doc"])
+    items = sets.select("doc", F.size("shingles").alias("n"), F.explode("shingles").alias("key")).checkpoint()
+    common = items.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = items.join(common, "key").groupBy("doc", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("held"))
+    p = like.percent
+    placed = ranked.select("doc", "n", F.expr("n - size(held)").alias("alone"), F.posexplode("held").alias("at", "item"))
+    rank = F.col("alone") + F.col("at")
+    return placed.where(rank <= F.expr(f"n * {100 - p} div 100")).select(
+        "item.key", "doc", (rank <= F.expr(f"n * {100 - p} div {100 + p}")).alias("first")
+    )
 
-def similar_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def similar_links(docs: DataFrame, found: DataFrame, like: Similarity, crowded: int = 2000) -> DataFrame:
+    """Links (a, b) that connect the same documents as all links between the candidates ``found`` do.
+
+    Regions in which more than ``crowded`` members are left are divided again.
+    """
+    facts = found.select("doc", "n", *(F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(4)))
+    members = found.select("doc", F.explode(F.array_distinct("keys")).alias("key"), F.lit(True).alias("first"))
+    links, left = _compare_with_pivots(members, None, facts, docs, like)
+    large = left.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > crowded).select("key").checkpoint()
+    if not large.isEmpty():
+        crowd = left.join(large, "key", "left_semi").select("doc").distinct().checkpoint()
+        links, apart = _compare_with_pivots(_rare_regions(crowd, docs, like), links, facts, docs, like)
+        links = links.unionByName(_compare_members(apart, docs, like))
+        left = left.join(large, "key", "left_anti")
+    return links.unionByName(_compare_members(left, docs, like))
+
+
+def similar_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_id", text_col: str = "text", crowded: int = 2000) -> DataFrame:
     """Group documents that links between similar shingle sets connect.
 
     Words are separated by ASCII white space, A-Z in lower case. A text with
@@ -239,12 +289,13 @@ def similar_groups(docs: DataFrame, like: Similarity, id_col: str = "doc_id", te
     the id, n_shingles, and component_id, the smallest id in its group. Rows
     with a null id are left out; repeated rows come back as often as they came
     in; other columns are ignored; an empty table gives an empty result.
+    ``crowded`` changes only how the work is divided (see ``similar_links``).
     """
     checkpoint_dir(docs.sparkSession)
     plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).cast("string").alias("text"))
     every = _summary(plain, like).checkpoint()
     stands = every.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc").alias("doc"))
-    groups = components(similar_links(plain, _candidates(plain, like, stands), like))
+    groups = components(similar_links(plain, _candidates(plain, like, stands), like, crowded))
     classes = stands.join(groups, "doc", "left").select(F.col("whole").alias("set"), F.coalesce("component", "doc").alias("component_id"))
     return every.join(classes, (F.col("whole") == F.col("set")) & (F.col("n_shingles") > 0), "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")

@@ -44,10 +44,10 @@ def rows(prose):
     return list(enumerate(texts, 3))
 
 
-@pytest.mark.parametrize("like", [Similarity(3, 90), Similarity(5, 80)])
-def test_groups_match_all_pairs(spark, rows, like):
+@pytest.mark.parametrize("like, crowded", [(Similarity(3, 90), 2000), (Similarity(5, 80), 2000), (Similarity(3, 90), 1), (Similarity(5, 80), 1)])
+def test_groups_match_all_pairs(spark, rows, like, crowded):
     df = spark.createDataFrame([(d, t, 0) for d, t in rows], "doc_id bigint, text string, n int").repartition(4)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(df, like).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(df, like, crowded=crowded).collect()}
     assert got == brute(rows, like)
 
 
