@@ -16,7 +16,8 @@ def _written(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _remove(df: DataFrame, folder: str) -> None:
+def remove_written(df: DataFrame, folder: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
     jvm = df.sparkSession._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
@@ -38,8 +39,8 @@ def components(links: DataFrame) -> DataFrame:
         moved = labels.join(near, labels.doc == near.a).select("doc", F.col("component").alias("was"), F.least("component", "near").alias("now"))
         target = labels.select(F.col("doc").alias("now"), F.col("component").alias("far"))
         step = _written(moved.join(target, "now").select("doc", "was", F.least("now", "far").alias("component")), f"{home}/{number + 1}")
-        _remove(links, f"{home}/{number}")
+        remove_written(links, f"{home}/{number}")
         labels, number = step.drop("was"), number + 1
         if step.where("component <> was").isEmpty():
-            _remove(links, f"{home}/links")
+            remove_written(links, f"{home}/links")
             return labels
