@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlens.llm import bpe, decontamination, jaccard_join, quality_model, secret_scan
+from brewlens.llm.components import remove_written
 from brewlens.llm.keyfilter import without_ids
 from brewlens.session import checkpoint_dir
 
@@ -59,10 +60,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is a table in the shared checkpoint folder."""
+    """Apply all stages to ``documents``; each result is a table in the shared checkpoint folder until the next one is written.
+
+    A null text counts as empty. The quality model and the search for copies judge
+    empty texts like any other; they hold no leaks or secrets and have no tokens.
+    """
     home = f"{checkpoint_dir(spark)}/corpus-{uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    last = None
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{home}/{name}")
         docs = spark.read.parquet(f"{home}/{name}")
+        if last:
+            remove_written(docs, last)
+        last = f"{home}/{name}"
     return docs
