@@ -268,3 +268,15 @@ def test_csv_exports(spark, tmp_path):
     )
     members = ingest.members_from_raw(read_member_profiles_csv(spark, str(tmp_path / "members.csv"))).collect()
     assert [(m["member_id"], m["monetary"], m["churn"]) for m in members] == [(1, 99.5, 0)]
+
+
+@pytest.mark.parametrize("most", [ingest.MOST_REPEATED_LINES, 0])
+def test_written_sales_are_those_of_the_export_whatever_was_delivered_again(spark, scratch, monkeypatch, most):
+    monkeypatch.setattr(ingest, "MOST_REPEATED_LINES", most)
+    rows = [{"line_no": n, "sale_date": f"2025-{1 + n % 12:02}-03", "quantity": "x" if n % 7 == 0 else "2"} for n in range(40)]
+    raw = raw_lines(spark, rows + rows[:15] + rows[:5] + [{"line_no": None}] * 2)
+    ingest.write_sales_of(raw, scratch)
+    written = ingest.read_sales_table(spark, scratch).collect()
+    assert sorted(written, key=str) == sorted(ingest.sales_from_raw(raw).collect(), key=str)
+    assert len(written) == 35
+    assert spark.conf.get(ingest.OPEN_FILES_SETTING) == "0"

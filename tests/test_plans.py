@@ -76,3 +76,13 @@ def test_lines_are_checked_once_where_rejected_ones_are_picked(spark, folder):
     plan = _plan(ingest.quarantine_from_raw(read_order_lines(spark, folder)))
     filters = [ln for ln in plan.split("\n") if " Filter " in ln]
     assert filters and not any("RLIKE" in ln for ln in filters)
+
+
+def test_sales_are_written_without_a_shuffle_or_sort_of_all_lines(spark, folder, scratch):
+    tracker = spark._jsparkSession.sharedState().statusStore()
+    before = tracker.executionsCount()
+    ingest.write_sales_of(read_order_lines(spark, folder), scratch)
+    plans = [tracker.executionsList(before, 100).apply(i).physicalPlanDescription() for i in range(tracker.executionsCount() - before)]
+    written = next(p for p in plans if "InsertIntoHadoopFsRelationCommand" in p).split("== Initial Plan ==")[0]
+    # the only exchange of whole lines is that of the repeated ones
+    assert "rebalance" not in written.lower() and "Sort [month" not in written
