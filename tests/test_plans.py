@@ -12,6 +12,7 @@ from brewlens.operators.filters import SalesFilter
 from brewlens.plans import dashboard_jobs as D
 from brewlens.sources import ingest
 from brewlens.sources.raw import read_order_lines
+from brewlens.streaming.sales_feed import merge_sales_batch
 
 
 def _plan(df) -> str:
@@ -86,3 +87,15 @@ def test_sales_are_written_without_a_shuffle_or_sort_of_all_lines(spark, folder,
     written = next(p for p in plans if "InsertIntoHadoopFsRelationCommand" in p).split("== Initial Plan ==")[0]
     # the only exchange of whole lines is that of the repeated ones
     assert "rebalance" not in written.lower() and "Sort [month" not in written
+
+
+def test_a_batch_is_merged_without_a_shuffle_of_all_lines(spark, folder, scratch):
+    tracker = spark._jsparkSession.sharedState().statusStore()
+    lines = read_order_lines(spark, folder)
+    sales, quarantine = os.path.join(scratch, "sales"), os.path.join(scratch, "quarantine")
+    merge_sales_batch(lines.where("line_no % 2 = 0"), sales, quarantine)
+    before = tracker.executionsCount()
+    merge_sales_batch(lines, sales, quarantine)
+    plans = [tracker.executionsList(before, 100).apply(i).physicalPlanDescription() for i in range(tracker.executionsCount() - before)]
+    written = next(p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and "/sales" in p).split("== Initial Plan ==")[0]
+    assert "rebalance" not in written.lower() and "SortMergeJoin" not in written

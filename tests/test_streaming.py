@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rows import raw_lines
+from brewlens.sources import ingest
 from brewlens.sources.ingest import read_sales_table, sales_from_raw
 from brewlens.streaming import sales_feed
 
@@ -52,6 +54,19 @@ def test_sales_load_resumes_after_stop(spark, scratch):
     assert [(r["line_no"], r["reason"]) for r in q] == [(4, "bad_date")]
 
 
+@pytest.mark.parametrize("most", [0, 10_000_000])
+def test_merge_adds_only_lines_that_the_table_lacks(spark, scratch, monkeypatch, most):
+    monkeypatch.setattr(ingest, "MOST_REPEATED_LINES", most)
+    first, second = _batches(spark)
+    sales_dir, quarantine = os.path.join(scratch, "sales"), os.path.join(scratch, "q")
+    for batch in (first, second.unionByName(first).unionByName(second)):
+        sales_feed.merge_sales_batch(batch, sales_dir, quarantine)
+    got = read_sales_table(spark, sales_dir).collect()
+    assert sorted(got, key=str) == sorted(sales_from_raw(first.unionByName(second)).collect(), key=str)
+    assert len(got) == 5
+    assert spark.read.parquet(quarantine).count() == 1
+
+
 def test_replayed_batch_adds_nothing(spark, scratch):
     first, _ = _batches(spark)
     sales_dir, quarantine = os.path.join(scratch, "sales"), os.path.join(scratch, "q")
