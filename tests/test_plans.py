@@ -9,9 +9,11 @@ import pytest
 from brewlens.functions.ordering import with_rank_offsets
 from brewlens.operators import totals
 from brewlens.operators.filters import SalesFilter
+from brewlens.operators.spelling import usual_spellings
 from brewlens.plans import dashboard_jobs as D
 from brewlens.sources import ingest
 from brewlens.sources.raw import read_order_lines
+from brewlens.sources.tables import ingested_sales
 from brewlens.streaming.sales_feed import merge_sales_batch
 
 
@@ -99,3 +101,8 @@ def test_a_batch_is_merged_without_a_shuffle_of_all_lines(spark, folder, scratch
     plans = [tracker.executionsList(before, 100).apply(i).physicalPlanDescription() for i in range(tracker.executionsCount() - before)]
     written = next(p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and "/sales" in p).split("== Initial Plan ==")[0]
     assert "rebalance" not in written.lower() and "SortMergeJoin" not in written
+
+
+def test_variants_are_found_among_distinct_values_only(spark, folder):
+    plan = _plan(usual_spellings(ingested_sales(spark, folder)))
+    assert "ArrowEvalPython" in plan and "FileScan" not in plan
