@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewlens.llm import kernels as K
+from brewlens.session import send_small_batches
 
 BITS_A_KEY = 16  # about one key in seventy then passes wrongly
 LEAST_BITS, MOST_BITS = 24, 30  # 2 MB to 128 MB
@@ -87,6 +88,7 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], list[pa.RecordBa
         for batch in batches:
             yield from step(batch)
 
+    send_small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlens.llm import kernels as K
+from brewlens.session import send_small_batches
 
 WORD_BITS = 16
 LEVELS = 16
@@ -193,6 +194,7 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col
             margins = [fitted.margin(*f) for f in features(batch.column(text_col), known)]
             yield batch.filter(pa.array(np.concatenate(margins) >= border)) if margins else batch
 
+    send_small_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 

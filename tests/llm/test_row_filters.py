@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from brewlens.llm import kernels as K
 from brewlens.llm import quality_model
-from brewlens.llm.keyfilter import LEAST_BITS, MOST_BITS, filter_bits, id_filter, passes, without_ids
+from brewlens.llm.keyfilter import LEAST_BITS, MOST_BITS, filter_bits, id_filter, map_batches, passes, without_ids
+from brewlens.session import BATCH_BYTES
 
 
 def _rows(df):
@@ -45,3 +47,10 @@ def test_keep_good_follows_the_scores(spark):
     assert got.schema == docs.schema
     assert sorted(str(r.doc_id) for r in got.collect()) == sorted(str(r.doc_id) for r in scores if r.score >= 0.5)
     assert 90 < got.count() < 110
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    docs = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = map_batches(docs, lambda batch: [pa.record_batch([pa.array([batch.nbytes])], ["size"])], "size bigint").collect()
+    assert sum(r.size for r in sizes) > 20_000_000
+    assert max(r.size for r in sizes) < 1.5 * BATCH_BYTES
