@@ -113,3 +113,14 @@ def test_compaction_keeps_current_values(spark, scratch):
     want = {str(r["date"]): r["q"] for r in sales.groupBy("date").agg(F.sum("quantity").alias("q")).collect()}
     got = {str(r["date"]): r["qty"] for r in sales_feed.read_latest(spark, out, ["date"]).collect()}
     assert got == want
+
+
+def test_state_is_not_read_again_to_count_its_keys(spark, scratch):
+    first, _ = _batches(spark)
+    feed = os.path.join(scratch, "feed")
+    _deliver(first, feed, "b1")
+    query = sales_feed.start_daily_totals(spark, feed, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), available_now=True)
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert sum(state["numRowsUpdated"] for state in states) > 0
+    assert all(state["numRowsTotal"] <= 0 for state in states)
