@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from brewlens.functions.ordering import values_at_positions, with_rank_offsets
-from brewlens.operators import churn, tiers, totals
+from brewlens.operators import boosting, churn, tiers, totals
 from brewlens.plans import dashboard_jobs as D
 from brewlens.plans import table_jobs as T
 from brewlens.sources.ingest import load_sales
@@ -109,6 +110,26 @@ def test_churn_scores_each_member_once_and_needs_fifty(spark):
     assert churn.baseline(m49).count() == 0
 
 
+def test_churn_models_of_all_folds_grow_in_the_same_passes(spark):
+    members = _members(spark, 100, lambda i: i % 3 % 2).persist()
+    last_job = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    members.count()
+    start = last_job()
+    churn.cv_scores(members, trees=20)
+    assert last_job() - start < 120  # five models of twenty trees of three levels
+
+
+def test_a_churn_model_learns_nothing_from_its_own_fold(spark):
+    def models(label_of_fold_0):
+        rows = [(i % 2, i, i % 7, label_of_fold_0 if i % 2 == 0 else int(i > 40)) for i in range(100)]
+        return boosting.boost(spark.createDataFrame(rows, "fold int, x int, y int, churn int"), ["x", "y"], 2, 4, 2, 0.1)
+
+    values = [np.array([3.0, 90.0]), np.array([1.0, 1.0])]
+    (a, b), (c, d) = models(0), models(1)
+    assert a.probability(values).tolist() == c.probability(values).tolist() and a.probability(values)[0] < 0.5 < a.probability(values)[1]
+    assert (b.probability(values) < 0.5).all() and (d.probability(values) > 0.5).all()
+
+
 def test_churn_metrics_auc_by_rank_sum(spark):
     scores = spark.createDataFrame(
         [(1, 0, 1, 0.9, 1), (2, 0, 1, 0.4, 0), (3, 0, 0, 0.4, 0), (4, 0, 0, 0.1, 0), (5, 0, 0, 0.6, 1)],
