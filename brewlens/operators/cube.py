@@ -1,9 +1,9 @@
 """Headline figures for every combination of the dashboard filters.
 
 Sums are taken once for each full combination and added up from there. Distinct
-counts can't be added up. Orders are many, so each order lists the
-combinations that it belongs to, each once, and these are counted: the
-sixteen patterns multiply rows only within a task. Stores and days are reduced to
+counts can't be added up. Orders are many, but many of them have the same products
+in the same city and month. Orders with equal lists of full combinations are counted first, and only
+each different list is spread over the sixteen patterns. Stores and days are reduced to
 distinct values of each combination first.
 """
 
@@ -28,9 +28,10 @@ def _orders(sales: DataFrame) -> DataFrame:
             F.struct(*((row[d] if fixed else F.lit(None).cast("string")).alias(d) for d, fixed in zip(DIMENSIONS, pattern))) for pattern in patterns
         ))
 
-    per_order = sales.groupBy("order_id").agg(F.collect_set(F.struct(*DIMENSIONS)).alias("rows"))
-    found = per_order.select(F.explode(F.array_distinct(F.flatten(F.transform("rows", cells)))).alias("cell"))
-    return found.groupBy(*(F.col(f"cell.{d}").alias(d) for d in DIMENSIONS)).agg(F.count(F.lit(1)).alias("orders"))
+    per_order = sales.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct(*DIMENSIONS))).alias("rows"))
+    alike = per_order.groupBy("rows").agg(F.count(F.lit(1)).alias("n"))
+    found = alike.select("n", F.explode(F.array_distinct(F.flatten(F.transform("rows", cells)))).alias("cell"))
+    return found.groupBy(*(F.col(f"cell.{d}").alias(d) for d in DIMENSIONS)).agg(F.sum("n").alias("orders"))
 
 
 def filter_cube(sales: DataFrame) -> DataFrame:

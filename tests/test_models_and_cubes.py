@@ -50,6 +50,12 @@ def test_map_shows_every_city_whatever_city_is_chosen(spark, scratch):
 
 # ---------------------------------------------------------------- filter cube
 
+def test_cube_counts_alike_orders_before_spreading_them_over_the_patterns(spark):
+    plan = cube._orders(_sales(spark, [{}]))._jdf.queryExecution().optimizedPlan().toString()
+    spread = plan.index("Generate explode")
+    assert "Aggregate [rows#" in plan[spread:]
+
+
 def test_cube_counts_an_order_once_in_every_combination(spark):
     rows = [
         {"order_id": "o1", "product": "A", "quantity": "2", "member_pct": "40"},
